@@ -1,0 +1,35 @@
+"""Reference SQL (DuckDB dialect) for queries whose answer needs no JSON decoding.
+
+Tables are registered as views under their names. Tests compare the Spark queries
+against these statements.
+"""
+
+# Effective subsidiary of requests whose feed sends one upstream.
+SUBSIDIARY_PARAM_BINDING = """
+SELECT r.extract_id, r.feed,
+       CASE WHEN r.subsidiary IS NULL OR r.subsidiary = '' THEN '2' ELSE r.subsidiary END AS subsidiary
+FROM extract_requests r JOIN report_feeds f ON f.feed = r.feed
+WHERE f.sends_subsidiary
+"""
+
+# Pages that landed more than once (distinct rows), with the response row's status.
+PAGE_RETRY_AUDIT = """
+WITH d AS (SELECT DISTINCT * FROM landed_pages),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY extract_id, page
+                               ORDER BY fetched_at DESC, body DESC NULLS LAST) AS rn
+  FROM d)
+SELECT extract_id, page, count(*) AS landed, min(fetched_at) AS first_fetched,
+       max(fetched_at) AS last_fetched, count(DISTINCT body) AS bodies,
+       max(CASE WHEN rn = 1 THEN http_status END) AS final_status,
+       coalesce(bool_or(rn > 1 AND (http_status IS NULL OR http_status NOT BETWEEN 200 AND 299)), false)
+         AS earlier_failed
+FROM r GROUP BY extract_id, page HAVING count(*) >= 2
+"""
+
+# Landed pages without exact repeats, with their fetch day.
+LANDED_PAGES_COMPACTION = """
+SELECT DISTINCT extract_id, feed, subsidiary, page, http_status, body, transport_error, fetched_at,
+       CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day
+FROM landed_pages
+"""
