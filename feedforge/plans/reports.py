@@ -364,8 +364,12 @@ def opportunities(relay: fd.Relay) -> DataFrame:
 
 
 def _weighted(df: DataFrame) -> Column:
-    w = F.when(F.col("projected").isNotNull() & F.col("probability").isNotNull(),
-               F.col("projected") * F.col("probability") / F.lit(100))
+    """Sum of projected x probability / 100, exact, then half away from zero to 5 places.
+
+    Narrow operand types keep the product and quotient exact (no precision loss).
+    """
+    product = F.col("projected").cast("decimal(18,3)") * F.col("probability").cast("decimal(9,4)")
+    w = F.when(F.col("projected").isNotNull() & F.col("probability").isNotNull(), product / F.lit(100))
     return half_up(F.sum(w), 5, 24)
 
 
@@ -486,8 +490,8 @@ def ledger_lines(relay: fd.Relay) -> DataFrame:
     lines = _amount(v, "Crédito", lines, "credit")
     lines = lines.select(
         "entry", int_field(v, "Línea").alias("line"), date_field(v, "Fecha").alias("entry_date"),
-        string_field(v, "Cuenta").alias("account"), "debit", "credit",
-        string_field(v, "Memo").alias("memo"), "extract_id", "requested_at", "pos",
+        text_or_json(member(v, "Cuenta")).alias("account"), "debit", "credit",
+        text_or_json(member(v, "Memo")).alias("memo"), "extract_id", "requested_at", "pos",
     )
     return keep_latest(lines, ["entry", "line"], "pos").drop("requested_at", "pos")
 
