@@ -53,3 +53,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint folder for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``feedforge`` importable in executor Python workers (once per session).
+
+    Only the fetch sources run Python on executors. The package is zipped next to the
+    session's checkpoint folder when one is set, else in a driver-side temporary folder,
+    and Spark distributes it with ``addPyFile``.
+    """
+    import shutil
+    import tempfile
+
+    import feedforge
+
+    if spark.conf.get("feedforge.shipped", "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(feedforge.__file__))
+    base = tempfile.mkdtemp(prefix="feedforge-pkg-")
+    archive = shutil.make_archive(os.path.join(base, "feedforge"), "zip", os.path.dirname(package_dir), "feedforge")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("feedforge.shipped", "true")

@@ -90,6 +90,9 @@ def fetch(requests: DataFrame, transport: str, transport_arg: str | None = None,
     feeds, ``chunk_size``. The effective subsidiary (default "2") is bound into
     ``params`` before the call for feeds that send one.
     """
+    from feedforge.session import ship_package
+
+    ship_package(requests.sparkSession)
     cols = ["extract_id", "feed", "subsidiary", "params"]
     reqs = requests.select(*cols, *(["chunk_size"] if "chunk_size" in requests.columns else []))
     if "chunk_size" not in reqs.columns:

@@ -102,10 +102,12 @@ def current_outcomes(spark: SparkSession, requests: DataFrame, work: str) -> Dat
     )
 
 
-def incremental_extract_load(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
-    """Stream ``landed_pages`` of ``data_dir`` into per-extract outcomes kept in ``work``."""
+def incremental_extract_load(spark: SparkSession, data_dir: str, work: str, source: str | None = None) -> DataFrame:
+    """Stream landed pages from the ``source`` folder (default: ``landed_pages`` of
+    ``data_dir``) into per-extract outcomes kept in ``work``; requests come from
+    ``data_dir``."""
     requests = read_requests(prepare(spark), data_dir)
-    run_outcomes_stream(spark, requests, table_path(data_dir, "landed_pages"), work)
+    run_outcomes_stream(spark, requests, source or table_path(data_dir, "landed_pages"), work)
     return current_outcomes(spark, requests, work)
 
 
@@ -147,7 +149,9 @@ def run_hourly_errors_stream(spark: SparkSession, source: str, work: str) -> Non
     query.awaitTermination()
 
 
-def streaming_error_counts_hourly(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
-    """Stream ``landed_pages`` of ``data_dir`` into hourly counts kept in ``work``."""
-    run_hourly_errors_stream(spark, table_path(data_dir, "landed_pages"), work)
+def streaming_error_counts_hourly(spark: SparkSession, data_dir: str, work: str,
+                                  source: str | None = None) -> DataFrame:
+    """Stream landed pages from the ``source`` folder (default: ``landed_pages`` of
+    ``data_dir``) into hourly counts kept in ``work``."""
+    run_hourly_errors_stream(spark, source or table_path(data_dir, "landed_pages"), work)
     return spark.read.parquet(f"{work}/hourly").select("feed", "fetch_hour", "fetches", "failed")
