@@ -161,17 +161,27 @@ def _with_outcome(rows: DataFrame, kind: Column) -> DataFrame:
     )
 
 
+def family_of(feed: Column) -> Column:
+    """The answer family of a feed name (NULL for unknown feeds)."""
+    pairs = [x for f, fam in FEEDS.items() for x in (F.lit(f), F.lit(fam))]
+    return F.try_element_at(F.create_map(*pairs), feed)
+
+
 def simple_answers(relay: Relay, feeds: list[str]) -> DataFrame:
-    """Page-1 answers of unpaged, non-weekly feeds with ``kind``/``status``/``detail``."""
-    parts = []
-    for family in ("directory", "plain", "strict", "wrap", "document"):
-        fam_feeds = [f for f in feeds if FEEDS.get(f) == family]
-        if fam_feeds:
-            rows = relay.page_one(fam_feeds)
-            if family == "document":
-                rows = with_second_decode(rows)
-            parts.append(_with_outcome(rows, _simple_kind(family)))
-    return _union(parts)
+    """Page-1 answers of unpaged, non-weekly feeds with ``kind``/``status``/``detail``.
+
+    All these feeds are read, shuffled and decoded in one pass; each row's rules are
+    chosen by its feed's family.
+    """
+    feeds = [f for f in feeds if FEEDS.get(f) in ("directory", "plain", "strict", "wrap", "document")]
+    rows = with_second_decode(relay.page_one(feeds)).withColumn("family", family_of(F.col("feed")))
+    fam = F.col("family")
+    kind = (
+        F.when(fam == "directory", _simple_kind("directory"))
+        .when(fam == "document", _simple_kind("document"))
+        .otherwise(_simple_kind("plain"))
+    )
+    return _with_outcome(rows, kind)
 
 
 def weekly_answers(relay: Relay, feeds: list[str], strict_weekly: bool = True) -> tuple[DataFrame, DataFrame]:
