@@ -118,3 +118,37 @@ def ignored_pages(resolved: DataFrame, pages: DataFrame) -> DataFrame:
     return resolved.join(counted, "extract_id", "left").withColumn(
         "ignored_pages", F.coalesce(F.col("ignored_pages"), F.lit(0)).cast("bigint")
     )
+
+
+def chain_rows(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Decoded chain pages (page <= stop_page) of extracts whose chain is whole.
+
+    The same rules as :func:`chain`, evaluated with window functions over each
+    extract's pages, so the decoded bodies are read once and never joined back. The
+    pages are already partitioned by extract, so the windows add no shuffle.
+    """
+    df = pages.where(F.col("page") >= 1).withColumn(
+        "_kind", page_kind(F.col("status"), F.col("doc"), F.col("doc_type"))
+    )
+    df = with_json(df, "_next", F.when(F.col("doc_type") == "object", member(F.col("doc"), "hasNextChunk")))
+    df = df.withColumn("_final", ~truthy(F.col("_next"), F.col("_next_type"))).drop("_next", "_next_type")
+    ordered = Window.partitionBy("extract_id").orderBy("page")
+    whole = Window.partitionBy("extract_id")
+    candidate = F.col("_kind").isNotNull() | F.col("_final")
+    df = (
+        df.withColumn("_rn", F.row_number().over(ordered))
+        .withColumn("_gap", F.min(F.when(F.col("page") != F.col("_rn"), F.col("_rn"))).over(whole))
+        .withColumn("_present", F.count(F.lit(1)).over(whole))
+        .withColumn("_stop", F.min(F.when(candidate, F.col("page"))).over(whole))
+        .withColumn("_stop_failed", F.max(F.when(candidate & (F.col("page") == F.col("_stop")), F.col("_kind").isNotNull())).over(whole))
+    )
+    g = F.coalesce(F.col("_gap"), F.col("_present") + 1)
+    s = F.col("_stop")
+    cap = F.lit(max_pages)
+    missing = (g <= cap) & (s.isNull() | (g < s))
+    whole_chain = ~missing & s.isNotNull() & (s <= cap) & ~F.coalesce(F.col("_stop_failed"), F.lit(True))
+    return (
+        df.where(whole_chain & (F.col("page") <= s))
+        .withColumn("stop_page", s.cast("int"))
+        .drop("_kind", "_final", "_rn", "_gap", "_present", "_stop", "_stop_failed")
+    )

@@ -316,10 +316,8 @@ def relay_records(relay: Relay, feed: str) -> DataFrame:
 
 def chain_pages(relay: Relay, feeds: list[str]) -> DataFrame:
     """Decoded chain pages (page <= stop_page) of successful paged extracts."""
-    resolved, pages = paged_answers(relay, feeds)
-    ok = resolved.where(F.col("status") == "ok").select("extract_id", "feed", "requested_at", "stop_page")
-    pages = pages.drop("feed", "requested_at", "request_subsidiary", "subsidiary")
-    return pages.join(ok, "extract_id").where(F.col("page") <= F.col("stop_page"))
+    rows = paging.chain_rows(relay.pages(feeds), relay.max_pages)
+    return rows.drop("request_subsidiary", "subsidiary")
 
 
 def blocks(relay: Relay, feeds: list[str]) -> DataFrame:
