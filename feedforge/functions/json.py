@@ -58,15 +58,19 @@ def strict_json(body: Column) -> Column:
     return unwrap_strict(wrapped_json(body))
 
 
-def barrier(df):
+def barrier(df, keep: tuple[str, ...] = ("extract_id", "page")):
     """Fence decoded columns off from predicate pushdown and projection collapsing.
 
     Filters on derived columns (``status == 'ok'``) would otherwise be pushed below the
     projections that compute them, inlining (and re-running) the JSON parse inside the
-    filter. A one-row ``inline`` makes every column a generator output, which the
-    optimizer does not push predicates through.
+    filter. A one-row ``inline`` makes the other columns generator outputs, which the
+    optimizer does not push predicates through. The ``keep`` key columns pass through
+    unchanged, so the existing hash partitioning by extract is still recognised and no
+    second shuffle of the decoded pages is planned.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    kept = [c for c in keep if c in df.columns]
+    rest = [F.col(c) for c in df.columns if c not in kept]
+    return df.select(*kept, F.inline(F.array(F.struct(*rest))))
 
 
 def with_json(df, name: str, value: Column):

@@ -281,15 +281,20 @@ def ok_answers(relay: Relay, feeds: list[str]) -> DataFrame:
     return simple_answers(relay, feeds).where(F.col("status") == "ok")
 
 
-def payload_values(relay: Relay, feed: str) -> DataFrame:
-    """Records of a successful unpaged extract as VARIANT ``value`` with ``pos``.
+def payload_values(relay: Relay, feed: str | list[str]) -> DataFrame:
+    """Records of successful unpaged extracts as VARIANT ``value`` with ``pos``.
 
+    ``feed`` is one feed name or a list of feeds of the same family (read in one pass).
     plain: elements of the payload (data, or the document when data is null/missing);
     strict: elements of the data member (no rows without one); wrap: one row holding
     the data member; document: elements of the (re-decoded) document.
     """
-    family = FEEDS[feed]
-    ok = ok_answers(relay, [feed])
+    feeds = [feed] if isinstance(feed, str) else list(feed)
+    families = {FEEDS[f] for f in feeds}
+    if len(families) != 1:
+        raise ValueError(f"feeds of one family expected, got {sorted(families)}")
+    family = families.pop()
+    ok = ok_answers(relay, feeds)
     keep = ["extract_id", "feed", "subsidiary", "requested_at"]
     d, ddt = F.col("data"), F.col("data_type")
     if family == "plain":

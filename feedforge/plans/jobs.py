@@ -242,9 +242,9 @@ def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     relay = fd.Relay(spark, data_dir)
     out = fd.outcomes(relay).where(F.col("status") == "ok").select("extract_id", "feed")
     parts = []
-    for feed in ("sales_regions", "sales_regions_items", "sales_opportunities", "entered_orders", "sales_orders",
-                 "general_ledger", "partners"):
-        parts.append(fd.payload_values(relay, feed).groupBy("extract_id").agg(F.count("*").alias("n")))
+    plain = ["sales_regions", "sales_regions_items", "sales_opportunities", "entered_orders"]
+    for group in (plain, ["sales_orders"], ["general_ledger"], ["partners"]):
+        parts.append(fd.payload_values(relay, group).groupBy("extract_id").agg(F.count("*").alias("n")))
     parts.append(fd.payload_values(relay, "purchase_orders").select("extract_id", F.lit(1).cast("bigint").alias("n")))
     parts.append(fd.paged_values(relay, fd.PAGED_FEEDS).groupBy("extract_id").agg(F.count("*").alias("n")))
     wm = fd.weekly_matrix(relay, ["cash_inflow"]).where(F.col("category_order") == 1)

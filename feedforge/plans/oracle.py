@@ -33,3 +33,16 @@ SELECT DISTINCT extract_id, feed, subsidiary, page, http_status, body, transport
        CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day
 FROM landed_pages
 """
+
+# One response per known extract page: the latest landing, with distinct landings counted.
+LANDED_PAGES_INGEST = """
+WITH j AS (
+  SELECT l.* FROM landed_pages l JOIN extract_requests r ON r.extract_id = l.extract_id
+  WHERE l.feed = r.feed AND l.page >= 1),
+d AS (SELECT DISTINCT * FROM j),
+c AS (SELECT extract_id, page, count(*) AS landed_count FROM d GROUP BY extract_id, page),
+w AS (SELECT *, row_number() OVER (PARTITION BY extract_id, page
+                                   ORDER BY fetched_at DESC, body DESC NULLS LAST) AS rn FROM d)
+SELECT w.extract_id, w.page, w.feed, w.http_status, w.body, w.transport_error, w.fetched_at, c.landed_count
+FROM w JOIN c USING (extract_id, page) WHERE rn = 1
+"""

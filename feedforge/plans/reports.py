@@ -75,10 +75,8 @@ def keep_latest(df: DataFrame, key: list[str], *tie: str) -> DataFrame:
 
 def sales_line_candidates(relay: fd.Relay) -> DataFrame:
     """Every typed sales record of the four regional sales feeds, before de-duplication."""
-    parts = []
-    for feed in SALES_PLAIN_FEEDS:
-        parts.append(fd.payload_values(relay, feed).select(
-            "extract_id", "feed", "requested_at", F.lit(1).alias("page"), "pos", "value"))
+    parts = [fd.payload_values(relay, SALES_PLAIN_FEEDS).select(
+        "extract_id", "feed", "requested_at", F.lit(1).alias("page"), "pos", "value")]
     parts.append(fd.paged_values(relay, SALES_PAGED_FEEDS).select(
         "extract_id", "feed", "requested_at", "page", "pos", "value"))
     recs = parts[0]

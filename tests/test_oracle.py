@@ -28,3 +28,11 @@ def test_page_retry_audit_matches_sql(spark, data_root):
 def test_compaction_row_count_matches_sql(spark, data_root):
     d = f"{data_root}/odd"
     assert monitoring.landed_pages_compaction(spark, d).count() == len(_duck(d, oracle.LANDED_PAGES_COMPACTION))
+
+
+def test_ingest_matches_sql(spark, data_root):
+    d = f"{data_root}/odd"
+    got = sorted((r.extract_id, r.page, r.http_status, r.body, r.landed_count)
+                 for r in jobs.landed_pages_ingest(spark, d).collect())
+    want = sorted((r[0], r[1], r[3], r[4], r[7]) for r in _duck(d, oracle.LANDED_PAGES_INGEST))
+    assert got == want
