@@ -155,3 +155,58 @@ def streaming_error_counts_hourly(spark: SparkSession, data_dir: str, work: str,
     ``data_dir``) into hourly counts kept in ``work``."""
     run_hourly_errors_stream(spark, source or table_path(data_dir, "landed_pages"), work)
     return spark.read.parquet(f"{work}/hourly").select("feed", "fetch_hour", "fetches", "failed")
+
+
+def run_sales_by_day_stream(spark: SparkSession, requests: DataFrame, source: str, work: str,
+                            buckets: int = DEFAULT_BUCKETS) -> None:
+    """Daily sales by region, revised as sales pages land or re-land.
+
+    A newer extract can replace a line anywhere and a late page can fail an extract, so
+    each micro-batch recomputes the daily totals from the landed store of the four
+    sales feeds (only those feeds' pages are kept) and replaces the output table.
+    """
+    from feedforge.plans.reports import SALES_PAGED_FEEDS, SALES_PLAIN_FEEDS, sales_lines
+
+    prepare(spark)
+    store, out = f"{work}/landed_store", f"{work}/sales_by_day"
+    sales_feeds = SALES_PLAIN_FEEDS + SALES_PAGED_FEEDS
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("feed").isin(*sales_feeds))
+        merge_into_store(spark, batch, store, "bucket", bucket_of(F.col("extract_id"), buckets))
+        landed = _read_or_none(spark, store)
+        if landed is None:
+            return
+        relay = fd.Relay(spark, requests=requests, landed=landed.select(*LANDED_COLUMNS))
+        daily = sales_lines(relay).groupBy("region", "sale_date").agg(
+            F.count("*").alias("lines"), F.sum("amount").cast("decimal(22,3)").alias("amount")
+        )
+        daily.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/_current")
+
+    query = (
+        _stream(spark, source).writeStream.foreachBatch(process)
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def current_sales_by_day(spark: SparkSession, work: str) -> DataFrame:
+    """The daily sales table of the last completed micro-batch."""
+    out = f"{work}/sales_by_day"
+    current = _read_or_none(spark, f"{out}/_current")
+    if current is None:
+        schema = "region string, sale_date date, lines bigint, amount decimal(22,3)"
+        return spark.createDataFrame([], schema)
+    batch_id = current.first()[0]
+    return spark.read.parquet(f"{out}/batch={batch_id}")
+
+
+def streaming_sales_by_region_day(spark: SparkSession, data_dir: str, work: str,
+                                  source: str | None = None) -> DataFrame:
+    """Stream landed pages from ``source`` into daily sales by region kept in ``work``."""
+    requests = read_requests(prepare(spark), data_dir)
+    run_sales_by_day_stream(spark, requests, source or table_path(data_dir, "landed_pages"), work)
+    return current_sales_by_day(spark, work)

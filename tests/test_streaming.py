@@ -48,3 +48,21 @@ def test_hourly_error_counts_equal_batch_counts(spark, data_root, tmp_path):
     fetches = Counter((r.feed, r.fetched_at.replace(minute=0, second=0, microsecond=0)) for r in rows)
     assert {k: v[0] for k, v in got.items()} == dict(fetches)
     assert sum(v[1] for v in got.values()) > 0
+
+
+def test_sales_by_day_stream_equals_batch(spark, data_root, tmp_path):
+    from feedforge.plans import reports
+
+    data = f"{data_root}/sf0.01"
+    src = tmp_path / "landing"
+    staged = _split_source(spark, data, str(tmp_path / "staged"), 2)
+    work = scratch_path(spark, "sales-day-test")
+    requests = read_requests(spark, data)
+    for part in staged:
+        spark.read.parquet(part).write.mode("append").parquet(str(src))
+        incremental.run_sales_by_day_stream(spark, requests, str(src), work, buckets=8)
+    got = sorted(tuple(r) for r in incremental.current_sales_by_day(spark, work).collect())
+    lines = reports.sales_lines_typed(spark, data)
+    want = lines.groupBy("region", "sale_date").agg(
+        F.count("*").alias("lines"), F.sum("amount").cast("decimal(22,3)").alias("amount"))
+    assert got == sorted(tuple(r) for r in want.collect())
