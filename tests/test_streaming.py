@@ -61,8 +61,11 @@ def test_sales_by_day_stream_equals_batch(spark, data_root, tmp_path):
     for part in staged:
         spark.read.parquet(part).write.mode("append").parquet(str(src))
         incremental.run_sales_by_day_stream(spark, requests, str(src), work, buckets=8)
-    got = sorted(tuple(r) for r in incremental.current_sales_by_day(spark, work).collect())
+    def key(t):
+        return tuple((x is None, str(x)) for x in t)
+
+    got = sorted((tuple(r) for r in incremental.current_sales_by_day(spark, work).collect()), key=key)
     lines = reports.sales_lines_typed(spark, data)
     want = lines.groupBy("region", "sale_date").agg(
         F.count("*").alias("lines"), F.sum("amount").cast("decimal(22,3)").alias("amount"))
-    assert got == sorted(tuple(r) for r in want.collect())
+    assert got == sorted((tuple(r) for r in want.collect()), key=key)
