@@ -326,3 +326,12 @@ def extract_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     from feedforge.sinks.exports import extract_documents
 
     return extract_documents(fd.Relay(spark, data_dir))
+
+
+def merge_partner_table(spark: SparkSession, data_dir: str, path: str) -> int:
+    """Merge every successful partners extract into the persistent directory table."""
+    from feedforge.sinks.tables import merge_latest
+
+    rows = partner_rows(fd.Relay(spark, data_dir)).where(F.col("id").isNotNull())
+    order = [F.col("requested_at").desc(), F.col("extract_id").desc(), F.col("pos").desc()]
+    return merge_latest(spark, path, rows, ["id"], order)

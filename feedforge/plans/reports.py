@@ -531,3 +531,20 @@ def ledger_account_running_balance(spark: SparkSession, data_dir: str) -> DataFr
     )
     w = Window.partitionBy("account").orderBy("entry_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("balance", F.sum("net").over(w).cast("decimal(24,3)"))
+
+
+# -- persistent tables -----------------------------------------------------------------
+
+def merge_customer_table(spark: SparkSession, data_dir: str, path: str) -> int:
+    """Merge every successful customers extract into the persistent customer table."""
+    from feedforge.sinks.tables import merge_latest
+
+    updates = customer_candidates(fd.Relay(spark, data_dir)).drop("record")
+    return merge_latest(spark, path, updates, ["internal_id"], latest_first("page", "pos"))
+
+
+def write_sales_lines(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the typed sales lines partitioned by sale month."""
+    from feedforge.sinks.tables import write_by_month
+
+    write_by_month(sales_lines(fd.Relay(spark, data_dir)), path, "sale_date")
