@@ -277,9 +277,8 @@ def partner_directory_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def partner_directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versioned history of each partner's fields across directory extracts."""
-    rows = partner_rows(fd.Relay(spark, data_dir)).where(F.col("id").isNotNull())
+def history_from_rows(rows: DataFrame) -> DataFrame:
+    """Versions of each partner's fields from mapped directory rows of successful extracts."""
     within = Window.partitionBy("extract_id", "id").orderBy(F.col("pos").desc())
     rows = rows.withColumn("_rn", F.row_number().over(within)).where(F.col("_rn") == 1)
     seq = Window.partitionBy("id").orderBy("requested_at", "extract_id")
@@ -288,15 +287,34 @@ def partner_directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
         changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(seq))
     first = F.lag("extract_id").over(seq).isNull()
     starts = rows.withColumn("_start", first | changed).where(F.col("_start"))
-    nxt = Window.partitionBy("id").orderBy("requested_at", "extract_id")
     return starts.select(
         "id",
         F.col("requested_at").alias("valid_from"),
-        F.lead("requested_at").over(nxt).alias("valid_to"),
+        F.lead("requested_at").over(seq).alias("valid_to"),
         *DIRECTORY_FIELDS,
     )
 
 
+def partner_directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned history of each partner's fields across directory extracts."""
+    return history_from_rows(partner_rows(fd.Relay(spark, data_dir)).where(F.col("id").isNotNull()))
+
+
+def merge_partner_history(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Merge successful partners extracts into ``path/rows`` and rebuild the history.
+
+    Rows are keyed by (extract_id, id, pos), so rerunning adds nothing; the history is
+    rebuilt from all merged rows and written as the next version of ``path/history``.
+    """
+    from feedforge.sinks.tables import merge_latest, read_current, replace_version
+
+    rows = partner_rows(fd.Relay(spark, data_dir)).where(F.col("id").isNotNull())
+    merge_latest(spark, f"{path}/rows", rows, ["extract_id", "id", "pos"], [F.col("requested_at").desc()])
+    history = history_from_rows(read_current(spark, f"{path}/rows"))
+    replace_version(spark, f"{path}/history", history)
+    return read_current(spark, f"{path}/history")
+
+
 def directory_department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and login access per department of the current directory."""
     d = partner_directory_merge(spark, data_dir)

@@ -40,6 +40,14 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, key: list[s
     return new
 
 
+def replace_version(spark: SparkSession, path: str, df: DataFrame) -> int:
+    """Write ``df`` as the next version of the table and move the pointer to it."""
+    new = (current_version(spark, path) or 0) + 1
+    df.write.mode("overwrite").parquet(f"{path}/v={new}")
+    spark.createDataFrame([(str(new),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/_current")
+    return new
+
+
 def write_by_month(df: DataFrame, path: str, date_col: str) -> None:
     """Write ``df`` partitioned by the month of ``date_col`` (``month=yyyy-MM``),
     replacing only the months present."""

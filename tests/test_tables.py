@@ -47,3 +47,14 @@ def test_sales_lines_written_by_month(spark, data_root, tmp_path):
     written = spark.read.parquet(path)
     assert written.count() == reports.sales_lines_typed(spark, data).count()
     assert "month" in written.columns
+
+
+def test_partner_history_merge_is_idempotent(spark, data_root, tmp_path):
+    from feedforge.plans import monitoring
+
+    data = f"{data_root}/sf0.01"
+    path = str(tmp_path / "partners")
+    first = sorted(tuple(r) for r in monitoring.merge_partner_history(spark, data, path).collect())
+    again = sorted(tuple(r) for r in monitoring.merge_partner_history(spark, data, path).collect())
+    want = sorted(tuple(r) for r in monitoring.partner_directory_history(spark, data).collect())
+    assert first == again == want and len(want) > 0
