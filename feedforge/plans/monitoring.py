@@ -339,6 +339,40 @@ def extract_backfill(spark: SparkSession, data_dir: str, start: str | None = Non
     return fd.outcomes(relay).select("extract_id", "feed", "status")
 
 
+def write_backfill(spark: SparkSession, data_dir: str, out: str, start: str | None = None,
+                   end: str | None = None) -> None:
+    """Re-run the feed jobs for extracts requested in ``[start, end)`` and replace their rows.
+
+    The outcome, error and record tables under ``out`` are partitioned by request day;
+    dynamic partition overwrite replaces exactly the days of the range, so other
+    extracts stay untouched and every re-run extract ends in one place only.
+    """
+    prepare(spark)
+    req = read_requests(spark, data_dir)
+    day = F.to_date("requested_at")
+    if start is not None:
+        req = req.where(day >= F.lit(start).cast("date"))
+    if end is not None:
+        req = req.where(day < F.lit(end).cast("date"))
+    relay = fd.Relay(spark, requests=req, landed=read_landed(spark, data_dir))
+    days = req.select("extract_id", day.alias("request_day"))
+    out_rows = fd.outcomes(relay).join(days, "extract_id")
+    record_feeds = [f for f, fam in fd.FEEDS.items() if fam in ("plain", "strict", "document")]
+    records = fd.relay_records(relay, record_feeds[0])
+    for feed in record_feeds[1:]:
+        records = records.unionByName(fd.relay_records(relay, feed))
+    records = records.join(days, "extract_id")
+    for name, df in (("outcomes", out_rows), ("errors", fd.errors_of(out_rows).join(days, "extract_id")),
+                     ("records", records)):
+        (
+            df.repartition("request_day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("request_day")
+            .parquet(f"{out}/{name}")
+        )
+
+
 def extract_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document per successful extract, in the shape its route returns."""
     from feedforge.sinks.exports import extract_documents

@@ -58,3 +58,20 @@ def test_partner_history_merge_is_idempotent(spark, data_root, tmp_path):
     again = sorted(tuple(r) for r in monitoring.merge_partner_history(spark, data, path).collect())
     want = sorted(tuple(r) for r in monitoring.partner_directory_history(spark, data).collect())
     assert first == again == want and len(want) > 0
+
+
+def test_backfill_replaces_only_its_days(spark, data_root, tmp_path):
+    from feedforge.plans import jobs, monitoring
+
+    data = f"{data_root}/sf0.01"
+    out = str(tmp_path / "feeds")
+    monitoring.write_backfill(spark, data, out)
+    before = sorted(tuple(r) for r in spark.read.parquet(f"{out}/outcomes").select("extract_id", "status").collect())
+    n_records = spark.read.parquet(f"{out}/records").count()
+    monitoring.write_backfill(spark, data, out, "2026-03-01", "2026-07-01")
+    after = sorted(tuple(r) for r in spark.read.parquet(f"{out}/outcomes").select("extract_id", "status").collect())
+    assert before == after == sorted(tuple(r) for r in jobs.all_feeds_load(spark, data).select(
+        "extract_id", "status").collect())
+    assert spark.read.parquet(f"{out}/records").count() == n_records
+    errors = {r.extract_id for r in spark.read.parquet(f"{out}/errors").collect()}
+    assert errors == {e for e, s in after if s != "ok"}
