@@ -19,6 +19,28 @@ from feedforge.sources import landed as landed_src
 from feedforge.sources.tables import read_feeds, read_landed, read_requests
 
 
+# DuckDB SQL of the same answer, used by the tests: one response per known extract page: the latest landing, with distinct landings counted.
+LANDED_PAGES_INGEST_SQL = """
+WITH j AS (
+  SELECT l.* FROM landed_pages l JOIN extract_requests r ON r.extract_id = l.extract_id
+  WHERE l.feed = r.feed AND l.page >= 1),
+d AS (SELECT DISTINCT * FROM j),
+c AS (SELECT extract_id, page, count(*) AS landed_count FROM d GROUP BY extract_id, page),
+w AS (SELECT *, row_number() OVER (PARTITION BY extract_id, page
+                                   ORDER BY fetched_at DESC, body DESC NULLS LAST) AS rn FROM d)
+SELECT w.extract_id, w.page, w.feed, w.http_status, w.body, w.transport_error, w.fetched_at, c.landed_count
+FROM w JOIN c USING (extract_id, page) WHERE rn = 1
+"""
+
+# DuckDB SQL of the same answer, used by the tests: effective subsidiary of requests whose feed sends one upstream.
+SUBSIDIARY_PARAM_BINDING_SQL = """
+SELECT r.extract_id, r.feed,
+       CASE WHEN r.subsidiary IS NULL OR r.subsidiary = '' THEN '2' ELSE r.subsidiary END AS subsidiary
+FROM extract_requests r JOIN report_feeds f ON f.feed = r.feed
+WHERE f.sends_subsidiary
+"""
+
+
 def _decoded_all(spark: SparkSession, data_dir: str) -> DataFrame:
     from feedforge.operators.envelope import decode
 

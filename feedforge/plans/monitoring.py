@@ -19,6 +19,29 @@ from feedforge.session import prepare
 from feedforge.sources.tables import read_landed, read_requests
 
 
+# DuckDB SQL of the same answer, used by the tests: pages that landed more than once (distinct rows), with the response row's status.
+PAGE_RETRY_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM landed_pages),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY extract_id, page
+                               ORDER BY fetched_at DESC, body DESC NULLS LAST) AS rn
+  FROM d)
+SELECT extract_id, page, count(*) AS landed, min(fetched_at) AS first_fetched,
+       max(fetched_at) AS last_fetched, count(DISTINCT body) AS bodies,
+       max(CASE WHEN rn = 1 THEN http_status END) AS final_status,
+       coalesce(bool_or(rn > 1 AND (http_status IS NULL OR http_status NOT BETWEEN 200 AND 299)), false)
+         AS earlier_failed
+FROM r GROUP BY extract_id, page HAVING count(*) >= 2
+"""
+
+# DuckDB SQL of the same answer, used by the tests: landed pages without exact repeats, with their fetch day.
+LANDED_PAGES_COMPACTION_SQL = """
+SELECT DISTINCT extract_id, feed, subsidiary, page, http_status, body, transport_error, fetched_at,
+       CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day
+FROM landed_pages
+"""
+
+
 def _outcomes_with_requests(relay: fd.Relay) -> DataFrame:
     out = fd.outcomes(relay).select("extract_id", "status")
     return relay.requests.select("extract_id", "feed", "subsidiary", "requested_at").join(out, "extract_id")
