@@ -36,6 +36,7 @@ PERCENT = 75
 RETAINED = 64
 LEAST_SHARED = 28 / 64  # of the retained values, for two documents at the limit
 SHORT_LIST = 32
+ID_SLOTS = 1 << 20
 MEMBERS_PER_BLOCK, ASKING_PER_BLOCK = 4_000, 2_000
 
 _CODES = byte_codes(seed=3, fold_case=True)
@@ -83,7 +84,12 @@ def _whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
                 sets = pa.array([s.tobytes() for s in shingle_sets(data, offsets)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), sets], ["doc_id", "shingles"])
 
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles binary")
+    # The hashes of the ids are a table of at most ID_SLOTS rows, so it can be broadcast. It
+    # keeps most texts that aren't asked for out of the shuffle; the join on the id decides.
+    wanted = ids.select("doc_id").distinct()
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).alias("slot")
+    likely = docs.select("*", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi").drop("slot")
+    return likely.join(wanted, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles binary")
 
 
 def similar(common: np.ndarray | int, one: int, other: np.ndarray | int) -> np.ndarray | bool:
