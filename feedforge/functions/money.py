@@ -2,9 +2,10 @@
 
 ``round_money`` rounds the exact binary value of a double to two places, halves away
 from zero (1.005 -> 1.0, 2.675 -> 2.67, 0.125 -> 0.13). Spark's ``round`` and decimal
-casts round the shortest decimal text instead, which differs on many ties, so the exact
-error of ``x * 100`` is recovered with Dekker's two-product split (T. J. Dekker, "A
-floating-point technique for extending the available precision", 1971), all in doubles.
+casts round the shortest decimal text instead, which differs on many ties. The fraction
+``x - floor(x)`` of a double is exact, and the exact error of ``fraction * 100`` is recovered
+with Dekker's two-product split (T. J. Dekker, "A floating-point technique for extending the
+available precision", 1971), so amounts of any size are rounded alike.
 
 ``decimal_3`` reads an amount as an exact decimal rounded half away from zero to three
 places, from a JSON number or from plain decimal text.
@@ -19,26 +20,25 @@ from feedforge.functions.json import json_type
 
 # 2**27 + 1: splits a double into two halves of at most 26 significant bits each.
 _SPLITTER = 134217729.0
-# Above this magnitude x * 100 reaches 2**52 and the split loses exactness; such values
-# fall back to Spark's round, which agrees there because no fraction below a cent remains.
-_EXACT_LIMIT = 4.5e13
+# Doubles from here on are whole numbers: there is nothing to round.
+_ALL_WHOLE = 2.0**52
 
 
 def round_money(x: Column) -> Column:
     """Round a double to 2 places, exact binary value, halves away from zero, no -0.0."""
     a = F.abs(x)
-    p = a * F.lit(100.0)
-    c = a * F.lit(_SPLITTER)
-    hi = c - (c - a)
-    err = (hi * F.lit(100.0) - p) + (a - hi) * F.lit(100.0)
-    n = F.floor(p).cast("double")
-    frac = p - n
-    up = (frac > F.lit(0.5)) | ((frac == F.lit(0.5)) & (err >= F.lit(0.0)))
-    exact = F.signum(x) * (n + F.when(up, F.lit(1.0)).otherwise(F.lit(0.0))) / F.lit(100.0)
-    fallback = F.round(x, 2)
-    return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(
-        F.when(a < F.lit(_EXACT_LIMIT), exact).otherwise(fallback) + F.lit(0.0)
-    )
+    whole = F.floor(F.least(a, F.lit(_ALL_WHOLE)))
+    part = a - whole.cast("double")
+    p = part * F.lit(100.0)
+    c = part * F.lit(_SPLITTER)
+    hi = c - (c - part)
+    err = (hi * F.lit(100.0) - p) + (part - hi) * F.lit(100.0)
+    cents = F.floor(p)
+    rest = p - cents.cast("double")
+    up = (rest > F.lit(0.5)) | ((rest == F.lit(0.5)) & (err >= F.lit(0.0)))
+    total = whole * F.lit(100) + cents + F.when(up, F.lit(1)).otherwise(F.lit(0))  # below 2**59
+    rounded = (total.cast("decimal(20,0)") * F.lit("0.01").cast("decimal(2,2)")).cast("double")
+    return F.when(a >= F.lit(_ALL_WHOLE), x).when(x.isNotNull(), F.signum(x) * rounded + F.lit(0.0))
 
 
 _BLANK = r"[\s\u00a0\ufeff\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"

@@ -34,9 +34,9 @@ from feedforge.operators import paging, weekly
 from feedforge.operators.envelope import decode, success_failed, unwrap, upstream_message, with_second_decode
 from feedforge.session import prepare
 from feedforge.sources import landed as landed_src
-from feedforge.sources.tables import DEFAULT_MAX_PAGES, read_landed, read_requests
+from feedforge.sources.tables import DEFAULT_MAX_PAGES, read_feeds, read_landed, read_requests
 
-# Feed name -> answer family. Mirrors the ``family`` column of ``report_feeds``.
+# Feed name -> answer family of the known feeds; ``report_feeds`` may add others.
 FEEDS = {
     "cash_inflow": "weekly",
     "partners": "directory",
@@ -87,6 +87,11 @@ def _detail(kind: Column, feed: Column, page: Column, http_status: Column, trans
     )
 
 
+def _among(feeds: Iterable[str], others: bool) -> Column:
+    named = F.col("feed").isin(*list(feeds))
+    return F.col("feed").isNull() | ~named if others else named
+
+
 class Relay:
     """Inputs of one run: requests and landed pages, optionally restricted to feeds.
 
@@ -100,31 +105,35 @@ class Relay:
         self.requests = requests if requests is not None else read_requests(spark, data_dir)
         self.landed = landed if landed is not None else read_landed(spark, data_dir)
         self.max_pages = max_pages
+        self.families = dict(FEEDS)
+        if data_dir is not None:  # one row per feed
+            self.families |= {r.feed: r.family for r in read_feeds(spark, data_dir).select("feed", "family").collect()}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, requests: DataFrame, landed: DataFrame) -> Relay:
         return cls(spark, requests=requests, landed=landed)
 
     # -- inputs -----------------------------------------------------------------------
-    def requests_for(self, feeds: Iterable[str]) -> DataFrame:
-        return self.requests.where(F.col("feed").isin(*list(feeds)))
+    def requests_for(self, feeds: Iterable[str], others: bool = False) -> DataFrame:
+        """Requests of the given feeds, or with ``others`` of all feeds but these."""
+        return self.requests.where(_among(feeds, others))
 
-    def pages(self, feeds: Iterable[str], page_one: bool = False) -> DataFrame:
-        """Decoded responses (one per extract page) of the given feeds."""
+    def pages(self, feeds: Iterable[str], page_one: bool = False, others: bool = False) -> DataFrame:
+        """Decoded responses (one per extract page) of the given feeds, or of all others."""
         feeds = list(feeds)
-        landed = self.landed.where(F.col("feed").isin(*feeds))
+        landed = self.landed.where(_among(feeds, others))
         if page_one:
             landed = landed.where(F.col("page") == 1)
-        return decode(landed_src.responses(self.requests_for(feeds), landed))
+        return decode(landed_src.responses(self.requests_for(feeds, others), landed))
 
-    def page_one(self, feeds: Iterable[str]) -> DataFrame:
+    def page_one(self, feeds: Iterable[str], others: bool = False) -> DataFrame:
         """Every request of the feeds with its decoded page-1 answer (NULLs when absent)."""
         feeds = list(feeds)
-        p = self.pages(feeds, page_one=True).select(
+        p = self.pages(feeds, page_one=True, others=others).select(
             "extract_id", "page", "http_status", "body", "transport_error", "fetched_at", "doc", "doc_type", "status",
             "data", "data_type",
         )
-        req = self.requests_for(feeds).select("extract_id", "feed", "subsidiary", "requested_at")
+        req = self.requests_for(feeds, others).select("extract_id", "feed", "subsidiary", "requested_at")
         return req.join(p, "extract_id", "left")
 
 
@@ -161,20 +170,25 @@ def _with_outcome(rows: DataFrame, kind: Column) -> DataFrame:
     )
 
 
-def family_of(feed: Column) -> Column:
+def family_of(feed: Column, families: dict[str, str]) -> Column:
     """The answer family of a feed name (NULL for unknown feeds)."""
-    pairs = [x for f, fam in FEEDS.items() for x in (F.lit(f), F.lit(fam))]
+    pairs = [x for f, fam in families.items() for x in (F.lit(f), F.lit(fam))]
     return F.try_element_at(F.create_map(*pairs), feed)
 
 
-def simple_answers(relay: Relay, feeds: list[str]) -> DataFrame:
+def simple_answers(relay: Relay, feeds: list[str] | None) -> DataFrame:
     """Page-1 answers of unpaged, non-weekly feeds with ``kind``/``status``/``detail``.
 
     All these feeds are read, shuffled and decoded in one pass; each row's rules are
-    chosen by its feed's family.
+    chosen by its feed's family. ``None`` takes every request that is neither weekly nor
+    paged; feeds without a configured family follow the plain rule, so none is lost.
     """
-    feeds = [f for f in feeds if FEEDS.get(f) in ("directory", "plain", "strict", "wrap", "document")]
-    rows = with_second_decode(relay.page_one(feeds)).withColumn("family", family_of(F.col("feed")))
+    several = ("weekly", "paged")
+    if feeds is None:
+        page_one = relay.page_one([f for f, family in relay.families.items() if family in several], others=True)
+    else:
+        page_one = relay.page_one([f for f in feeds if relay.families[f] not in several])
+    rows = with_second_decode(page_one).withColumn("family", family_of(F.col("feed"), relay.families))
     fam = F.col("family")
     kind = (
         F.when(fam == "directory", _simple_kind("directory"))
@@ -231,11 +245,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _select_feeds(feeds: Iterable[str] | None) -> list[str]:
+def _select_feeds(relay: Relay, feeds: Iterable[str] | None) -> list[str]:
     if feeds is None:
-        return list(FEEDS)
+        return list(relay.families)
     feeds = list(feeds)
-    unknown = [f for f in feeds if f not in FEEDS]
+    unknown = [f for f in feeds if f not in relay.families]
     if unknown:
         raise ValueError(f"unknown feeds: {unknown}")
     return feeds
@@ -243,17 +257,18 @@ def _select_feeds(feeds: Iterable[str] | None) -> list[str]:
 
 def outcomes(relay: Relay, feeds: Iterable[str] | None = None) -> DataFrame:
     """One row per request of the chosen feeds: status, failing page, kind, detail."""
-    feeds = _select_feeds(feeds)
+    everything = feeds is None
+    feeds = _select_feeds(relay, feeds)
     parts = []
-    simple = [f for f in feeds if FEEDS[f] not in ("weekly", "paged")]
-    if simple:
+    simple = None if everything else [f for f in feeds if relay.families[f] not in ("weekly", "paged")]
+    if everything or simple:
         parts.append(simple_answers(relay, simple).select(
             "extract_id", "feed", "status", F.col("fail_page").alias("page"), "kind", "detail"))
-    wk = [f for f in feeds if FEEDS[f] == "weekly"]
+    wk = [f for f in feeds if relay.families[f] == "weekly"]
     if wk:
         answers, _ = weekly_answers(relay, wk)
         parts.append(answers.select("extract_id", "feed", "status", F.col("fail_page").alias("page"), "kind", "detail"))
-    pg = [f for f in feeds if FEEDS[f] == "paged"]
+    pg = [f for f in feeds if relay.families[f] == "paged"]
     if pg:
         resolved, _ = paged_answers(relay, pg)
         parts.append(resolved.select("extract_id", "feed", "status", F.col("fail_page").alias("page"), "kind", "detail"))

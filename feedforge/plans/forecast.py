@@ -2,7 +2,7 @@
 
 History: the cells of every successful cash_inflow extract, one amount per
 (subsidiary, category, week) taken from the newest extract that reports that week.
-Model: a least-squares line through the last ``window_weeks`` weeks of each series
+Model: a least-squares line through all weeks of each series, or its last ``window_weeks``
 (``regr_slope`` / ``regr_intercept``, combined partially before the shuffle), projected
 ``horizon`` weeks past the series' last week; a series with one week stays flat.
 Weeks are ISO dates; week keys that are not dates are left out of the history.
@@ -35,13 +35,14 @@ def weekly_history(relay: fd.Relay) -> DataFrame:
     )
 
 
-def forecast(history: DataFrame, horizon: int = 4, window_weeks: int = 12) -> DataFrame:
+def forecast(history: DataFrame, horizon: int = 4, window_weeks: int | None = None) -> DataFrame:
     """Linear-trend forecast of each series ``horizon`` weeks ahead."""
     key = ["subsidiary", "category_order", LABEL_COLUMN]
     last = history.groupBy(*key).agg(F.max("week_date").alias("last_week"))
-    recent = history.join(last, key).where(
-        F.col("week_date") > F.date_sub(F.col("last_week"), 7 * window_weeks)
-    ).withColumn("x", F.datediff("week_date", "last_week").cast("double") / F.lit(7.0))
+    recent = history.join(last, key)
+    if window_weeks is not None:
+        recent = recent.where(F.col("week_date") > F.date_sub(F.col("last_week"), 7 * window_weeks))
+    recent = recent.withColumn("x", F.datediff("week_date", "last_week").cast("double") / F.lit(7.0))
     fit = recent.groupBy(*key, "last_week").agg(
         F.regr_slope("amount", "x").alias("slope"),
         F.regr_intercept("amount", "x").alias("intercept"),
@@ -62,6 +63,6 @@ def forecast(history: DataFrame, horizon: int = 4, window_weeks: int = 12) -> Da
     )
 
 
-def weekly_inflow_forecast(spark: SparkSession, data_dir: str, horizon: int = 4, window_weeks: int = 12) -> DataFrame:
+def weekly_inflow_forecast(spark: SparkSession, data_dir: str, horizon: int = 4, window_weeks: int | None = None) -> DataFrame:
     """Next ``horizon`` weeks of cash inflow per subsidiary and category."""
     return forecast(weekly_history(fd.Relay(spark, data_dir)), horizon, window_weeks)

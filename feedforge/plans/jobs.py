@@ -125,7 +125,7 @@ def page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     paged = [r.feed for r in read_feeds(spark, data_dir).where(F.col("paged")).select("feed").collect()]
     relay = fd.Relay(spark, data_dir)
-    resolved, pages = fd.paged_answers(relay, [f for f in paged if f in fd.FEEDS])
+    resolved, pages = fd.paged_answers(relay, paged)
     counted = paging.ignored_pages(resolved, pages)
     return counted.select("extract_id", "feed", "stop_page", "kind", "ignored_pages")
 

@@ -43,13 +43,13 @@ def string_field(v: Column, name: str) -> Column:
 def date_field(v: Column, name: str) -> Column:
     """A ``yyyy-MM-dd`` text as DATE, else NULL."""
     s = string_field(v, name)
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def digits_field(v: Column, name: str) -> Column:
     """A value whose text is all digits, as BIGINT; else NULL."""
     t = text_or_json(member(v, name))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def int_field(v: Column, name: str) -> Column:
@@ -250,7 +250,7 @@ def customer_candidates(relay: fd.Relay) -> DataFrame:
     v = F.col("value")
     recs = fd.paged_values(relay, ["customers"])
     iid = string_field(v, "ID interno")
-    recs = recs.withColumn("_iid", iid).where(F.col("_iid").rlike(r"^[0-9]+$"))
+    recs = recs.withColumn("_iid", iid).where(F.col("_iid").rlike(r"^[0-9]+\z"))
     recs = with_json(recs, "_bal", member(v, "Saldo"))
     recs = with_json(recs, "_lim", member(v, "Límite de crédito"))
     return recs.select(
@@ -364,11 +364,19 @@ def opportunities(relay: fd.Relay) -> DataFrame:
 def _weighted(df: DataFrame) -> Column:
     """Sum of projected x probability / 100, exact, then half away from zero to 5 places.
 
-    Narrow operand types keep the product and quotient exact (no precision loss).
+    A product can need more than a decimal's 38 digits, so the probability's first nine
+    decimal places and the rest are multiplied and summed apart. What the rest adds below
+    the 12th place can't reach the rounded digits; half a unit stands for it, so that a sum
+    is taken for a tie only if it is one.
     """
-    product = F.col("projected").cast("decimal(18,3)") * F.col("probability").cast("decimal(9,4)")
-    w = F.when(F.col("projected").isNotNull() & F.col("probability").isNotNull(), product / F.lit(100))
-    return half_up(F.sum(w), 5, 24)
+    first = F.col("probability").try_cast("decimal(15,9)")
+    rest = ((F.col("probability") - first) * F.lit(10**9)).cast("decimal(9,9)")
+    coarse = F.sum(F.col("projected") * first)
+    fine = F.sum(F.col("projected") * rest).cast("decimal(30,12)") * F.lit(1000)  # in units of the 12th place
+    units = F.floor(fine)
+    below = F.when(fine > units, F.lit("0.0000000000005")).otherwise(F.lit("0")).cast("decimal(13,13)")
+    total = coarse.cast("decimal(35,12)") + units.cast("decimal(22,0)") * F.lit("0.000000000001").cast("decimal(12,12)") + below
+    return half_up(F.round(total, 7) * F.lit("0.01").cast("decimal(2,2)"), 5, 24)
 
 
 def opportunities_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:

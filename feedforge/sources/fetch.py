@@ -69,17 +69,19 @@ def _rows(batches: Iterator[pd.DataFrame], transport_path: str, arg: str | None,
           max_pages: int) -> Iterator[pd.DataFrame]:
     transport = load_transport(transport_path)
     for batch in batches:
-        out = []
         for req in batch.to_dict("records"):
             chunk = req.get("chunk_size") or DEFAULT_CHUNK_SIZE
             page = 1
             while True:
-                status, body, error = transport(req, page, chunk if paged else None, arg)
-                out.append((req["extract_id"], req["feed"], req.get("subsidiary"), page, status, body, error, _now()))
+                try:
+                    status, body, error = transport(req, page, chunk if paged else None, arg)
+                except Exception as failure:  # one failed call is a row, not the end of the job
+                    status, body, error = None, None, f"{type(failure).__name__}: {failure}"
+                row = (req["extract_id"], req["feed"], req.get("subsidiary"), page, status, body, error, _now())
+                yield pd.DataFrame([row], columns=[f.name for f in LANDED_PAGES.fields])
                 if not paged or page >= max_pages or not next_page_follows(status, body):
                     break
                 page += 1
-        yield pd.DataFrame(out, columns=[f.name for f in LANDED_PAGES.fields])
 
 
 def fetch(requests: DataFrame, transport: str, transport_arg: str | None = None, concurrency: int = 8,
@@ -88,13 +90,15 @@ def fetch(requests: DataFrame, transport: str, transport_arg: str | None = None,
 
     ``requests`` needs ``extract_id``, ``feed``, ``subsidiary``, ``params`` and, for paged
     feeds, ``chunk_size``. The effective subsidiary (default "2") is bound into
-    ``params`` before the call for feeds that send one.
+    ``params`` before the call for feeds that send one. ``timeout_ms`` and ``signed`` are
+    handed to the transport if the rows have them. An exception in the transport is
+    recorded as that page's ``transport_error``.
     """
     from feedforge.session import ship_package
 
     ship_package(requests.sparkSession)
     cols = ["extract_id", "feed", "subsidiary", "params"]
-    reqs = requests.select(*cols, *(["chunk_size"] if "chunk_size" in requests.columns else []))
+    reqs = requests.select(*cols, *(c for c in ("chunk_size", "timeout_ms", "signed") if c in requests.columns))
     if "chunk_size" not in reqs.columns:
         reqs = reqs.withColumn("chunk_size", F.lit(None).cast("int"))
     return reqs.repartition(concurrency, "extract_id").mapInPandas(
@@ -104,7 +108,7 @@ def fetch(requests: DataFrame, transport: str, transport_arg: str | None = None,
 
 def bind_subsidiary(requests: DataFrame, feeds: DataFrame) -> DataFrame:
     """Merge the effective subsidiary into ``params`` for feeds that send one upstream."""
-    sending = feeds.select("feed", "sends_subsidiary", "chunk_size")
+    sending = feeds.select("feed", "sends_subsidiary", "chunk_size", "signed")
     # report_feeds has one row per feed and does not grow: a safe broadcast.
     j = requests.join(F.broadcast(sending), "feed", "left")
     sub = F.when(F.col("subsidiary").isNull() | (F.col("subsidiary") == ""), F.lit("2")).otherwise(F.col("subsidiary"))
@@ -135,7 +139,7 @@ def read_responses(spark, root: str) -> DataFrame:
     """Scan a folder of saved answers back into ``extract_id, page, body`` rows."""
     df = spark.read.text(root, wholetext=True)
     return df.select(
-        F.col("extract_id").cast("string"), F.col("page").cast("int"), F.regexp_replace("value", "\n$", "").alias("body")
+        F.col("extract_id").cast("string"), F.col("page").cast("int"), F.expr(r"regexp_replace(value, '\\n\\z', '')").alias("body")
     )
 
 

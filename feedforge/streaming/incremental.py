@@ -34,8 +34,12 @@ def bucket_of(extract_id: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
 
 
 def row_key() -> Column:
-    """A digest of every landed column: equal rows, equal keys."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in LANDED_COLUMNS])), 256)
+    """A digest of every landed column: equal rows, equal keys.
+
+    JSON shows a timestamp in milliseconds only, so the arrival goes in as microseconds.
+    """
+    exact = {"fetched_at": F.unix_micros("fetched_at").alias("fetched_at")}
+    return F.sha2(F.to_json(F.struct(*[exact.get(c, F.col(c)) for c in LANDED_COLUMNS])), 256)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
