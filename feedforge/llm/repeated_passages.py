@@ -33,7 +33,7 @@ from feedforge.llm.textbytes import byte_codes, inverse_base, mix, powers, prefi
 
 LEAST = 50
 ANCHOR = 16
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 _LOW = np.uint64(0xFFFFFFFF)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 _SPACE = np.zeros(256, dtype=bool)

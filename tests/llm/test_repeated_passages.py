@@ -43,7 +43,7 @@ def check(spark, rows):
     assert {i: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for i, r in found.items()} == wanted
 
 
-@pytest.mark.parametrize("batch_bytes", [8_000_000, 9_000])
+@pytest.mark.parametrize("batch_bytes", [4_000_000, 9_000])
 def test_removal_equals_brute_force_on_made_up_documents(spark, monkeypatch, batch_bytes):
     monkeypatch.setattr(rp, "BATCH_BYTES", batch_bytes)
     check(spark, made_up_documents())
