@@ -168,11 +168,31 @@ def json_int(v: Column, vtype: Column | None = None) -> Column:
     )
 
 
-def json_text(v: Column) -> Column:
-    """JSON text of a variant value (object keys sorted), NULL when missing."""
-    return F.when(v.isNotNull(), F.to_json(v))
+# A JSON text's tokens: strings, numbers, and what lies between them.
+_TOKEN = r'"(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
 
 
-def first_key_in_order(object_text: Column) -> Column:
-    """First key of a JSON object text in document order (variants sort their keys)."""
-    return F.get(F.json_object_keys(object_text), 0)
+def _number_by_value(text: Column) -> Column:
+    exact = text.try_cast("decimal(38,18)")
+    wide = text.try_cast("decimal(38,0)")
+    same = text.try_cast("double")
+    return (
+        F.when(exact.cast("double") == same, F.regexp_replace(exact.cast("string"), r"\.?0+$", ""))
+        .when(wide.cast("double") == same, wide.cast("string"))
+        .otherwise(text)
+    )
+
+
+def canonical_json(v: Column) -> Column:
+    """JSON text that is equal for equal values: keys sorted, ``1e3`` and ``1000`` alike.
+
+    A variant's text already sorts keys and drops the zeros of decimals. Only numbers sent with
+    an exponent are kept as doubles and look different, so only texts that may hold one are
+    taken apart.
+    """
+    text = F.to_json(v)
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
+    by_value = F.array_join(
+        F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), _number_by_value(t)).otherwise(t)), ""
+    )
+    return F.when(text.rlike(r"[0-9](\.0([^0-9]|$)|E)"), by_value).otherwise(text)

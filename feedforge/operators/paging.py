@@ -7,8 +7,8 @@ that fails decides the extract's failure; an absent chain page is ``missing_page
 needing a page after ``max_pages`` is ``page_cap`` (reported at ``max_pages``).
 
 Everything is computed per extract from narrow page headers (extract, page, state), so
-the bodies are not moved: a window numbers the landed pages of each extract to find
-the first gap, and one aggregation finds the first stopping page.
+the bodies are not moved: a window numbers the landed pages of each extract, and one
+aggregation finds the first gap and the first stopping page.
 """
 
 from __future__ import annotations
@@ -57,34 +57,26 @@ def chain(extracts: DataFrame, headers: DataFrame, max_pages: int = DEFAULT_MAX_
     ``extracts`` has one row per extract (``extract_id`` plus any context columns).
     Output adds: ``stop_page`` (last chain page when whole, else NULL), ``kind`` (NULL
     when whole), ``fail_page`` (page that failed), ``last_read`` (last page the chain
-    reads), and the failing page's ``http_status``, ``transport_error``, ``http_body``
+    reads), ``ignored_pages`` (landed pages above it), and the failing page's ``http_status``, ``transport_error``, ``http_body``
     and ``upstream_detail`` for error messages.
     """
-    usable = headers.where(F.col("page") >= 1)
     by_page = Window.partitionBy("extract_id").orderBy("page")
-    gaps = (
-        usable.select("extract_id", "page")
+    stop = F.struct("page", "kind", "http_status", "transport_error", "http_body", "upstream_detail")
+    stops = F.col("kind").isNotNull() | F.col("final")
+    pages = (
+        headers.where(F.col("page") >= 1)
         .withColumn("rn", F.row_number().over(by_page))
         .groupBy("extract_id")
         .agg(
             F.min(F.when(F.col("page") != F.col("rn"), F.col("rn"))).alias("_gap"),
             F.count("*").alias("_present"),
-            F.max("page").alias("_max_page"),
-        )
-        .select("extract_id", F.coalesce("_gap", F.col("_present") + 1).alias("first_gap"), "_max_page")
-    )
-    stops = (
-        usable.where(F.col("kind").isNotNull() | F.col("final"))
-        .groupBy("extract_id")
-        .agg(
-            F.min_by(
-                F.struct("page", "kind", "http_status", "transport_error", "http_body", "upstream_detail"), "page"
-            ).alias("s")
+            F.min_by(stop, F.when(stops, F.col("page"))).alias("s"),
         )
+        .withColumn("first_gap", F.coalesce("_gap", F.col("_present") + 1))
     )
     s = F.col("s.page")
     cap = F.lit(max_pages)
-    resolved = extracts.join(gaps, "extract_id", "left").join(stops, "extract_id", "left")
+    resolved = extracts.join(pages, "extract_id", "left")
     # An extract with no landed page at all misses page 1.
     g = F.coalesce(F.col("first_gap"), F.lit(1))
     missing = (g <= cap) & (s.isNull() | (g < s))
@@ -93,12 +85,15 @@ def chain(extracts: DataFrame, headers: DataFrame, max_pages: int = DEFAULT_MAX_
     fail_page = F.when(missing, g).when(stopped, s).otherwise(cap)
     last_read = F.when(missing, g).when(stopped, s).otherwise(cap)
     ok = stopped & F.col("s.kind").isNull()
+    # Of the pages up to last_read, only the one after a gap is absent.
+    read = last_read - F.when(missing, F.lit(1)).otherwise(F.lit(0))
     return resolved.select(
         *extracts.columns,
         F.when(ok, s).cast("int").alias("stop_page"),
         F.when(~ok, kind).alias("kind"),
         F.when(~ok, fail_page).cast("int").alias("fail_page"),
         last_read.cast("int").alias("last_read"),
+        F.coalesce(F.col("_present") - read, F.lit(0)).cast("bigint").alias("ignored_pages"),
         F.when(stopped & ~ok, F.col("s.http_status")).alias("fail_http_status"),
         F.when(stopped & ~ok, F.col("s.transport_error")).alias("fail_transport_error"),
         F.when(stopped & ~ok, F.col("s.http_body")).alias("fail_http_body"),
@@ -106,20 +101,6 @@ def chain(extracts: DataFrame, headers: DataFrame, max_pages: int = DEFAULT_MAX_
     )
 
 
-def ignored_pages(resolved: DataFrame, pages: DataFrame) -> DataFrame:
-    """Distinct landed page numbers above the last page each chain reads."""
-    counted = (
-        pages.select("extract_id", "page")
-        .join(resolved.select("extract_id", "last_read"), "extract_id")
-        .where(F.col("page") > F.col("last_read"))
-        .groupBy("extract_id")
-        .agg(F.countDistinct("page").alias("ignored_pages"))
-    )
-    return resolved.join(counted, "extract_id", "left").withColumn(
-        "ignored_pages", F.coalesce(F.col("ignored_pages"), F.lit(0)).cast("bigint")
-    )
-
-
 def chain_rows(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """Decoded chain pages (page <= stop_page) of extracts whose chain is whole.
 

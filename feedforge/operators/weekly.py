@@ -12,17 +12,20 @@ category_order  measure             label (categoriaCuenta)
 ==============  ==================  ====================
 
 The week is the period's *first key in document order*. VARIANT sorts object keys, so
-the order comes from the JSON text (``json_object_keys``), while types and values come
-from the VARIANT. A falsy or absent measure is 0, a truthy non-number is a shape error,
-and the total is read as sent, never summed. A repeated week keeps the later period.
+where a period has several the order comes from the JSON text (``json_object_keys``), while
+types and values come from the VARIANT. A falsy or absent measure is 0, a truthy non-number is
+a shape error, and the total is read as sent, never summed. A repeated week keeps the later period.
+
+An answer's cells stay in its row as an array until its shape is judged, so a series is
+neither exploded for the check nor joined back to its answer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.functions.json import as_array, as_object, member, truthy, with_json
+from feedforge.functions.json import as_array, as_object, barrier, json_type, member, truthy, with_json
 from feedforge.functions.money import round_money
 from feedforge.operators.envelope import unwrap
 
@@ -35,121 +38,157 @@ CATEGORIES = [
 LABEL_COLUMN = "categoriaCuenta"
 
 
-def periods(pages: DataFrame) -> DataFrame:
-    """Per-extract view of the ``periods`` list.
+def with_periods(pages: DataFrame) -> DataFrame:
+    """Add the ``periods`` list of decoded answers (``body``, ``doc``, ``data`` and their types).
 
-    Input: decoded rows (``extract_id``, ``body``, ``doc``, ``doc_type``, ``data``,
-    ``data_type``). Output adds ``periods`` (array<variant> or NULL), ``period_texts``
-    (array<string>, same positions, document key order kept) and ``periods_bad`` (a
-    truthy ``periods`` that is not an array, or a JSON null document).
+    Adds ``periods`` (array<variant>, NULL unless an array), ``period_texts`` (the periods' JSON
+    texts, only for lists in which a period has several keys) and ``periods_bad`` (a truthy
+    ``periods`` that is not an array, or a JSON null document).
     """
     df = with_json(pages, "_payload", unwrap("falsy"))
     df = with_json(df, "_per", F.when(F.col("_payload_type") == "object", member(F.col("_payload"), "periods")))
+    df = df.withColumn("periods", F.when(F.col("_per_type") == "array", as_array(F.col("_per"))))
+    several_keys = F.exists("periods", lambda v: F.size(as_object(v)) > 1)
     use_data = (F.col("doc_type") == "object") & truthy(F.col("data"), F.col("data_type"))
     df = df.withColumn(
         "_ptext",
-        F.when(use_data, F.from_json(F.col("body"), "struct<data:string>").getField("data")).otherwise(F.col("body")),
+        F.when(several_keys & use_data, F.from_json(F.col("body"), "struct<data:string>").getField("data")).when(
+            several_keys, F.col("body")
+        ),
     )
     periods_text = F.from_json(F.col("_ptext"), "struct<periods:string>").getField("periods")
-    is_array = F.col("_per_type") == "array"
     return (
         df.withColumn(
             "periods_bad",
-            (F.col("doc_type") == "null") | (truthy(F.col("_per"), F.col("_per_type")) & ~is_array),
+            F.coalesce(
+                (F.col("doc_type") == "null")
+                | (truthy(F.col("_per"), F.col("_per_type")) & (F.col("_per_type") != "array")),
+                F.lit(False),
+            ),
         )
-        .withColumn("periods", F.when(is_array, as_array(F.col("_per"))))
-        .withColumn("period_texts", F.when(is_array, F.from_json(periods_text, "array<string>")))
+        .withColumn("period_texts", F.from_json(periods_text, "array<string>"))
         .drop("_payload", "_payload_type", "_per", "_per_type", "_ptext")
     )
 
 
-def cells(series: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per period and category, with the period's shape check.
+def with_cells(pages: DataFrame) -> DataFrame:
+    """Add each answer's ``cells`` and whether its series is ``series_bad``.
 
-    Output columns: ``keep`` columns, ``pos``, ``week``, ``category_order``,
-    ``categoriaCuenta``, ``amount`` (rounded, 0 when falsy) and ``bad`` (the period
-    breaks the shape rules: null or keyless period, null week value, a week named
-    ``categoriaCuenta``, or a truthy non-number measure).
+    ``cells`` has one ``(pos, week, category_order, categoriaCuenta, value)`` per period and
+    category, with ``value`` unrounded and 0 when falsy. A series is bad when its ``periods``
+    is, or when a period breaks the shape rules: null or keyless, a null week value, a week
+    named ``categoriaCuenta``, or a truthy non-number measure.
     """
-    keep = keep or ["extract_id"]
-    exploded = series.select(
-        *keep,
-        F.posexplode(F.arrays_zip(F.col("periods").alias("v"), F.col("period_texts").alias("t"))).alias("pos", "p"),
+    df = with_periods(pages)
+    keyed = F.transform(
+        "periods",
+        lambda v, i: F.struct(
+            i.alias("pos"),
+            as_object(v).alias("members"),
+            F.json_object_keys(F.get(F.col("period_texts"), i)).alias("ordered"),
+        ),
     )
-    df = with_json(exploded, "_pv", F.col("p.v"))
-    df = df.withColumn("week", F.when(F.col("_pv_type") == "object", F.get(F.json_object_keys(F.col("p.t")), 0)))
-    df = with_json(df, "_wv", F.try_element_at(as_object(F.col("_pv")), F.col("week")))
-    base_bad = (
-        (F.col("_pv_type") != "object")
-        | F.col("week").isNull()
-        | (F.col("week") == F.lit(LABEL_COLUMN))
-        | F.col("_wv").isNull()
-        | (F.col("_wv_type") == "null")
+    named = F.transform(
+        keyed,
+        lambda p: F.struct(
+            p["pos"].alias("pos"),
+            p["members"].alias("members"),
+            F.get(F.coalesce(p["ordered"], F.map_keys(p["members"])), F.lit(0)).alias("week"),
+        ),
     )
-    df = df.select(*keep, "pos", "week", "_wv", "_wv_type", base_bad.alias("_bad"))
-    categories = F.array(
-        *[
-            F.struct(F.lit(order).alias("category_order"), F.lit(key).alias("measure"), F.lit(label).alias(LABEL_COLUMN))
-            for order, key, label in CATEGORIES
-        ]
+    weeks = F.transform(
+        named,
+        lambda p: F.struct(
+            p["pos"].alias("pos"), p["week"].alias("week"), F.try_element_at(p["members"], p["week"]).alias("v")
+        ),
     )
-    one = df.select("*", F.inline(categories))
-    m_map = F.when(F.col("_wv_type") == "object", as_object(F.col("_wv")))
-    one = with_json(one, "_m", F.try_element_at(m_map, F.col("measure")))
-    m, mt = F.col("_m"), F.col("_m_type")
-    is_truthy = truthy(m, mt)
-    amount = F.when(~is_truthy, F.lit(0.0)).when(mt == "number", round_money(F.try_variant_get(m, "$", "double")))
-    bad = F.col("_bad") | (is_truthy & (mt != "number"))
-    return one.select(
-        *keep,
-        F.col("pos").cast("int").alias("pos"),
-        "week",
-        F.col("category_order").cast("int").alias("category_order"),
-        LABEL_COLUMN,
-        F.when(~bad, amount).alias("amount"),
-        F.coalesce(bad, F.lit(True)).alias("bad"),
+    measured = F.flatten(
+        F.transform(
+            weeks,
+            lambda p: F.array(
+                *[
+                    F.struct(
+                        p["pos"].alias("pos"),
+                        p["week"].alias("week"),
+                        F.lit(order).alias("category_order"),
+                        F.lit(label).alias(LABEL_COLUMN),
+                        (p["v"].isNull() | F.is_variant_null(p["v"]) | (p["week"] == F.lit(LABEL_COLUMN))).alias("bad"),
+                        member(p["v"], key).alias("m"),
+                    )
+                    for order, key, label in CATEGORIES
+                ]
+            ),
+        )
     )
-
-
-def collapse_weeks(cell_rows: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Keep the latest period of each repeated week; add ``first_pos`` for column order."""
-    key = key or ["extract_id"]
-    grouped = cell_rows.groupBy(*key, "category_order", LABEL_COLUMN, "week").agg(
-        F.max_by("amount", "pos").alias("amount"),
-        F.min("pos").alias("first_pos"),
+    typed = F.transform(measured, lambda c: F.struct(c.alias("c"), json_type(c["m"]).alias("t")))
+    df = barrier(df.withColumn("_typed", typed).drop("periods", "period_texts"))
+
+    def not_a_number(x):
+        return truthy(x["c"]["m"], x["t"]) & (x["t"] != "number")
+
+    bad = F.exists("_typed", lambda x: x["c"]["bad"] | F.coalesce(not_a_number(x), F.lit(False)))
+    cells = F.transform(
+        "_typed",
+        lambda x: F.struct(
+            *[x["c"][name].alias(name) for name in ("pos", "week", "category_order", LABEL_COLUMN)],
+            F.when(x["t"] == "number", F.try_variant_get(x["c"]["m"], "$", "double")).otherwise(F.lit(0.0)).alias("value"),
+        ),
+    )
+    return (
+        df.withColumn("series_bad", F.col("periods_bad") | F.coalesce(bad, F.lit(False)))
+        .withColumn("cells", cells)
+        .drop("_typed", "periods_bad")
     )
-    return grouped
 
 
-def label_rows(extracts: DataFrame) -> DataFrame:
-    """Three label-only rows (week and amount NULL) per extract without periods."""
-    categories = F.array(
-        *[
-            F.struct(F.lit(order).alias("category_order"), F.lit(label).alias(LABEL_COLUMN))
-            for order, _, label in CATEGORIES
-        ]
-    )
-    return extracts.select("*", F.inline(categories)).select(
-        "*", F.lit(None).cast("string").alias("week"), F.lit(None).cast("double").alias("amount")
-    )
+def cell_rows(answers: DataFrame) -> DataFrame:
+    """One row per period and category of sound answers, with the rounded ``amount``."""
+    cells = answers.select("extract_id", F.inline("cells"))
+    return cells.withColumn("amount", round_money(F.col("value"))).drop("value")
 
 
-def week_order(matrix_long: DataFrame, key: list[str]) -> DataFrame:
-    """Week columns of each group in first-seen order: ``week``, ``week_rank``."""
-    firsts = matrix_long.where(F.col("week").isNotNull()).groupBy(*key, "week").agg(F.min("first_pos").alias("fp"))
-    w = Window.partitionBy(*key).orderBy("fp", "week")
-    return firsts.withColumn("week_rank", F.row_number().over(w))
+def week_matrix(answers: DataFrame) -> DataFrame:
+    """Long category x week matrix of sound answers; the later period of a repeated week wins.
 
+    Adds ``first_pos``, where the week came first. An answer without periods gives its three
+    labels with NULL week, amount and position.
+    """
+    no_week = [
+        F.struct(
+            F.lit(None).cast("int").alias("pos"),
+            F.lit(None).cast("string").alias("week"),
+            F.lit(order).alias("category_order"),
+            F.lit(label).alias(LABEL_COLUMN),
+            F.lit(None).cast("double").alias("value"),
+        )
+        for order, _, label in CATEGORIES
+    ]
+    filled = F.when(F.size("cells") > 0, F.col("cells")).otherwise(F.array(*no_week))
+    collapsed = answers.select("extract_id", F.inline(filled)).groupBy(
+        "extract_id", "category_order", LABEL_COLUMN, "week"
+    ).agg(F.max_by("value", "pos").alias("value"), F.min("pos").alias("first_pos"))
+    return collapsed.select(
+        "extract_id", "category_order", LABEL_COLUMN, "week", round_money(F.col("value")).alias("amount"), "first_pos"
+    )
 
-def pivot_weeks(matrix_long: DataFrame, key: list[str], weeks: list[str]) -> DataFrame:
-    """Wide matrix: one row per key and category, one DOUBLE column per week.
 
-    ``weeks`` is the bounded, ordered list of week columns (one report's weeks); the
-    long table stays the form that scales, this is the spreadsheet-shaped export.
+def wide_matrix(matrix: DataFrame, key: str = "extract_id") -> DataFrame:
+    """The matrix as its readers get it: one row per key and category, one column per week.
+
+    The weeks of one extract keep the order in which it sent them (``first_pos``); weeks of
+    several are sorted. Every week gets a column: the column names, not the rows, go through
+    the driver, and a series has one name per week of its time span. A week that a row's
+    series lacks is NULL.
     """
-    return (
-        matrix_long.groupBy(*key, "category_order", LABEL_COLUMN)
-        .pivot("week", weeks)
-        .agg(F.first("amount", ignorenulls=True))
-        .orderBy(*key, "category_order")
+    weeks = matrix.where(F.col("week").isNotNull()).groupBy("week")
+    single = len(matrix.select(key).distinct().take(2)) < 2
+    order = [F.col("place"), F.col("week")] if single and "first_pos" in matrix.columns else [F.col("week")]
+    place = F.min("first_pos") if "first_pos" in matrix.columns else F.lit(0)
+    names = [r["week"] for r in weeks.agg(place.alias("place")).orderBy(*order).collect()]
+    cells = F.map_from_entries(
+        F.collect_list(F.when(F.col("week").isNotNull(), F.struct("week", "amount")))
+    )
+    rows = matrix.groupBy(key, "category_order", LABEL_COLUMN).agg(cells.alias("_cells"))
+    return rows.select(
+        key, "category_order", LABEL_COLUMN, *[F.try_element_at("_cells", F.lit(w)).alias(w) for w in names]
     )

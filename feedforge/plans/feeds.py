@@ -198,44 +198,28 @@ def simple_answers(relay: Relay, feeds: list[str] | None) -> DataFrame:
     return _with_outcome(rows, kind)
 
 
-def weekly_answers(relay: Relay, feeds: list[str], strict_weekly: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Weekly answers with outcome, and their cells.
-
-    Returns ``(answers, cells)``: answers have one row per request; cells one row per
-    period and category of answers that decoded.
-    """
-    rows = relay.page_one(feeds)
-    # Answers that did not decode carry a NULL document and so yield no periods.
-    series = weekly.periods(rows.select("extract_id", "body", "doc", "doc_type", "data", "data_type"))
-    cell_rows = weekly.cells(series)
-    bad_cells = cell_rows.groupBy("extract_id").agg(F.max("bad").alias("_cells_bad"))
-    shape = series.select("extract_id", "periods_bad").join(bad_cells, "extract_id", "left")
-    joined = rows.join(shape, "extract_id", "left")
-    base = F.when(F.col("page").isNull(), F.lit("missing_page")).when(F.col("status") != "ok", F.col("status"))
-    kind = base.when(
-        (F.col("doc_type") == "null") | F.coalesce(F.col("periods_bad"), F.lit(False))
-        | F.coalesce(F.col("_cells_bad"), F.lit(False)),
-        F.lit("bad_shape"),
+def weekly_answers(relay: Relay, feeds: list[str]) -> DataFrame:
+    """Weekly answers, one row per request, with outcome and their ``cells`` array."""
+    # Answers that did not decode carry a NULL document and so have no periods.
+    rows = weekly.with_cells(relay.page_one(feeds))
+    kind = (
+        F.when(F.col("page").isNull(), F.lit("missing_page"))
+        .when(F.col("status") != "ok", F.col("status"))
+        .when(F.col("series_bad"), F.lit("bad_shape"))
     )
-    return _with_outcome(joined, kind).drop("periods_bad", "_cells_bad"), cell_rows
+    return _with_outcome(rows, kind).drop("series_bad")
 
 
-def paged_answers(relay: Relay, feeds: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Chain resolution per paged extract, and the decoded pages.
-
-    Returns ``(resolved, pages)``: resolved has one row per request with ``stop_page``,
-    ``kind``, ``status``, ``detail``; pages are the decoded responses.
-    """
-    pages = relay.pages(feeds)
-    headers = paging.page_headers(pages)
+def paged_answers(relay: Relay, feeds: list[str]) -> DataFrame:
+    """Chain resolution per paged extract: one row per request with ``stop_page``, ``kind``,
+    ``status``, ``detail`` and ``ignored_pages``."""
     req = relay.requests_for(feeds).select("extract_id", "feed", "subsidiary", "requested_at")
-    resolved = paging.chain(req, headers, relay.max_pages)
-    resolved = resolved.withColumn(
+    resolved = paging.chain(req, paging.page_headers(relay.pages(feeds)), relay.max_pages)
+    return resolved.withColumn(
         "detail",
         _detail(F.col("kind"), F.col("feed"), F.col("fail_page"), F.col("fail_http_status"),
                 F.col("fail_transport_error"), F.col("fail_http_body"), F.col("fail_upstream_detail")),
     ).withColumn("status", F.coalesce(F.col("kind"), F.lit("ok")))
-    return resolved, pages
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -266,11 +250,11 @@ def outcomes(relay: Relay, feeds: Iterable[str] | None = None) -> DataFrame:
             "extract_id", "feed", "status", F.col("fail_page").alias("page"), "kind", "detail"))
     wk = [f for f in feeds if relay.families[f] == "weekly"]
     if wk:
-        answers, _ = weekly_answers(relay, wk)
+        answers = weekly_answers(relay, wk)
         parts.append(answers.select("extract_id", "feed", "status", F.col("fail_page").alias("page"), "kind", "detail"))
     pg = [f for f in feeds if relay.families[f] == "paged"]
     if pg:
-        resolved, _ = paged_answers(relay, pg)
+        resolved = paged_answers(relay, pg)
         parts.append(resolved.select("extract_id", "feed", "status", F.col("fail_page").alias("page"), "kind", "detail"))
     return _union(parts)
 
@@ -334,6 +318,43 @@ def relay_records(relay: Relay, feed: str) -> DataFrame:
     )
 
 
+def counted_records(relay: Relay) -> DataFrame:
+    """``extract_id, feed, n_records, upstream_count`` of every successful extract.
+
+    Records are counted as array sizes in the pass that judges the answers; ``upstream_count``
+    is what page 1 claims. A weekly series counts its distinct weeks.
+    """
+    claimed = json_int(F.when(F.col("doc_type") == "object", member(F.col("doc"), "count")))
+    fam, d, ddt = F.col("family"), F.col("data"), F.col("data_type")
+
+    def size_of(value: Column, value_type: Column) -> Column:
+        return F.when(value.isNull(), 0).when(value_type == "array", F.size(as_array(value))).otherwise(1)
+
+    payload = (
+        F.when(fam == "directory", F.when(truthy(d, ddt), d))
+        .when(fam == "strict", d)
+        .when(fam == "document", F.col("doc2"))
+        .otherwise(unwrap("nullish"))
+    )
+    simple = with_json(simple_answers(relay, None).where(F.col("status") == "ok"), "_payload", payload)
+    n = F.when(fam == "wrap", 1).otherwise(size_of(F.col("_payload"), F.col("_payload_type")))
+    parts = [simple.select("extract_id", "feed", n.cast("bigint").alias("n_records"), claimed.alias("upstream_count"))]
+    named = {family: [f for f, of in relay.families.items() if of == family] for family in ("weekly", "paged")}
+    if named["weekly"]:
+        weeks = F.size(F.array_distinct(F.transform("cells", lambda c: c["week"])))
+        parts.append(weekly_answers(relay, named["weekly"]).where(F.col("status") == "ok").select(
+            "extract_id", "feed", F.when(F.col("cells").isNull(), 0).otherwise(weeks).cast("bigint").alias("n_records"),
+            claimed.alias("upstream_count")))
+    if named["paged"]:
+        parts.append(
+            chain_pages(relay, named["paged"])
+            .select("extract_id", "feed", size_of(d, ddt).alias("n"), F.when(F.col("page") == 1, claimed).alias("claimed"))
+            .groupBy("extract_id", "feed")
+            .agg(F.sum("n").alias("n_records"), F.max("claimed").alias("upstream_count"))
+        )
+    return _union(parts)
+
+
 def chain_pages(relay: Relay, feeds: list[str]) -> DataFrame:
     """Decoded chain pages (page <= stop_page) of successful paged extracts."""
     rows = paging.chain_rows(relay.pages(feeds), relay.max_pages)
@@ -391,10 +412,4 @@ def weekly_matrix(relay: Relay, feeds: list[str]) -> DataFrame:
     Columns: ``extract_id, category_order, categoriaCuenta, week, amount, first_pos``;
     an extract without periods gives three rows with NULL week and amount.
     """
-    answers, cell_rows = weekly_answers(relay, feeds)
-    ok = answers.where(F.col("status") == "ok").select("extract_id")
-    collapsed = weekly.collapse_weeks(cell_rows.join(ok, "extract_id"))
-    with_cells = collapsed.select("extract_id").distinct()
-    empty = ok.join(with_cells, "extract_id", "left_anti")
-    labels = weekly.label_rows(empty).withColumn("first_pos", F.lit(None).cast("int"))
-    return collapsed.unionByName(labels)
+    return weekly.week_matrix(weekly_answers(relay, feeds).where(F.col("status") == "ok"))

@@ -6,11 +6,11 @@ Each function takes ``(spark, data_dir)`` where ``data_dir`` holds ``report_feed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.functions.json import json_int, json_type, member, text_or_json, truthy
-from feedforge.operators import paging
+from feedforge.functions.json import json_type, member, text_or_json, truthy
+from feedforge.operators import weekly
 from feedforge.operators.envelope import UNWRAP_MODES, success_failed, unwrap_text, upstream_message
 from feedforge.operators.weekly import LABEL_COLUMN
 from feedforge.plans import feeds as fd
@@ -125,9 +125,7 @@ def page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     paged = [r.feed for r in read_feeds(spark, data_dir).where(F.col("paged")).select("feed").collect()]
     relay = fd.Relay(spark, data_dir)
-    resolved, pages = fd.paged_answers(relay, paged)
-    counted = paging.ignored_pages(resolved, pages)
-    return counted.select("extract_id", "feed", "stop_page", "kind", "ignored_pages")
+    return fd.paged_answers(relay, paged).select("extract_id", "feed", "stop_page", "kind", "ignored_pages")
 
 
 def paged_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +179,8 @@ def purchase_orders_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- directory -------------------------------------------------------------------------
 
-def map_partner(value_col: str = "value") -> list:
+def map_partner(v: Column) -> list[Column]:
     """The directory mapping of one record: five typed fields."""
-    v = F.col(value_col)
     login = member(v, "Acceso de inicio de sesión")
     dept = member(v, "Departamento")
     dept_t = json_type(dept)
@@ -201,7 +198,7 @@ def map_partner(value_col: str = "value") -> list:
 def partner_rows(relay: fd.Relay) -> DataFrame:
     """Mapped directory rows with request context (requested_at)."""
     v = fd.payload_values(relay, "partners")
-    return v.select("extract_id", "requested_at", "pos", *map_partner())
+    return v.select("extract_id", "requested_at", "pos", *map_partner(F.col("value")))
 
 
 def partner_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,9 +227,8 @@ def cash_inflow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cell per period and category of successful cash_inflow extracts, repeats kept."""
     relay = fd.Relay(spark, data_dir)
-    answers, cells = fd.weekly_answers(relay, ["cash_inflow"])
-    ok = answers.where(F.col("status") == "ok").select("extract_id")
-    return cells.join(ok, "extract_id").select(
+    ok = fd.weekly_answers(relay, ["cash_inflow"]).where(F.col("status") == "ok")
+    return weekly.cell_rows(ok).select(
         "extract_id", "pos", "week", "category_order", LABEL_COLUMN, "amount"
     )
 
@@ -243,45 +239,23 @@ def entered_orders_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     Extracts the entered_orders job accepts are reshaped with the cash-inflow rules;
     those that break the weekly shape rules are left out.
     """
+    m = fd.weekly_matrix(fd.Relay(spark, data_dir), ["entered_orders"])
+    return m.select("extract_id", "category_order", LABEL_COLUMN, "week", "amount")
+
+
+def cash_inflow_wide(spark: SparkSession, data_dir: str, extract_id: str) -> DataFrame:
+    """One extract's matrix as its report shows it: a column per week, in first-seen order."""
     relay = fd.Relay(spark, data_dir)
-    ok = fd.outcomes(relay, ["entered_orders"]).where(F.col("status") == "ok").select("extract_id")
-    answers, cells = fd.weekly_answers(relay, ["entered_orders"])
-    good = answers.where(F.col("kind").isNull()).select("extract_id").join(ok, "extract_id")
-    from feedforge.operators import weekly as wk
-
-    collapsed = wk.collapse_weeks(cells.join(good, "extract_id"))
-    with_cells = collapsed.select("extract_id").distinct()
-    labels = wk.label_rows(good.join(with_cells, "extract_id", "left_anti"))
-    return collapsed.select("extract_id", "category_order", LABEL_COLUMN, "week", "amount").unionByName(
-        labels.select("extract_id", "category_order", LABEL_COLUMN, "week", "amount")
-    )
+    relay.requests = relay.requests.where(F.col("extract_id") == extract_id)
+    relay.landed = relay.landed.where(F.col("extract_id") == extract_id)
+    return weekly.wide_matrix(fd.weekly_matrix(relay, ["cash_inflow"]))
 
 
 # -- counts and exports ----------------------------------------------------------------
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records each successful extract yields, recounted, with upstream's own count."""
-    relay = fd.Relay(spark, data_dir)
-    out = fd.outcomes(relay).where(F.col("status") == "ok").select("extract_id", "feed")
-    parts = []
-    plain = ["sales_regions", "sales_regions_items", "sales_opportunities", "entered_orders"]
-    for group in (plain, ["sales_orders"], ["general_ledger"], ["partners"]):
-        parts.append(fd.payload_values(relay, group).groupBy("extract_id").agg(F.count("*").alias("n")))
-    parts.append(fd.payload_values(relay, "purchase_orders").select("extract_id", F.lit(1).cast("bigint").alias("n")))
-    parts.append(fd.paged_values(relay, fd.PAGED_FEEDS).groupBy("extract_id").agg(F.count("*").alias("n")))
-    wm = fd.weekly_matrix(relay, ["cash_inflow"]).where(F.col("category_order") == 1)
-    parts.append(wm.groupBy("extract_id").agg(F.count("week").alias("n")))
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    p1 = relay.pages(list(fd.FEEDS), page_one=True).select(
-        "extract_id", json_int(F.when(F.col("doc_type") == "object", member(F.col("doc"), "count"))).alias("upstream_count")
-    )
-    return (
-        out.join(counts, "extract_id", "left")
-        .join(p1, "extract_id", "left")
-        .select("extract_id", "feed", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_records"), "upstream_count")
-    )
+    return fd.counted_records(fd.Relay(spark, data_dir))
 
 
 def chunk_file_export(spark: SparkSession, data_dir: str) -> DataFrame:

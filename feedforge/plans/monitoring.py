@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedforge.functions.json import as_array, as_object, json_type, member, with_json
+from feedforge.functions.json import as_array, as_object, canonical_json, json_type, member, with_json
 from feedforge.functions.money import round_money
-from feedforge.operators.weekly import CATEGORIES, LABEL_COLUMN
+from feedforge.operators.weekly import CATEGORIES, LABEL_COLUMN, wide_matrix
 from feedforge.plans import feeds as fd
 from feedforge.plans.jobs import partner_rows
 from feedforge.session import prepare
@@ -183,10 +183,8 @@ DUPLICATE_FEEDS = ["customers", "sales_regions_cumulative", "sales_regions_items
 def duplicate_records_in_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated records inside each successful extract (parsed-JSON equality)."""
     recs = all_records(fd.Relay(spark, data_dir), DUPLICATE_FEEDS)
-    # A VARIANT's JSON text sorts object keys and normalizes numbers, so equal parsed
-    # values give equal text.
     agg = recs.groupBy("extract_id", "feed").agg(
-        F.count("*").alias("records"), F.countDistinct(F.to_json("value")).alias("distinct_records")
+        F.count("*").alias("records"), F.countDistinct(canonical_json(F.col("value"))).alias("distinct_records")
     )
     return agg.withColumn("duplicates", F.col("records") - F.col("distinct_records"))
 
@@ -213,6 +211,11 @@ def weekly_matrix_all_subsidiaries(spark: SparkSession, data_dir: str) -> DataFr
     return m.select("subsidiary", "category_order", LABEL_COLUMN, "week", "amount", "extract_id")
 
 
+def weekly_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same matrices side by side: a row per subsidiary and category, a column per week."""
+    return wide_matrix(weekly_matrix_all_subsidiaries(spark, data_dir), "subsidiary")
+
+
 def consolidated_cash_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group totals per category and week over the subsidiaries' latest matrices."""
     m = latest_matrix_per_subsidiary(fd.Relay(spark, data_dir)).where(F.col("week").isNotNull())
@@ -261,9 +264,10 @@ def money_rounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     relay = fd.Relay(spark, data_dir)
     parts = []
     for feed in ("cash_inflow", "entered_orders"):
-        ok = fd.outcomes(relay, [feed]).where(F.col("status") == "ok").select("extract_id")
-        rows = relay.page_one([feed]).join(ok, "extract_id")
-        series = wk.periods(rows.select("extract_id", "body", "doc", "doc_type", "data", "data_type"))
+        # An answer that fails as its own feed's has no part in the audit.
+        rows = relay.page_one([feed]) if fd.FEEDS[feed] != "weekly" else fd.weekly_answers(relay, [feed]).where(
+            F.col("status") == "ok")
+        series = wk.with_periods(rows)
         per = series.select(F.explode(F.col("periods")).alias("p"))
         per = with_json(per, "_p", F.col("p"))
         vals = per.select(F.explode(F.when(F.col("_p_type") == "object", F.map_values(as_object(F.col("_p"))))).alias("wv"))
@@ -278,7 +282,8 @@ def money_rounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     m = parts[0].unionByName(parts[1])
     m = with_json(m, "_m", F.col("m")).where(F.col("_m_type") == "number")
     m = m.select(F.try_variant_get("_m", "$", "double").alias("value"), F.to_json("_m").alias("text"))
-    naive = F.round(F.col("text").try_cast("decimal(38,18)"), 2).cast("double")
+    # Beyond 20 digits before the point a double is a whole number, which nothing rounds.
+    naive = F.coalesce(F.round(F.col("text").try_cast("decimal(38,18)"), 2).cast("double"), F.col("value"))
     agg = m.groupBy("value").agg(F.count("*").alias("occurrences"), F.first("text").alias("text"))
     rounded = round_money(F.col("value"))
     return agg.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedforge.functions.json import json_int, json_string, member, text_or_json, with_json
+from feedforge.functions.json import canonical_json, json_int, json_string, member, text_or_json, with_json
 from feedforge.functions.money import decimal_3, half_up, js_trim
 from feedforge.plans import feeds as fd
 
@@ -265,7 +265,7 @@ def customer_candidates(relay: fd.Relay) -> DataFrame:
         "requested_at",
         "page",
         "pos",
-        F.to_json(v).alias("record"),
+        canonical_json(v).alias("record"),
     ).where(F.col("internal_id").isNotNull())
 
 
@@ -285,7 +285,6 @@ def customer_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers sent more than once within one extract, and how many variants."""
     cand = customer_candidates(fd.Relay(spark, data_dir))
-    # Parsed-JSON equality: the variant's JSON text sorts object keys, so it is canonical.
     agg = cand.groupBy("extract_id", "internal_id").agg(
         F.count("*").alias("copies"), F.countDistinct("record").alias("variants")
     )

@@ -10,100 +10,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedforge.functions.json import as_array, json_int, member, truthy
+from feedforge.operators.envelope import unwrap
 from feedforge.operators.weekly import LABEL_COLUMN
 from feedforge.plans import feeds as fd
+from feedforge.plans.jobs import map_partner
 
 
-def _sorted_json_array(col: str) -> F.Column:
-    """JSON array text of the collected ``(pos, text)`` structs in ``col``, by position."""
-    return F.concat(F.lit("["), F.array_join(F.transform(F.array_sort(F.col(col)), lambda x: x["t"]), ","), F.lit("]"))
+def _in_order(parts: F.Column) -> F.Column:
+    """JSON array text of ``(position, text)`` structs."""
+    texts = F.transform(F.array_sort(parts), lambda x: x["t"])
+    return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
 
 
 def extract_documents(relay: fd.Relay) -> DataFrame:
     """``extract_id, feed, document`` for every successful extract of every feed."""
-    parts = []
-    for feed in ("sales_regions", "sales_regions_items", "sales_opportunities", "entered_orders", "general_ledger"):
-        parts.append(_payload_documents(relay, feed))
-    so = fd.ok_answers(relay, ["sales_orders"])
-    parts.append(so.select("extract_id", "feed", F.when(F.col("data").isNotNull(), F.to_json("data")).alias("document")))
-    po = fd.payload_values(relay, "purchase_orders")
-    parts.append(po.select("extract_id", "feed", F.concat(F.lit("["), F.to_json("value"), F.lit("]")).alias("document")))
-    parts.append(_partner_documents(relay))
-    parts.append(_paged_documents(relay))
-    parts.append(_weekly_documents(relay))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = _single_answer_documents(relay)
+    named = {family: [f for f, of in relay.families.items() if of == family] for family in ("weekly", "paged")}
+    if named["paged"]:
+        out = out.unionByName(_paged_documents(relay, named["paged"]))
+    if named["weekly"]:
+        out = out.unionByName(_weekly_documents(relay, named["weekly"]))
     return out
 
 
-def _payload_documents(relay: fd.Relay, feed: str) -> DataFrame:
-    ok = fd.ok_answers(relay, [feed])
-    if fd.FEEDS[feed] == "document":
-        payload = F.col("doc2")
-    else:
-        from feedforge.operators.envelope import unwrap
-
-        payload = unwrap("nullish")
-    return ok.select("extract_id", "feed", F.to_json(payload).alias("document"))
-
+def _single_answer_documents(relay: fd.Relay) -> DataFrame:
+    ok = fd.simple_answers(relay, None).where(F.col("status") == "ok")
+    family, data = F.col("family"), F.col("data")
+    people = F.coalesce(F.when(truthy(data, F.col("data_type")), as_array(data)), F.array().cast("array<variant>"))
+    directory = F.struct(
+        F.lit(True).alias("success"),
+        F.size(people).alias("count"),
+        F.transform(people, lambda v: F.struct(*map_partner(v))).alias("data"),
+    )
+    document = (
+        F.when(family == "directory", F.to_json(directory, {"ignoreNullFields": "false"}))
+        .when(family == "strict", F.when(data.isNotNull(), F.to_json(data)))
+        .when(family == "wrap", F.concat(F.lit("["), F.coalesce(F.to_json(data), F.lit("null")), F.lit("]")))
+        .when(family == "document", F.to_json("doc2"))
+        .otherwise(F.to_json(unwrap("nullish")))
+    )
+    return ok.select("extract_id", "feed", document.alias("document"))
 
-def _partner_documents(relay: fd.Relay) -> DataFrame:
-    from feedforge.plans.jobs import partner_rows
 
-    ok = fd.outcomes(relay, ["partners"]).where(F.col("status") == "ok").select("extract_id", "feed")
-    rows = partner_rows(relay).select(
-        "extract_id",
-        F.struct(F.col("pos").alias("p"),
-                 F.to_json(F.struct("id", "internalId", "name", "hasLoginAccess", "departamento"),
-                           {"ignoreNullFields": "false"}).alias("t")).alias("r"),
+def _paged_documents(relay: fd.Relay, feeds: list[str]) -> DataFrame:
+    """Page members go in as they were sent: a text stays text, a null stays null."""
+    doc = F.when(F.col("doc_type") == "object", F.col("doc"))
+    block = F.to_json(F.struct(member(doc, "chunk").alias("chunk"), member(doc, "count").alias("count"), "data"))
+    totals = F.struct(*[json_int(member(doc, name)).alias(name) for name in ("totalRecords", "totalChunks")])
+    pages = fd.chain_pages(relay, feeds).select(
+        "extract_id", "feed", "stop_page", F.struct(F.col("page").alias("p"), block.alias("t")).alias("block"),
+        F.when(F.col("page") == F.col("stop_page"), totals).alias("totals"),
     )
-    lists = rows.groupBy("extract_id").agg(F.collect_list("r").alias("rs"), F.count("*").alias("n"))
-    j = ok.join(lists, "extract_id", "left")
-    data = F.when(F.col("rs").isNull(), F.lit("[]")).otherwise(_sorted_json_array("rs"))
-    doc = F.concat(F.lit('{"success":true,"count":'), F.coalesce(F.col("n"), F.lit(0)).cast("string"),
-                   F.lit(',"data":'), data, F.lit("}"))
-    return j.select("extract_id", "feed", doc.alias("document"))
-
-
-def _paged_documents(relay: fd.Relay) -> DataFrame:
-    b = fd.blocks(relay, fd.PAGED_FEEDS)
-    file_obj = F.to_json(F.struct(
-        F.col("chunk"), F.col("count"),
-        F.when(F.col("data_value").isNotNull(), F.col("data_value")).alias("data")))
-    files = b.select("extract_id", F.struct(F.col("page").alias("p"), file_obj.alias("t")).alias("r"))
-    lists = files.groupBy("extract_id").agg(F.collect_list("r").alias("rs"))
-    m = fd.manifest(relay, fd.PAGED_FEEDS).join(lists, "extract_id")
-    head = F.to_json(F.struct(F.lit(True).alias("success"), "totalRecords", "totalChunks", "filesGenerated"),
-                     {"ignoreNullFields": "false"})
-    doc = F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"files":'), _sorted_json_array("rs"), F.lit("}"))
-    return m.select("extract_id", "feed", doc.alias("document"))
-
-
-def _weekly_documents(relay: fd.Relay) -> DataFrame:
-    m = fd.weekly_matrix(relay, ["cash_inflow"])
-    cells = m.where(F.col("week").isNotNull())
-    maps = cells.groupBy("extract_id", "category_order").agg(
-        F.map_from_entries(F.collect_list(F.struct("week", "amount"))).alias("weeks")
+    whole = pages.groupBy("extract_id", "feed", "stop_page").agg(
+        F.collect_list("block").alias("blocks"), F.first("totals", ignorenulls=True).alias("totals")
     )
-    rows = m.select("extract_id", "category_order", LABEL_COLUMN).distinct().join(
-        maps, ["extract_id", "category_order"], "left"
+    head = F.to_json(
+        F.struct(F.lit(True).alias("success"), "totals.totalRecords", "totals.totalChunks",
+                 F.col("stop_page").alias("filesGenerated")),
+        {"ignoreNullFields": "false"},
     )
-    body = F.regexp_replace(F.regexp_replace(F.to_json(F.col("weeks")), r"^\{", ""), r"\}$", "")
-    label = F.to_json(F.struct(F.col(LABEL_COLUMN)))
-    obj = F.concat(
-        F.regexp_replace(label, r"\}$", ""),
-        F.when(F.col("weeks").isNull() | (F.size("weeks") == 0), F.lit("")).otherwise(F.concat(F.lit(","), body)),
-        F.lit("}"),
-    )
-    per = rows.select("extract_id", F.struct(F.col("category_order").alias("p"), obj.alias("t")).alias("r"))
-    docs = per.groupBy("extract_id").agg(_sorted_json_array_agg().alias("document"))
-    return docs.select("extract_id", F.lit("cash_inflow").alias("feed"), "document")
+    document = F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"files":'), _in_order(F.col("blocks")), F.lit("}"))
+    return whole.select("extract_id", "feed", document.alias("document"))
 
 
-def _sorted_json_array_agg():
-    return F.concat(F.lit("["), F.array_join(F.transform(F.array_sort(F.collect_list("r")), lambda x: x["t"]), ","),
-                    F.lit("]"))
+def _weekly_documents(relay: fd.Relay, feeds: list[str]) -> DataFrame:
+    weeks = F.map_from_entries(F.collect_list(F.when(F.col("week").isNotNull(), F.struct("week", "amount"))))
+    rows = fd.weekly_matrix(relay, feeds).groupBy("extract_id", "category_order", LABEL_COLUMN).agg(weeks.alias("weeks"))
+    label = F.regexp_replace(F.to_json(F.struct(LABEL_COLUMN)), r"\}$", "")
+    row = F.when(F.size("weeks") == 0, F.concat(label, F.lit("}"))).otherwise(
+        F.concat(label, F.lit(","), F.substring(F.to_json("weeks"), 2, 2**31 - 1))
+    )
+    documents = rows.groupBy("extract_id").agg(
+        _in_order(F.collect_list(F.struct(F.col("category_order").alias("p"), row.alias("t")))).alias("document")
+    )
+    feed_of = relay.requests_for(feeds).select("extract_id", "feed")
+    return feed_of.join(documents, "extract_id").select("extract_id", "feed", "document")
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
