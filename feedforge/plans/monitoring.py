@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedforge.functions.json import as_array, as_object, canonical_json, json_type, member, with_json
+from feedforge.functions.json import as_array, as_object, canonical_json, json_type, member, truthy, with_json
 from feedforge.functions.money import round_money
+from feedforge.operators.envelope import unwrap
 from feedforge.operators.weekly import CATEGORIES, LABEL_COLUMN, wide_matrix
 from feedforge.plans import feeds as fd
 from feedforge.plans.jobs import partner_rows
@@ -75,7 +76,9 @@ def _distinct_landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that landed more than once: copies, retries after failures, late backfills."""
-    rows = _distinct_landed(spark, data_dir)
+    prepare(spark)
+    # Dealt out by extract first, so that bodies cross the network once for all steps below.
+    rows = read_landed(spark, data_dir).repartition("extract_id").dropDuplicates()
     w = Window.partitionBy("extract_id", "page").orderBy(F.col("fetched_at").desc(), F.col("body").desc_nulls_last())
     failed = F.col("http_status").isNull() | ~F.col("http_status").between(200, 299)
     ranked = rows.withColumn("_rn", F.row_number().over(w))
@@ -100,7 +103,7 @@ def landed_pages_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_compacted(df: DataFrame, path: str) -> None:
     """Overwrite only the (feed, fetch_day) partitions present in ``df``."""
     (
-        df.repartition("feed", "fetch_day")
+        df.hint("rebalance", "feed", "fetch_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed", "fetch_day")
@@ -125,11 +128,11 @@ def paged_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 of seconds from request to page-1 arrival, per feed."""
-    from feedforge.sources.landed import responses
-
     prepare(spark)
-    req = read_requests(spark, data_dir)
-    p1 = responses(req, read_landed(spark, data_dir).where(F.col("page") == 1))
+    req = read_requests(spark, data_dir).select("extract_id", "feed", "requested_at")
+    landed = read_landed(spark, data_dir).where(F.col("page") == 1)
+    arrived = landed.groupBy("extract_id", F.col("feed").alias("landed_feed")).agg(F.max("fetched_at").alias("fetched_at"))
+    p1 = req.join(arrived, "extract_id").where(F.col("feed").eqNullSafe(F.col("landed_feed")))
     lat = (F.unix_micros("fetched_at") - F.unix_micros("requested_at")).cast("double") / F.lit(1e6)
     q = F.percentile_approx(lat, [0.5, 0.9, 0.99], 10000)
     return p1.groupBy("feed").agg(F.count("*").alias("n"), q.alias("_q")).select(
@@ -142,26 +145,24 @@ def fetch_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_records(relay: fd.Relay, feeds: list[str] | None = None) -> DataFrame:
     """Records of successful extracts as ``extract_id, feed, value`` (VARIANT)."""
     feeds = feeds or list(fd.FEEDS)
-    parts = []
-    for feed in feeds:
-        family = fd.FEEDS[feed]
-        if family in ("plain", "strict", "directory"):
-            parts.append(fd.payload_values(relay, feed).select("extract_id", "feed", "value"))
-        elif family == "wrap":
-            w = with_json(fd.payload_values(relay, feed), "_r", F.col("value"))
-            elems = F.when(F.col("_r_type") == "array", as_array(F.col("_r"))).otherwise(F.array(F.col("_r")))
-            parts.append(w.select("extract_id", "feed", F.explode(elems).alias("value")))
-        elif family == "document":
-            ok = with_json(fd.ok_answers(relay, [feed]), "_d",
-                           F.when(F.col("doc2_type") == "object", member(F.col("doc2"), "data")))
-            elems = F.when(F.col("_d_type") == "array", as_array(F.col("_d")))
-            parts.append(ok.select("extract_id", "feed", F.explode(elems).alias("value")))
+    family, data = F.col("family"), F.col("data")
+    inner = F.when(F.col("doc2_type") == "object", member(F.col("doc2"), "data"))
+    payload = (
+        F.when(family == "directory", F.when(truthy(data, F.col("data_type")), data))
+        .when(family == "strict", data)
+        .when(family == "wrap", F.coalesce(data, F.parse_json(F.lit("null"))))
+        .when(family == "document", inner)
+        .otherwise(unwrap("nullish"))
+    )
+    single = [f for f in feeds if fd.FEEDS[f] not in ("weekly", "paged")]
+    ok = with_json(fd.ok_answers(relay, single), "_r", payload)
+    records = F.when(F.col("_r_type") == "array", as_array(F.col("_r"))).when(
+        F.col("_r").isNotNull() & (family != "document"), F.array("_r")
+    )
+    out = ok.select("extract_id", "feed", F.explode(records).alias("value"))
     paged = [f for f in feeds if fd.FEEDS[f] == "paged"]
     if paged:
-        parts.append(fd.paged_values(relay, paged).select("extract_id", "feed", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(fd.paged_values(relay, paged).select("extract_id", "feed", "value"))
     return out
 
 
@@ -354,46 +355,44 @@ def directory_department_summary(spark: SparkSession, data_dir: str) -> DataFram
 
 # -- backfill and export ---------------------------------------------------------------
 
-def extract_backfill(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Outcomes of the extracts requested in ``[start, end)`` (dates), re-run from landed pages."""
-    prepare(spark)
-    req = read_requests(spark, data_dir)
+def _requested_between(spark: SparkSession, data_dir: str, start: str | None, end: str | None) -> fd.Relay:
+    relay = fd.Relay(spark, data_dir)
     day = F.to_date("requested_at")
     if start is not None:
-        req = req.where(day >= F.lit(start).cast("date"))
+        relay.requests = relay.requests.where(day >= F.lit(start).cast("date"))
     if end is not None:
-        req = req.where(day < F.lit(end).cast("date"))
-    relay = fd.Relay(spark, requests=req, landed=read_landed(spark, data_dir))
-    return fd.outcomes(relay).select("extract_id", "feed", "status")
+        relay.requests = relay.requests.where(day < F.lit(end).cast("date"))
+    return relay
+
+
+def extract_backfill(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Outcomes of the extracts requested in ``[start, end)`` (dates), re-run from landed pages."""
+    return fd.outcomes(_requested_between(spark, data_dir, start, end)).select("extract_id", "feed", "status")
 
 
 def write_backfill(spark: SparkSession, data_dir: str, out: str, start: str | None = None,
                    end: str | None = None) -> None:
-    """Re-run the feed jobs for extracts requested in ``[start, end)`` and replace their rows.
+    """Re-run all feed jobs for extracts requested in ``[start, end)`` and replace their rows.
 
-    The outcome, error and record tables under ``out`` are partitioned by request day;
-    dynamic partition overwrite replaces exactly the days of the range, so other
-    extracts stay untouched and every re-run extract ends in one place only.
+    Below ``out``, ``results`` has one document per successful extract of any feed and
+    ``errors`` one row per failed one; read them with :func:`read_backfilled`. Both are
+    partitioned by request day. Spark replaces the partitions that a write has rows for, so
+    each write has a row without an extract for every day of the range: a day whose last
+    error or result is gone is replaced too, and days outside the range stay untouched.
     """
-    prepare(spark)
-    req = read_requests(spark, data_dir)
-    day = F.to_date("requested_at")
-    if start is not None:
-        req = req.where(day >= F.lit(start).cast("date"))
-    if end is not None:
-        req = req.where(day < F.lit(end).cast("date"))
-    relay = fd.Relay(spark, requests=req, landed=read_landed(spark, data_dir))
-    days = req.select("extract_id", day.alias("request_day"))
-    out_rows = fd.outcomes(relay).join(days, "extract_id")
-    record_feeds = [f for f, fam in fd.FEEDS.items() if fam in ("plain", "strict", "document")]
-    records = fd.relay_records(relay, record_feeds[0])
-    for feed in record_feeds[1:]:
-        records = records.unionByName(fd.relay_records(relay, feed))
-    records = records.join(days, "extract_id")
-    for name, df in (("outcomes", out_rows), ("errors", fd.errors_of(out_rows).join(days, "extract_id")),
-                     ("records", records)):
+    from feedforge.sinks.exports import extract_documents
+
+    relay = _requested_between(spark, data_dir, start, end)
+    requested = relay.requests.select("extract_id", F.to_date("requested_at").alias("request_day"))
+    first = F.lit(start).cast("date") if start is not None else F.min("request_day")
+    last = F.date_sub(F.lit(end).cast("date"), 1) if end is not None else F.max("request_day")
+    span = requested.agg(first.alias("first"), last.alias("last")).where("first <= last")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("request_day"))
+    for name, rows in (("results", extract_documents(relay)), ("errors", fd.errors_of(fd.outcomes(relay)))):
         (
-            df.repartition("request_day")
+            rows.join(requested, "extract_id")
+            .unionByName(days, allowMissingColumns=True)
+            .hint("rebalance", "request_day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("request_day")
@@ -401,6 +400,11 @@ def write_backfill(spark: SparkSession, data_dir: str, out: str, start: str | No
         )
 
 
+def read_backfilled(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The ``results`` or ``errors`` that :func:`write_backfill` keeps below ``out``."""
+    return spark.read.parquet(f"{out}/{name}").where(F.col("extract_id").isNotNull())
+
+
 def extract_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document per successful extract, in the shape its route returns."""
     from feedforge.sinks.exports import extract_documents

@@ -551,7 +551,7 @@ def merge_customer_table(spark: SparkSession, data_dir: str, path: str) -> int:
 
 
 def write_sales_lines(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write the typed sales lines partitioned by sale month."""
+    """Write the typed sales lines as the table's next version, partitioned by sale month."""
     from feedforge.sinks.tables import write_by_month
 
-    write_by_month(sales_lines(fd.Relay(spark, data_dir)), path, "sale_date")
+    write_by_month(spark, sales_lines(fd.Relay(spark, data_dir)), path, "sale_date")
