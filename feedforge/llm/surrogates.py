@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 import secrets
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,9 @@ _PATTERNS = {
 }
 _WORTH_A_LOOK = re.compile(r"[@\d]|(?i:secret|passw|pwd|token|key|sk-)")
 _PERSON = re.compile(rf"\b(?P<title>{'|'.join(sorted(_GENDER, key=len, reverse=True))})\b\.? (?P<name>{_NAME}(?: {_NAME}){{0,2}})")
+# Up to three words that may be a known name, with the places where a shorter one may end.
+_MENTION = re.compile(rf"\b({_NAME[:_NAME.index(']') + 1]}\w*)" + r"([-'’]\w+)?( \w+)?([-'’]\w+)?( \w+)?([-'’]\w+)?")
+_WORD = re.compile(r"\w+")
 _VOWELS = ("aeiou", "аеиоу", "αεηιο")
 _CONSONANTS = ("bcdfghjklmnpqrstvwxyz", "бвгджзклмнпрст", "βγδζθκλμνξπρστ")
 
@@ -158,15 +161,38 @@ def person_surrogate(name: str, gender: str, key: bytes) -> str:
     return " ".join(out)
 
 
+def rename(text: str, names: dict[str, str]) -> tuple[str, int]:
+    """The text with the longest known names replaced, and how many; one pass for any number of names."""
+    parts, at, done, count = [], 0, 0, 0
+    while match := _MENTION.search(text, at):
+        at = match.end(1)
+        for group in range(match.lastindex, 0, -1):
+            if match[group] is not None and (new := names.get(text[match.start() : match.end(group)])) is not None:
+                parts += text[done : match.start()], new
+                at = done = match.end(group)
+                count += 1
+                break
+    return "".join([*parts, text[done:]]), count
+
+
+def _entities(text: str) -> list[tuple[str, int, int]]:
+    """Kind, start and end of every entity that is not a person."""
+    found = []
+    for match in _ENTITIES.finditer(text):
+        kind = next(k for k in _PATTERNS if match[k] is not None)
+        found.append((kind, *match.span("key_form" if kind == "key" and match["key_form"] else f"{kind}_value")))
+    return found
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, int]:
     """The text with surrogates, and how many entities it had."""
     given: dict[tuple[str, str], str] = {}
     taken: set[str] = set()
 
-    def draw(kind: str, entity: str, make) -> str:
+    def draw(kind: str, entity: str, make: Callable[[str], str], in_text: Callable[[str], bool]) -> str:
         if (kind, entity) not in given:
             new = make(entity)
-            while new in taken or (new != entity and new in text):
+            while new in taken or (new != entity and in_text(new)):
                 new = make(new)
                 if new == entity:  # all strings of this form are in the text
                     break
@@ -174,28 +200,24 @@ def replace_entities(text: str, key: bytes) -> tuple[str, int]:
             given[kind, entity] = new
         return given[kind, entity]
 
-    count = 0
-    if _WORTH_A_LOOK.search(text):
-
-        def replaced(match: re.Match) -> str:
-            nonlocal count
-            count += 1
-            kind = next(k for k in _PATTERNS if match[k] is not None)
-            group = "key_form" if kind == "key" and match["key_form"] else f"{kind}_value"
-            whole, start = match[0], match.start(group) - match.start()
-            entity = match[group]
-            return whole[:start] + draw(kind, entity, lambda x: surrogate(kind, x, key)) + whole[start + len(entity) :]
-
-        text = _ENTITIES.sub(replaced, text)
+    entities = _entities(text) if _WORTH_A_LOOK.search(text) else []
+    if entities:
+        there = {text[start:end] for _, start, end in entities}
+        parts, done = [], 0
+        for kind, start, end in entities:
+            parts += text[done:start], draw(kind, text[start:end], lambda x, k=kind: surrogate(k, x, key), there.__contains__)
+            done = end
+        text = "".join([*parts, text[done:]])
+    count = len(entities)
     persons = {m["name"]: _GENDER[m["title"]] for m in _PERSON.finditer(text)}
     if persons:
-        parts: dict[str, str] = {}
+        words = set(_WORD.findall(text))
+        names: dict[str, str] = {}
         for name, gender in persons.items():
-            new = draw("person", name, lambda x, g=gender: person_surrogate(x, g, key))
-            parts[name] = new
-            parts.setdefault(name.split(" ")[-1], new.split(" ")[-1])  # later mentions by surname
-        anyone = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(parts, key=len, reverse=True)))})\b")
-        text, found = anyone.subn(lambda m: parts[m[0]], text)
+            new = draw("person", name, lambda x, g=gender: person_surrogate(x, g, key), lambda x: words.issuperset(_WORD.findall(x)))
+            names[name] = new
+            names.setdefault(name.split(" ")[-1], new.split(" ")[-1])  # later mentions by surname
+        text, found = rename(text, names)
         count += found
     return text, count
 

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from feedforge.llm.surrogates import FIRST_NAMES, _check_digit, moved, replace_entities, replace_personal_data
+from feedforge.llm.surrogates import FIRST_NAMES, _check_digit, moved, rename, replace_entities, replace_personal_data
 
 KEY = b"made up for the test"
 
@@ -39,6 +39,19 @@ def test_persons_keep_gender_script_and_references():
     assert not {"Anna", "Smith", "Müller", "Иванов"} & set(names.groups())
 
 
+def test_the_longest_name_at_a_place_is_replaced():
+    names = {"Smith": "1", "Anna Smith": "2", "Anna Smith-Jones": "3", "O'Neil": "4"}
+    text = "Anna Smith, Anna Smith-Jones, Anna Smithers, O'Neil's Smith-Rose; Blacksmith Smith"
+    assert rename(text, names) == ("2, 3, Anna Smithers, 4's 1-Rose; Blacksmith 1", 5)
+
+
+def test_a_long_text_with_very_many_entities():
+    text = " ".join(f"Mr. A{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}er wrote u{i}@mail.example.com" for i in range(15_000))
+    new, count = replace_entities(text, KEY)
+    words = new.split(" ")
+    assert count == 30_000 and len(set(words[1::4])) == len(set(words[3::4])) == 15_000
+
+
 @pytest.mark.parametrize("text", ["", "Chapter 12, 2024-01-05, 3.14 and 1,000,000 of them.", "Donner said: key points, v1.2.3", "a@b", "The token ring; password policy."])
 def test_other_text_stays(text):
     assert replace_entities(text, KEY) == (text, 0)
