@@ -202,7 +202,9 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
     prepare(spark)
     docs = documents(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     whole = stored(spark, _sketches(docs), "sketches")
-    first = whole.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    # A table of its own: Spark splits a digest that very many copies share only if both sides of
+    # the join are plain shuffles.
+    first = stored(spark, whole.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id")), "first_copies")
     alike = stored(spark, whole.where("n_shingles > 0").select("doc_id", "digest").join(first, "digest").select("doc_id", "first_id").distinct(), "copies")
     sketches = whole.join(alike.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi").where("n_shingles > 0")
 
