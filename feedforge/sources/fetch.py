@@ -21,10 +21,10 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
-import os
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,14 +120,17 @@ def bind_subsidiary(requests: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def land_responses(responses: DataFrame, root: str) -> None:
-    """Save answer bodies as ``<root>/extract_id=<id>/page=<n>/part-*.txt`` (one body each).
+    """Save answers as ``<root>/extract_id=<id>/page=<n>/part-*.txt``, one JSON object each.
 
-    This is the folder layout :func:`file_transport` serves and :func:`read_responses`
-    scans, so saved answers can be replayed through the fetch path.
+    An object holds ``http_status``, ``body`` and ``transport_error``, so failed calls are
+    kept as they were. Without a status column, answers count as 200. This is the layout that
+    :func:`file_transport` serves and :func:`read_responses` scans.
     """
+    status = F.col("http_status") if "http_status" in responses.columns else F.lit(200)
+    error = F.col("transport_error") if "transport_error" in responses.columns else F.lit(None).cast("string")
+    answer = F.struct(status.alias("http_status"), F.col("body"), error.alias("transport_error"))
     (
-        responses.where(F.col("body").isNotNull())
-        .select("extract_id", "page", "body")
+        responses.select("extract_id", "page", F.to_json(answer).alias("answer"))
         .repartition("extract_id", "page")
         .write.mode("overwrite")
         .partitionBy("extract_id", "page")
@@ -136,19 +139,24 @@ def land_responses(responses: DataFrame, root: str) -> None:
 
 
 def read_responses(spark, root: str) -> DataFrame:
-    """Scan a folder of saved answers back into ``extract_id, page, body`` rows."""
-    df = spark.read.text(root, wholetext=True)
-    return df.select(
-        F.col("extract_id").cast("string"), F.col("page").cast("int"), F.expr(r"regexp_replace(value, '\\n\\z', '')").alias("body")
+    """Scan a folder of saved answers back into ``extract_id, page, http_status, body, transport_error``."""
+    answer = F.from_json("value", "http_status int, body string, transport_error string").alias("answer")
+    return spark.read.text(root).select(F.col("extract_id").cast("string"), F.col("page").cast("int"), answer).select(
+        "extract_id", "page", "answer.*"
     )
 
 
 def file_transport(request: dict, page: int, chunk_size: int | None, root: str | None):
-    """Serve saved answers from :func:`land_responses` folders; a missing page is a 404."""
-    folder = os.path.join(root, f"extract_id={request['extract_id']}", f"page={page}")
-    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-")) if os.path.isdir(folder) else []
+    """Serve answers saved by :func:`land_responses`, failures too; a missing page is a 404.
+
+    ``root`` is a path or an address of any store that pyarrow opens (``hdfs://``, ``s3://``);
+    on a cluster all executors must reach it.
+    """
+    store, base = fs.FileSystem.from_uri(root)
+    folder = fs.FileSelector(f"{base}/extract_id={request['extract_id']}/page={page}", allow_not_found=True)
+    parts = sorted(f.path for f in store.get_file_info(folder) if f.base_name.startswith("part-"))
     if not parts:
         return 404, "", "Request failed with status code 404"
-    with open(os.path.join(folder, parts[0]), encoding="utf-8") as fh:
-        body = fh.read()
-    return 200, body[:-1] if body.endswith("\n") else body, None
+    with store.open_input_stream(parts[0]) as file:
+        answer = json.loads(file.read())
+    return answer.get("http_status"), answer.get("body"), answer.get("transport_error")

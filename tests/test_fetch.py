@@ -34,3 +34,15 @@ def test_fetch_follows_chains_and_caps(spark, tmp_path):
                                   "extract_id string, feed string, subsidiary string, params map<string,string>")
     one = fetch(plain, TRANSPORT, root).collect()
     assert [(r.page, r.body) for r in one] == [(1, '{"data":[1,2]}\n  ')]
+
+
+def test_failed_calls_are_replayed_as_they_were(spark, tmp_path):
+    # Answers made up for this test.
+    rows = [("a", 1, 500, "oops\n", None), ("b", 1, None, None, "socket hang up"), ("c", 1, 200, "", None)]
+    saved = spark.createDataFrame(rows, "extract_id string, page int, http_status int, body string, transport_error string")
+    root = str(tmp_path / "failures")
+    land_responses(saved, root)
+    assert sorted(map(tuple, read_responses(spark, root).collect())) == rows
+    reqs = saved.selectExpr("extract_id", "'customers' feed", "'2' subsidiary", "map('a', 'b') params")
+    got = fetch(reqs, TRANSPORT, root, concurrency=2).collect()
+    assert sorted((r.extract_id, r.page, r.http_status, r.body, r.transport_error) for r in got) == rows
