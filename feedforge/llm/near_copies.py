@@ -66,7 +66,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for first, end, data, offsets in slices(batch.column(1)):
                 sets = shingle_sets(data, offsets)
-                kept = [s[:RETAINED].view(np.int64) for s in sets]
+                kept = [(s[:RETAINED] ^ np.uint64(1 << 63)).view(np.int64) for s in sets]  # signed order is hash order
                 flat = pa.ListArray.from_arrays(np.cumsum([0, *map(len, kept)]).astype(np.int32), pa.array(np.concatenate(kept)))
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
                 arrays = [batch.column(0).slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), flat]

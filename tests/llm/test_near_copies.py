@@ -72,6 +72,16 @@ def test_groups_equal_brute_force_on_made_up_documents(spark):
     check(spark, made_up_documents())
 
 
+def test_no_text_contained_in_another_is_missed_at_the_limit(spark):
+    """Pairs with 75 of 100 shingles, in sketches that hold most of a text's shingles."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 4000, 2):
+        words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(104)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:79]))]
+    check(spark, rows)
+
+
 def test_groups_equal_brute_force_on_a_table(spark, data_root):
     check(spark, [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()])
 
