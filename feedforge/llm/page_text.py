@@ -46,15 +46,29 @@ _TAG = re.compile(
     r"<!--(?:.*?-->|.*)|<[!?][^>]*+>?|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>?",
     re.DOTALL,
 )
-_HIDDEN = re.compile(
-    r"(?:^|\s)hidden(?=[\s=/]|$)|(?:^|\s)aria-hidden\s*=\s*[\"']?true|(?:^|\s)style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)",
-    re.IGNORECASE,
-)
+_ATTRIBUTE = re.compile(r"([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)|'([^']*+)|([^\s\"']\S*+))?[\"']?)?")
+_MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
 _BLANK = re.compile(r"[ \t\n\r\f]+")
 _BREAK, _GAP, _FIXED = "\x01", "\x02", "\x03"  # new line, blank line, space that stays
 _MARKS = re.compile("[\x00-\x08\x0b\x0e-\x1f]")
 
 
+def _hides(attrs: str) -> bool:
+    """Whether these attributes keep an element from being shown."""
+    if not _MAY_HIDE.search(attrs):
+        return False
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(attrs):
+        found.setdefault(name.lower(), "".join(values))  # the first of a name counts
+    style = {"display": "none"} if "hidden" in found else {}
+    declarations = unescape(found.get("style", "")).lower().split(";")
+    for declaration in sorted(declarations, key=lambda x: "!" in x):  # the last counts, important ones before others
+        name, _, value = declaration.partition(":")
+        if value := value.split("!")[0].strip():
+            style[name.strip()] = value
+    return style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 def _laid_out(parts: list[str]) -> str:
     """Parts with their marks turned into line ends, without blank edges."""
     text = _BLANK.sub(" ", "".join(parts))
@@ -182,7 +196,7 @@ def render(html: str | None) -> str:
                 page.end(name)
                 continue
             attrs = tag["attrs"]
-            page.start(name, bool(attrs) and _HIDDEN.search(attrs) is not None)
+            page.start(name, bool(attrs) and _hides(attrs))
             if name in RAW:
                 close = re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE).search(html, at)
                 if not page.unseen:
