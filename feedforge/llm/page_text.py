@@ -25,6 +25,7 @@ SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".sp
 LINES = frozenset(
     "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header hgroup hr html legend li main menu nav option section summary tr".split()
 )
+IN_HEAD = frozenset("base link meta title style script noscript template".split())  # all else ends an open head
 # An element whose end tag is left out ends where one of these begins ...
 ENDED_BY = {
     "li": frozenset(["li"]),
@@ -36,7 +37,6 @@ ENDED_BY = {
     "tr": frozenset(["tr", "tbody", "thead", "tfoot"]),
     "thead": frozenset(["tbody", "tfoot"]),
     "tbody": frozenset(["tbody", "tfoot"]),
-    "head": frozenset(["body"]),
     "p": (SPACED | LINES) - {"option", "tr", "caption", "html", "body"},
 }
 # ... unless one of these stands between them.
@@ -105,7 +105,14 @@ class _Page:
         elif name in SPACED or name in LINES:
             self.write(_BREAK)
 
+    def end_head(self) -> None:
+        """What comes next can't stand in a head, so a head that is open ends here."""
+        if self.open and self.open[-1] == "head":
+            self.close(len(self.open) - 1)
+
     def start(self, name: str, hidden: bool) -> None:
+        if name not in IN_HEAD:
+            self.end_head()
         while (at := self.omitted_end(name)) is not None:
             self.close(at)
         if name == "br":
@@ -183,6 +190,8 @@ def render(html: str | None) -> str:
     while True:
         tag = _TAG.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
+        if page.unseen and text.strip(" \t\n\r\f"):
+            page.end_head()
         if text and not page.unseen:
             text = unescape(text) if "&" in text else text
             if page.count.get("pre"):

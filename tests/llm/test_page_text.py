@@ -18,6 +18,8 @@ from feedforge.llm.page_text import render, render_pages
         ("<div class='nav hidden lg:block'>a</div><a title=\"the hidden cost\">b</a><b aria-hidden=true>c</b><i data-style='display:none'>d</i>", "a\nbcd"),
         ("a<b class=x hidden>b</b><b HIDDEN=''>c</b><b style=display:none>d</b><b title='>' style = \"Visibility : hidden\">e</b>f", "af"),
         ("<b style='display:none; display:inline'>a</b><b style='display:none !important; display:inline'>b</b>", "a"),
+        ("<head><title>T</title><p>Hello", "Hello"),
+        ("<html><head>\n<meta charset=utf-8><template><p>no</p></template>\n<style>p{}</style>\nHello <b>you</b>", "Hello you"),
         ("<ul><li>a<li>b<ol><li>x</li><li>y</ol></ul>end", "- a\n- b\n  1. x\n  2. y\n\nend"),
         ("<table><tr><th>Name<th>No<tr><td>long name<td>1<tr><td>x<td>22</table>", "Name       No\nlong name  1\nx          22"),
         ("<table><tr><td><table><tr><td>in</table><td>out</table>", "in  out"),
