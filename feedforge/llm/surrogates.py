@@ -1,7 +1,7 @@
 """Replacement of personal data by surrogates of the same kind and form.
 
 Detected entities - mail addresses, telephone and account numbers, network addresses, access
-keys and named persons - get a replacement that depends only on the entity and a key. The
+keys and persons with a title or a listed first name - get a replacement that depends only on the entity and a key. The
 same entity therefore gets the same surrogate in every document (references stay intact),
 without any table of entities.
 
@@ -15,6 +15,7 @@ has, it is drawn again from there on, which keeps both apart in that document.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 import secrets
 from collections.abc import Callable, Iterator
@@ -42,13 +43,26 @@ _PATTERNS = {
     r"|\b(?P<key_form>AKIA[0-9A-Z]{16}|gh[pousr]_\w{36}|sk-[\w-]{20,})",
     "mail": r"(?P<mail_value>[\w.+%-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63})+)",
     "network": r"(?<![\w.])(?P<network_value>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\w|\.\d)",
+    # IPv6: eight groups, or fewer with a double colon; with a digit, as names in programs have colons too.
+    "network6": r"(?<![\w:.])(?=[\da-fA-F:]*\d)(?=[\da-fA-F]+:[\da-fA-F:]*?:)(?=[\da-fA-F:]*::|(?:[\da-fA-F]+:){7}[\da-fA-F])"
+    r"(?P<network6_value>(?:[\da-fA-F]{0,4}:){2,7}+[\da-fA-F]{0,4}+)(?![\w:]|\.\d)",
     "account": r"\b(?P<account_value>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?|\d{3}-\d{2}-\d{4}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{13,19})(?!\w)",
-    "telephone": r"(?<![\w+])(?P<telephone_value>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}(?P<mark>[.-])\d{3}(?P=mark)\d{4})(?!\w)",
+    "telephone": r"(?<![\w+])(?P<telephone_value>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}(?P<mark>[ .-])\d{3}(?P=mark)\d{4}"
+    # With a leading 0: pairs of digits, or an area and one to four groups.
+    r"|0[1-9](?P<pair>[ .-])\d\d(?:(?P=pair)\d\d){3}"
+    r"|(?:\(0[1-9]\d{0,4}\) ?|0[1-9]\d{0,4}(?: ?[/-] ?| ))(?:\d{3,4}[ -]\d{3,4}|\d{2,3}(?:[ -]\d\d){2,3}|\d{5,8}))(?!\w)",
 }
 _WORTH_A_LOOK = re.compile(r"[@\d]|(?i:secret|passw|pwd|token|key|sk-)")
-_PERSON = re.compile(rf"\b(?P<title>{'|'.join(sorted(_GENDER, key=len, reverse=True))})\b\.? (?P<name>{_NAME}(?: {_NAME}){{0,2}})")
-# Up to three words that may be a known name, with the places where a shorter one may end.
-_MENTION = re.compile(rf"\b({_NAME[:_NAME.index(']') + 1]}\w*)" + r"([-'’]\w+)?( \w+)?([-'’]\w+)?( \w+)?([-'’]\w+)?")
+_INITIAL = _NAME[: _NAME.index("]") + 1]
+_MORE = rf"(?: {_INITIAL}\.)?+ {_NAME}"  # another name, perhaps after an initial
+_LISTED = [name for names in FIRST_NAMES.values() for name in names]
+_PERSON = re.compile(
+    rf"\b(?=[{''.join(sorted({x[0] for x in [*_GENDER, *_LISTED]}))}])(?:"
+    rf"(?P<title>{'|'.join(sorted(_GENDER, key=len, reverse=True))})\b\.? (?P<name>(?:{_INITIAL}\. ?){{0,3}}{_NAME}(?:{_MORE}){{0,2}})"
+    rf"|(?P<untitled>(?:{'|'.join(_LISTED)})(?:{_MORE}){{1,2}}))"
+)
+# Words and initials that may be a known name, with the places where a shorter one may end.
+_MENTION = re.compile(rf"\b({_INITIAL}\w*)([-'’]\w+)?" + r"(\.? \w+|\.\w+)?([-'’]\w+)?" * 7)
 _WORD = re.compile(r"\w+")
 _VOWELS = ("aeiou", "аеиоу", "αεηιο")
 _CONSONANTS = ("bcdfghjklmnpqrstvwxyz", "бвгджзклмнпрст", "βγδζθκλμνξπρστ")
@@ -126,6 +140,8 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         local, domain = text.lower().rsplit("@", 1)
         labels = domain.rsplit(".", 1)
         return f"{same_form(local, key)}@{same_form(labels[0], key)}.{labels[1]}"
+    if kind == "network6":
+        return str(ipaddress.IPv6Address(moved(int(ipaddress.IPv6Address(text)), 2**128, key)))
     if kind == "network":
         value = 0
         for part in text.split("."):
@@ -142,6 +158,9 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         return text[:start] + _in_place(text[start:], same_form("".join(c for c in text[start:] if c.isdecimal()), key))
     if kind == "account" and text[0].isalpha():
         return text[:2] + same_form(text[2:], key)
+    if kind == "telephone" and (zero := re.match(r"\(?0", text)):
+        start = zero.end()
+        return text[:start] + same_form(text[start:], key)
     return same_form(text, key, hexadecimal=re.fullmatch(r"[0-9a-f]{16,}", text) is not None)
 
 
@@ -175,11 +194,20 @@ def rename(text: str, names: dict[str, str]) -> tuple[str, int]:
     return "".join([*parts, text[done:]]), count
 
 
+def _is_address(text: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(text))
+    except ValueError:
+        return False
+
+
 def _entities(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of every entity that is not a person."""
     found = []
     for match in _ENTITIES.finditer(text):
         kind = next(k for k in _PATTERNS if match[k] is not None)
+        if kind == "network6" and not _is_address(match["network6_value"]):
+            continue
         found.append((kind, *match.span("key_form" if kind == "key" and match["key_form"] else f"{kind}_value")))
     return found
 
@@ -209,14 +237,20 @@ def replace_entities(text: str, key: bytes) -> tuple[str, int]:
             done = end
         text = "".join([*parts, text[done:]])
     count = len(entities)
-    persons = {m["name"]: _GENDER[m["title"]] for m in _PERSON.finditer(text)}
+    persons: dict[str, str] = {}
+    for match in _PERSON.finditer(text):
+        name, gender = match["name"] or match["untitled"], _GENDER.get(match["title"], "")
+        persons[name] = gender or persons.get(name, "")
     if persons:
         words = set(_WORD.findall(text))
         names: dict[str, str] = {}
         for name, gender in persons.items():
             new = draw("person", name, lambda x, g=gender: person_surrogate(x, g, key), lambda x: words.issuperset(_WORD.findall(x)))
             names[name] = new
-            names.setdefault(name.split(" ")[-1], new.split(" ")[-1])  # later mentions by surname
+            old_words, new_words = (re.split(r"[ .]+", x) for x in (name, new))
+            for old, other in list(zip(old_words, new_words, strict=True))[min(1, len(old_words) - 1) :]:
+                if len(old) > 1:
+                    names.setdefault(old, other)  # later mentions by surname
         text, found = rename(text, names)
         count += found
     return text, count

@@ -39,6 +39,30 @@ def test_persons_keep_gender_script_and_references():
     assert not {"Anna", "Smith", "Müller", "Иванов"} & set(names.groups())
 
 
+# Made up for the test.
+@pytest.mark.parametrize(
+    ("text", "form"),
+    [
+        ("Contact Maria Lopez. Lopez answers.", r"Contact [A-Z][a-z]+ ([A-Z][a-z]{4})\. \1 answers\."),
+        ("by John F. Smith-Jones, today", r"by [A-Z][a-z]+ [A-Z]\. [A-Z][a-z]{4}-[A-Z][a-z]{4}, today"),
+        ("Mr. J. Smith and Smith", r"Mr\. [A-Z]\. ([A-Z][a-z]{4}) and \1"),
+        ("Dr. J.R.R. Smith", r"Dr\. [A-Z]\.[A-Z]\.[A-Z]\. [A-Z][a-z]{4}"),
+        ("call 555 123 4567 now", r"call \d{3} \d{3} \d{4} now"),
+        ("call 01 23 45 67 89.", r"call 0\d \d\d \d\d \d\d \d\d\."),
+        ("call 0171 1234567", r"call 0\d{3} \d{7}"),
+        ("call (020) 7946 0958", r"call \(0\d\d\) \d{4} \d{4}"),
+        ("call 079 123 45 67", r"call 0\d\d \d{3} \d\d \d\d"),
+        ("from 2001:db8::8a2e:370:7334.", r"from [\da-f:]+\."),
+        ("from 2001:0DB8:0:0:0:0:0:1, port 80", r"from [\da-f:]+, port 80"),
+    ],
+)
+def test_more_forms_of_names_numbers_and_addresses(text, form):
+    new, count = replace_entities(text, KEY)
+    assert re.fullmatch(form, new) and count
+    kept = {"Contact", "answers", "by", "today", "Mr", "Dr", "and", "call", "now", "from", "port", "80"}
+    assert not {w for w in re.findall(r"[^\W\d]{3,}|\d{4,}", text) if w in new} - kept
+
+
 def test_the_longest_name_at_a_place_is_replaced():
     names = {"Smith": "1", "Anna Smith": "2", "Anna Smith-Jones": "3", "O'Neil": "4"}
     text = "Anna Smith, Anna Smith-Jones, Anna Smithers, O'Neil's Smith-Rose; Blacksmith Smith"
@@ -52,7 +76,7 @@ def test_a_long_text_with_very_many_entities():
     assert count == 30_000 and len(set(words[1::4])) == len(set(words[3::4])) == 15_000
 
 
-@pytest.mark.parametrize("text", ["", "Chapter 12, 2024-01-05, 3.14 and 1,000,000 of them.", "Donner said: key points, v1.2.3", "a@b", "The token ring; password policy."])
+@pytest.mark.parametrize("text", ["", "Chapter 12, 2024-01-05, 3.14 and 1,000,000 of them.", "Donner said: key points, v1.2.3", "At 12:30:45 on 01.02.2024 12:30, std::add a1 ::b2 :: 00:1a:2b:3c:4d:5e", "01-02-2024 and 01 02 2024", "a@b", "The token ring; password policy."])
 def test_other_text_stays(text):
     assert replace_entities(text, KEY) == (text, 0)
 
