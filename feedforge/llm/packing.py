@@ -1,12 +1,13 @@
 """Packing of tokenized documents into training sequences of fixed capacity.
 
 Sum-of-squares rule: let N(g) be the number of open sequences with g free places. A piece
-goes where the sum of N(g)^2 becomes smallest, a new sequence included; this keeps gaps of
-all sizes in stock, so later pieces find an exact fit. Pieces are offered longest first.
+goes to the open sequence with room for it where the sum of N(g)^2 becomes smallest; this keeps
+gaps of all sizes in stock, so later pieces find an exact fit. A new sequence is opened only if
+the piece fits in no open one. Pieces are offered longest first.
 
 Only lengths matter for the placement, so ids never move: documents are tokenized where they
 are read, and groups of some ten thousand pieces are packed each in a task of its own. The
-number of groups follows the corpus; each leaves at most a few sequences unfilled.
+number of groups follows the corpus.
 """
 
 from __future__ import annotations
@@ -171,9 +172,7 @@ def place(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np
         gap = capacity
         if len(gaps):
             change = 2 * (count[gaps - length] - count[gaps] + 1)
-            best = int(change.argmin())
-            if change[best] <= 2 * count[capacity - length] + 1:
-                gap = int(gaps[best])
+            gap = int(gaps[change.argmin()])
         if gap == capacity:
             sequence[i] = used
             used += 1

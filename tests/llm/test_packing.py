@@ -43,6 +43,15 @@ def test_placement_is_gapless_and_nearly_full(lengths):
     assert len(np.unique(sequence)) <= least * 1.02 + 1
 
 
+def test_a_sequence_is_opened_only_if_no_open_one_has_room():
+    lengths = np.random.default_rng(4).integers(300, 601, 5000)
+    sequence, offset = packing.place(lengths)
+    free = np.full(len(lengths), -1)
+    for i in np.argsort(-lengths, kind="stable"):
+        assert offset[i] or free.max() < lengths[i]
+        free[sequence[i]] = 2048 - offset[i] - lengths[i]
+
+
 def test_every_piece_gets_one_place(spark):
     docs = spark.createDataFrame([(i, "word " * (i * 7 % 900)) for i in range(300)], "doc_id long, text string")
     rows = packing.pack_documents(spark, docs).collect()
