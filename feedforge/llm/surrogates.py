@@ -52,7 +52,7 @@ _PATTERNS = {
     r"|0[1-9](?P<pair>[ .-])\d\d(?:(?P=pair)\d\d){3}"
     r"|(?:\(0[1-9]\d{0,4}\) ?|0[1-9]\d{0,4}(?: ?[/-] ?| ))(?:\d{3,4}[ -]\d{3,4}|\d{2,3}(?:[ -]\d\d){2,3}|\d{5,8}))(?!\w)",
 }
-_WORTH_A_LOOK = re.compile(r"[@\d]|(?i:secret|passw|pwd|token|key|sk-)")
+_WORTH_A_LOOK = re.compile(r"[@\d]|AKIA|gh[pousr]_|(?i:secret|passw|pwd|token|key|sk-)")
 _INITIAL = _NAME[: _NAME.index("]") + 1]
 _MORE = rf"(?: {_INITIAL}\.)?+ {_NAME}"  # another name, perhaps after an initial
 _LISTED = [name for names in FIRST_NAMES.values() for name in names]

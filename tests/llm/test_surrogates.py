@@ -63,6 +63,13 @@ def test_more_forms_of_names_numbers_and_addresses(text, form):
     assert not {w for w in re.findall(r"[^\W\d]{3,}|\d{4,}", text) if w in new} - kept
 
 
+@pytest.mark.parametrize("start", ["AKIA", "ghp_"])
+def test_access_keys_of_letters_only(start):
+    text = f"see {start}{'MADEUPFORTHETEST' if start == 'AKIA' else 'madeupforthetest' * 2 + 'made'} here"  # made up for the test
+    new, count = replace_entities(text, KEY)
+    assert count == 1 and new != text
+
+
 def test_the_longest_name_at_a_place_is_replaced():
     names = {"Smith": "1", "Anna Smith": "2", "Anna Smith-Jones": "3", "O'Neil": "4"}
     text = "Anna Smith, Anna Smith-Jones, Anna Smithers, O'Neil's Smith-Rose; Blacksmith Smith"
