@@ -52,8 +52,15 @@ class WordEncoder:
 
     The tokenizer drops white space, lower-cases and never joins letters with punctuation, so
     the ids of a text are those of its words. Most words of a text have occurred before.
+    Subclasses for other tokenizers say where texts may be cut and which bytes are alike.
     """
 
+    codes = _CODES
+
+    @staticmethod
+    def units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _units(data, offsets)
+
     def __init__(self, definition: str, most: int = CACHED_WORDS):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
@@ -72,10 +79,10 @@ class WordEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the ``len(offsets)`` positions that separate the texts."""
-        start, end = _units(data, offsets)
+        start, end = self.units(data, offsets)
         if not len(start):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        total = prefix_sums(data, _CODES)
+        total = prefix_sums(data, self.codes)
         value = (total[end] - total[start]) * powers(len(data) + 1, inverse_base())[start]
         unique, first, back = np.unique(mix(value + (end - start).astype(np.uint64)), return_index=True, return_inverse=True)
         if len(self.slot) + len(unique) > self.most:

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import BinaryIO
@@ -29,9 +28,10 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from feedforge.llm.packing import WordEncoder
 from feedforge.llm.runtime import documents, prepare, stored
+from feedforge.llm.textbytes import SLICE_BYTES, byte_codes, slices
 from feedforge.session import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -45,14 +45,12 @@ SAMPLE_TEXT_BYTES = 16_000  # ... of at most this length, as long texts don't ne
 INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "<u4"), ("size", "<u4"), ("offset", "<u8"), ("n_tokens", "<u8")])
 TRAILER = np.dtype([("documents", "<u8"), ("dictionary_sha256", "V32")])
 
-_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# No token goes from a visible character on to white space, so a text is the sequence of its
-# visible runs, each with the white space before it, and they can be encoded one by one.
-_UNIT = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_CUT = re.compile(f"(?<=[^{_WHITE}])(?=[{_WHITE}])")
-PART_CHARS = 200_000
-CACHED_UNITS = 500_000
-CACHED_CHARS = 40
+# Byte classes for cutting texts: 0 white space, 1 letters, 2 punctuation but the apostrophe
+# (which starts "'s"), 3 all else, the bytes of other than ASCII characters among them.
+_CLASS = np.full(256, 3, dtype=np.uint8)
+_CLASS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = 0
+_CLASS[[*range(65, 91), *range(97, 123)]] = 1
+_CLASS[[*range(33, 39), *range(40, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 2
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -61,41 +59,49 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
-class UnitEncoder:
-    """Encodes texts unit by unit and remembers the ids of short units."""
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def _part(self, text: str) -> bytes:
-        units = _UNIT.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, units))
-        except KeyError:
-            if len(self.known) > CACHED_UNITS:
-                self.known.clear()
-            new = list(set(units).difference(self.known))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((unit, np.asarray(e.ids, "<u4").tobytes()) for unit, e in zip(new, encoded, strict=True))
-            ids = b"".join(map(self.known.__getitem__, units))
-            for unit in new:
-                if len(unit) > CACHED_CHARS:
-                    del self.known[unit]
-            return ids
-
-    def encode(self, text: str) -> bytes:
-        """The whole text's ids as little-endian unsigned 32-bit integers."""
-        parts, start = [], 0
-        while len(text) - start > PART_CHARS:
-            cut = _CUT.search(text, start + PART_CHARS)
-            if not cut:
-                break
-            parts.append(self._part(text[start : cut.start()]))
-            start = cut.start()
-        return b"".join([*parts, self._part(text[start:])])
+class UnitEncoder(WordEncoder):
+    """Encodes texts of a byte-level BPE unit by unit; a unit is a word with the white space before it.
+
+    No token goes from a visible character on to white space, or from letters on to punctuation.
+    """
+
+    codes = byte_codes(seed=2)
+
+    @staticmethod
+    def units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of the units; they cover the texts without a gap."""
+        if not len(data):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        kind = _CLASS[data]
+        before, here = kind[:-1], kind[1:]
+        begins = np.append(True, ((here == 0) & (before > 0)) | ((before + here == 3) & (before > 0) & (here > 0)))
+        # Three-byte characters and those after the byte C2 may be white space themselves.
+        lead = np.append(np.zeros(1, np.uint8), data[:-2])
+        begins[1:] &= (data[:-1] < 0x80) | ((lead > 0xC2) & (lead < 0xE0))
+        row = offsets[1:-1]
+        begins[row[row < len(data)]] = True
+        start = np.flatnonzero(begins)
+        return start, np.append(start[1:], len(data))
+
+
+    def encode_long(self, data: np.ndarray, part: int = SLICE_BYTES) -> np.ndarray:
+        """Ids of one text, a part at a time, so that memory doesn't follow its length."""
+        found, first = [], 0
+        while first < len(data):
+            size = part
+            while True:
+                window = data[first : first + size]
+                starts, _ = self.units(window, np.array([0, len(window)]))
+                if first + size >= len(data):
+                    cut = len(window)
+                    break
+                if len(starts) > 1:
+                    cut = int(starts[-1])
+                    break
+                size *= 2  # all one unit so far
+            found.append(self.encode(data[first : first + cut], np.array([0, cut]))[0])
+            first += cut
+        return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
 
 @lru_cache(maxsize=2)
@@ -103,17 +109,31 @@ def _encoder(definition: str) -> UnitEncoder:
     return UnitEncoder(definition)
 
 
+def _documents_ids(texts: pa.Array, encoder: UnitEncoder, end_id: int) -> Iterator[tuple[int, bytes]]:
+    """Number and bytes of ids of each text, the end id among them."""
+    end = np.uint32(end_id).astype("<u4").tobytes()
+    for _, _, data, offsets in slices(texts):
+        if len(offsets) == 2:
+            ids = encoder.encode_long(data)
+            bounds = np.array([0, len(ids)])
+        else:
+            ids, bounds = encoder.encode(data, offsets)
+        ids = ids.astype("<u4", copy=False)
+        for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            yield last - first + 1, ids[first:last].tobytes() + end
+
+
 def train_dictionary(spark: SparkSession, docs: DataFrame, definition: str, end_id: int = END_ID) -> bytes:
-    """A dictionary for the ids of short texts, from those with the smallest hashes of their ids.
+    """A dictionary for the ids of short texts, from a sample by the hashes of their ``doc_id``.
 
     ``docs`` has ``doc_id, text``. With too little to learn from, the sample itself serves as
     dictionary.
     """
     size = F.octet_length("text")
     short = docs.where((size > 0) & (size <= SAMPLE_TEXT_BYTES))
-    encoder = _encoder(definition)
-    end = np.uint32(end_id).tobytes()
-    sample = [encoder.encode(r["text"]) + end for r in short.orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS).collect()]
+    some = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, short.count() // SAMPLE_DOCUMENTS))) == 0
+    texts = short.where(some).select("text").limit(2 * SAMPLE_DOCUMENTS).toArrow()["text"].combine_chunks()
+    sample = [ids for _, ids in _documents_ids(texts, _encoder(definition), end_id)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sample, k=256, d=8).as_bytes()
     except zstandard.ZstdError:
@@ -131,15 +151,14 @@ def compress_documents(spark: SparkSession, docs: DataFrame, definition: str, di
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, dictionary = shared.value
-        encoder, trained, end = _encoder(definition), _compression(dictionary), np.uint32(end_id).tobytes()
+        encoder, trained = _encoder(definition), _compression(dictionary)
         if trained:
             trained.precompute_compress(level=LEVEL)
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=trained)
         for batch in batches:
             counts, frames = [], []
-            for text in batch.column(1):
-                ids = encoder.encode(text.as_py() or "") + end
-                counts.append(len(ids) // 4)
+            for count, ids in _documents_ids(batch.column(1), encoder, end_id):
+                counts.append(count)
                 frames.append(compressor.compress(ids))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(frames, pa.binary())], ["doc_id", "n_tokens", "frame"])
 

@@ -2,6 +2,7 @@ import glob
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -21,14 +22,22 @@ ODD = [
 ]
 
 
-def test_units_encode_like_whole_texts(tokenizer, monkeypatch):
-    monkeypatch.setattr(token_files, "PART_CHARS", 7)
+def test_units_encode_like_whole_texts(tokenizer):
     encoder = token_files.UnitEncoder(token_files.tokenizer_json())
     rng = np.random.default_rng(3)
     letters = list(" \t\n\x1c\x85\xa0\u1680\u180e\u2003\u200b\u2028\u202f\u3000ab'sé1!.日")
-    texts = ODD[1:] + ["".join(rng.choice(letters, rng.integers(1, 60))) for _ in range(3000)]
-    for text in texts:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    texts = ODD[1:] + ["".join(rng.choice(letters, rng.integers(1, 60))) for _ in range(20_000)]
+    found = token_files._documents_ids(pa.array(texts), encoder, 7)
+    for text, (count, ids) in zip(texts, found, strict=True):
+        expected = [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
+        assert (count, np.frombuffer(ids, "<u4").tolist()) == (len(expected), expected), repr(text)
+
+
+def test_long_text_in_parts(tokenizer):
+    encoder = token_files.UnitEncoder(token_files.tokenizer_json())
+    text = "".join(t or "" for t in ODD) * 3
+    ids = encoder.encode_long(np.frombuffer(text.encode(), np.uint8), part=50)
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_written_files_give_the_ids_back(spark, tokenizer, tmp_path):
