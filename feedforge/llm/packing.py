@@ -16,6 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,7 @@ class WordEncoder:
         return _units(data, offsets)
 
     def __init__(self, definition: str, most: int = CACHED_WORDS):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.most = most
@@ -74,8 +76,9 @@ class WordEncoder:
     def learn(self, keys: list[int], words: list[str]) -> None:
         new = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         self.slot.update(zip(keys, range(len(self.slot), len(self.slot) + len(keys)), strict=True))
-        self.ids = np.concatenate([self.ids, *(np.asarray(x, dtype=np.uint32) for x in new)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in new])])
+        ends = np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32, ends[-1])])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the ``len(offsets)`` positions that separate the texts."""

@@ -37,10 +37,11 @@ from feedforge.session import scratch_path
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 LEVEL = 3
-FILE_BYTES = 32_000_000
+FILE_BYTES = 16_000_000
 DICTIONARY_BYTES = 64_000
 SAMPLE_DOCUMENTS = 1000  # the dictionary is trained on this many texts ...
 SAMPLE_TEXT_BYTES = 16_000  # ... of at most this length, as long texts don't need it
+CACHED_UNITS = 600_000
 
 INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "<u4"), ("size", "<u4"), ("offset", "<u8"), ("n_tokens", "<u8")])
 TRAILER = np.dtype([("documents", "<u8"), ("dictionary_sha256", "V32")])
@@ -106,7 +107,7 @@ class UnitEncoder(WordEncoder):
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> UnitEncoder:
-    return UnitEncoder(definition)
+    return UnitEncoder(definition, CACHED_UNITS)
 
 
 def _documents_ids(texts: pa.Array, encoder: UnitEncoder, end_id: int) -> Iterator[tuple[int, bytes]]:
