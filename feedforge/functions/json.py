@@ -159,13 +159,13 @@ def text_or_json(v: Column, vtype: Column | None = None) -> Column:
 
 
 def json_int(v: Column, vtype: Column | None = None) -> Column:
-    """A JSON number with an integral value that fits a BIGINT, else NULL."""
+    """A JSON number with an integral value that fits a BIGINT, else NULL.
+
+    The exact decimal is tested, since a double holds integers only up to 2^53.
+    """
     t = json_type(v) if vtype is None else vtype
-    d = F.try_variant_get(v, "$", "double")
-    return F.when(
-        (t == "number") & (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)),
-        F.try_variant_get(v, "$", "decimal(38,0)").cast("bigint"),
-    )
+    exact = F.try_variant_get(v, "$", "decimal(38,18)")
+    return F.when((t == "number") & (exact == F.floor(exact)), exact.try_cast("bigint"))
 
 
 # A JSON text's tokens: strings, numbers, and what lies between them.

@@ -289,7 +289,7 @@ def payload_values(relay: Relay, feed: str | list[str]) -> DataFrame:
     the data member; document: elements of the (re-decoded) document.
     """
     feeds = [feed] if isinstance(feed, str) else list(feed)
-    families = {FEEDS[f] for f in feeds}
+    families = {relay.families[f] for f in feeds}
     if len(families) != 1:
         raise ValueError(f"feeds of one family expected, got {sorted(families)}")
     family = families.pop()
@@ -318,6 +318,42 @@ def relay_records(relay: Relay, feed: str) -> DataFrame:
     )
 
 
+def single_page_records(relay: Relay, feeds: list[str] | None = None) -> DataFrame:
+    """``extract_id, feed, subsidiary, page, pos, value`` of successful unpaged, non-weekly extracts.
+
+    Records are what upstream sent: the rows of the plain, strict, wrap and document feeds and
+    the unmapped elements of a directory. All families are read in one pass.
+    """
+    fam, d, ddt = F.col("family"), F.col("data"), F.col("data_type")
+    payload = (
+        F.when(fam == "directory", F.when(truthy(d, ddt), d))
+        .when(fam == "strict", d)
+        .when(fam == "document", F.col("doc2"))
+        .when(fam == "wrap", F.coalesce(d, F.parse_json(F.lit("null"))))
+        .otherwise(unwrap("nullish"))
+    )
+    found = with_json(simple_answers(relay, feeds).where(F.col("status") == "ok"), "_payload", payload)
+    whole, one = F.col("_payload"), F.array("_payload")
+    elements = F.when((F.col("_payload_type") == "array") & ~fam.eqNullSafe("wrap"), as_array(whole)).otherwise(F.when(whole.isNotNull(), one))
+    return found.select("extract_id", "feed", "subsidiary", F.lit(1).alias("page"), F.posexplode(elements).alias("pos", "value"))
+
+
+def all_records(relay: Relay) -> DataFrame:
+    """``extract_id, feed, page, pos, record``: the records of every successful extract, as JSON text.
+
+    Beside :func:`single_page_records`, these are the elements of every chain page and the
+    periods of a weekly series. ``pos`` counts from 0 within the page.
+    """
+    parts = [single_page_records(relay).drop("subsidiary")]
+    named = {family: [f for f, of in relay.families.items() if of == family] for family in ("weekly", "paged")}
+    if named["weekly"]:
+        periods = weekly.with_periods(weekly_answers(relay, named["weekly"]).where(F.col("status") == "ok"))
+        parts.append(periods.select("extract_id", "feed", F.lit(1).alias("page"), F.posexplode("periods").alias("pos", "value")))
+    if named["paged"]:
+        parts.append(paged_values(relay, named["paged"]).select("extract_id", "feed", "page", "pos", "value"))
+    return _union(parts).select("extract_id", "feed", "page", F.col("pos").cast("int").alias("pos"), F.to_json("value").alias("record"))
+
+
 def counted_records(relay: Relay) -> DataFrame:
     """``extract_id, feed, n_records, upstream_count`` of every successful extract.
 
