@@ -3,7 +3,8 @@
 The rank file is read once where the job is started and broadcast (under 1 MB); executors
 need no copy of it. Long texts are encoded in pieces, cut only where the split pattern
 cannot match across, so the ids equal those of the whole text while the regular
-expression never runs over an unbounded string.
+expression never runs over an unbounded string. White space can't be cut, and the pattern
+fails on very long runs of it; their one or two matches are known, so they are encoded as such.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ PIECE_CHARS = 50_000
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
 
+# A run of white space is one match, but before a visible character its last one is apart.
+_LONG_WHITE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 def rank_bytes(path: str | None = None) -> bytes:
     """The rank file's content; the default is the multilingual file in ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
@@ -49,6 +54,16 @@ def encode(tokenizer: tiktoken.Encoding, text: str, piece: int = PIECE_CHARS) ->
         return tokenizer.encode_ordinary(text)
     ids: list[int] = []
     start = 0
+    for white in _LONG_WHITE.finditer(text):
+        ids += _encode_pieces(tokenizer, text[start : white.start()], piece)
+        start = white.end() - (white.end() < len(text))
+        ids += tokenizer._encode_single_piece(text[white.start() : start])
+    return ids + _encode_pieces(tokenizer, text[start:], piece)
+
+
+def _encode_pieces(tokenizer: tiktoken.Encoding, text: str, piece: int) -> list[int]:
+    ids: list[int] = []
+    start = 0
     while start < len(text):
         cut = _CUT.search(text, start + piece)
         end = cut.start() if cut else len(text)

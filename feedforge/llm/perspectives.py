@@ -23,6 +23,11 @@ def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<¦$1¦>")
 
 
+def _name(speaker: Column) -> Column:
+    """A speaker as shown in a turn's first line: escaped, and on one line."""
+    return F.regexp_replace(_escaped(speaker), r"[\r\n\x{85}\x{2028}\x{2029}]+", " ")
+
+
 def rotate_perspectives(
     turns: DataFrame,
     conversation: str = "conv_id",
@@ -39,7 +44,7 @@ def rotate_perspectives(
     users with their name; narrators keep their role as theirs and are never trained.
 
     Defined for odd rows: a null or blank speaker is the user ``unknown`` and no perspective;
-    a null text is empty; repeated turns are all rendered; turns without a conversation are
+    a null text is empty; names lose line ends and the template's marks; repeated turns are all rendered; turns without a conversation are
     left out; a conversation of narrators only has no perspective and gives no rows.
     """
     said = turns.where(F.col(conversation).isNotNull()).select(
@@ -52,8 +57,8 @@ def rotate_perspectives(
     # One row per speaker, counted before the shuffle: a conversation's turns don't meet here.
     speakers = said.where(F.col("speaker").isNotNull() & ~narrator).select("conv_id", F.col("speaker").alias("perspective")).distinct()
     own = F.coalesce(F.col("speaker") == F.col("perspective"), F.lit(False))
-    role = F.when(own, "assistant").when(narrator, F.col("speaker")).otherwise("user")
-    name = F.when(F.col("role") == "user", F.coalesce(F.col("speaker"), F.lit("unknown")))
+    role = F.when(own, "assistant").when(narrator, _name(F.col("speaker"))).otherwise("user")
+    name = F.when(F.col("role") == "user", F.coalesce(_name(F.col("speaker")), F.lit("unknown")))
     head = F.concat(F.lit(TURN_START), F.col("role"), F.coalesce(F.concat(F.lit(" name="), F.col("name")), F.lit("")), F.lit("\n"))
     return (
         said.join(speakers, "conv_id")
@@ -93,7 +98,7 @@ WITH said AS (
            CASE WHEN speaker = perspective THEN 'assistant' WHEN speaker = 'system' THEN 'system' ELSE 'user' END AS role
     FROM said JOIN speakers USING (conv_id)
 ), named AS (
-    SELECT *, CASE WHEN role = 'user' THEN coalesce(speaker, 'unknown') END AS name FROM cast_roles
+    SELECT *, CASE WHEN role = 'user' THEN coalesce(regexp_replace(speaker, '<\\|(im_start|im_end)\\|>', '<¦\\1¦>', 'g'), 'unknown') END AS name FROM cast_roles
 ), headed AS (
     SELECT *, '<|im_start|>' || role || coalesce(' name=' || name, '') || chr(10) AS head FROM named
 )

@@ -38,3 +38,13 @@ def test_a_token_across_a_boundary_counts_once_by_the_rule(spark):
     docs = spark.createDataFrame([(1, "the end", [0, 2])], "doc_id long, text string, cuts array<int>")
     count = lambda rule: [r.n_tokens for r in section_tokens.count_section_tokens(spark, docs, rule=rule, starts_col="cuts").orderBy("section").collect()]
     assert count("start") == [1, 1] and count("end") == [0, 2]
+
+
+def test_long_white_space():
+    """Runs far beyond what the split pattern can match, and shorter ones against it."""
+    tokenizer = byte_tokens.encoding(byte_tokens.rank_bytes())
+    for run in (" " * 20_000, "\n \t" * 7_000, "\u3000 " * 6_000):
+        for text in (run, f"a{run}b", f"a{run}", f"{run}'s x {run}!{run}"):
+            assert byte_tokens.encode(tokenizer, text, piece=100) == tokenizer.encode_ordinary(text)
+    text = "a" + " " * 1_200_000 + "b"
+    assert tokenizer.decode(byte_tokens.encode(tokenizer, text)) == text
