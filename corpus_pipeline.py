@@ -29,7 +29,7 @@ def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """The documents with the ``new_text`` of ``new_id``, and ``n_chars`` after it, if they have one."""
     found = docs.join(texts, docs["doc_id"] == texts["new_id"])
-    new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
+    new = {"text": texts["new_text"], "n_chars": F.length(texts["new_text"]).cast("long")}
     return found.select(*(new[c].alias(c) if c in new else docs[c] for c in docs.columns))
 
 
