@@ -16,6 +16,7 @@ from feedforge.operators.weekly import LABEL_COLUMN
 from feedforge.plans import feeds as fd
 from feedforge.session import prepare
 from feedforge.sources import landed as landed_src
+from feedforge.sources.fetch import request_settings
 from feedforge.sources.tables import read_feeds, read_landed, read_requests
 
 
@@ -108,6 +109,11 @@ def subsidiary_param_binding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_request_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Script, subsidiary, page size, page cap, timeout and signing of every request."""
+    return request_settings(read_requests(prepare(spark), data_dir), read_feeds(spark, data_dir))
+
+
 # -- outcomes --------------------------------------------------------------------------
 
 def all_feeds_load(spark: SparkSession, data_dir: str, feeds: list[str] | None = None) -> DataFrame:

@@ -363,14 +363,16 @@ def opportunities(relay: fd.Relay) -> DataFrame:
 def _weighted(df: DataFrame) -> Column:
     """Sum of projected x probability / 100, exact, then half away from zero to 5 places.
 
-    A product can need more than a decimal's 38 digits, so the probability's first nine
-    decimal places and the rest are multiplied and summed apart. What the rest adds below
-    the 12th place can't reach the rounded digits; half a unit stands for it, so that a sum
+    A product can need more than a decimal's 38 digits, so the probability's whole part, its
+    first nine decimal places and the rest are multiplied and summed apart. What the rest adds
+    below the 12th place can't reach the rounded digits; half a unit stands for it, so that a sum
     is taken for a tie only if it is one.
     """
-    first = F.col("probability").try_cast("decimal(15,9)")
-    rest = ((F.col("probability") - first) * F.lit(10**9)).cast("decimal(9,9)")
-    coarse = F.sum(F.col("projected") * first)
+    whole = F.floor("probability")
+    fraction = F.col("probability") - whole
+    first = fraction.cast("decimal(10,9)")
+    rest = ((fraction - first) * F.lit(10**9)).cast("decimal(9,9)")
+    coarse = F.sum(F.col("projected") * first).cast("decimal(35,12)") + F.sum(F.col("projected") * whole).cast("decimal(35,12)")
     fine = F.sum(F.col("projected") * rest).cast("decimal(30,12)") * F.lit(1000)  # in units of the 12th place
     units = F.floor(fine)
     below = F.when(fine > units, F.lit("0.0000000000005")).otherwise(F.lit("0")).cast("decimal(13,13)")

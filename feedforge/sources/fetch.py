@@ -21,15 +21,21 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
+import zlib
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow.dataset as ds
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.sources.tables import DEFAULT_CHUNK_SIZE, DEFAULT_MAX_PAGES, LANDED_PAGES
 
+DEFAULT_SUBSIDIARY = "2"
+SAVED_FOLDERS = 256
+SAVED_GROUP_BYTES = 4_000_000  # a Parquet row group: what one look-up reads
+
 Transport = Callable[[dict, int, "int | None", "str | None"], "tuple[int | None, str | None, str | None]"]
 
 
@@ -61,89 +67,112 @@ def next_page_follows(status: int | None, body: str | None) -> bool:
     return not _falsy(doc.get("hasNextChunk"))
 
 
+def page_size(sent: str | int | None) -> int:
+    """A request's page size as a number; the default if it has none or no usable one."""
+    text = str(sent)
+    return int(text) if text.isascii() and text.isdigit() and int(text) else DEFAULT_CHUNK_SIZE
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _rows(batches: Iterator[pd.DataFrame], transport_path: str, arg: str | None, paged: bool,
-          max_pages: int) -> Iterator[pd.DataFrame]:
-    transport = load_transport(transport_path)
+def fetch_page(request: dict, transport: str, page: int, chunk_size: int | None, arg: str | None) -> tuple:
+    """One call, as a landed row; a call that raises is a row with a transport error."""
+    try:
+        status, body, error = load_transport(transport)(request, page, chunk_size, arg)
+    except Exception as failure:  # one failed call is a row, not the end of the job
+        status, body, error = None, None, f"{type(failure).__name__}: {failure}"
+    return request["extract_id"], request["feed"], request.get("subsidiary"), page, status, body, error, _now()
+
+
+def _rows(batches: Iterator[pd.DataFrame], transport: str, arg: str | None, paged: bool, max_pages: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for req in batch.to_dict("records"):
-            chunk = req.get("chunk_size") or DEFAULT_CHUNK_SIZE
-            page = 1
-            while True:
-                try:
-                    status, body, error = transport(req, page, chunk if paged else None, arg)
-                except Exception as failure:  # one failed call is a row, not the end of the job
-                    status, body, error = None, None, f"{type(failure).__name__}: {failure}"
-                row = (req["extract_id"], req["feed"], req.get("subsidiary"), page, status, body, error, _now())
-                yield pd.DataFrame([row], columns=[f.name for f in LANDED_PAGES.fields])
-                if not paged or page >= max_pages or not next_page_follows(status, body):
+        for request in batch.astype(object).where(batch.notna(), None).to_dict("records"):
+            size = page_size(request.get("chunk_size")) if paged else None
+            for page in range(1, int(request.get("max_pages") or max_pages) + 1 if paged else 2):
+                row = fetch_page(request, transport, page, size, arg)
+                yield pd.DataFrame([row], columns=LANDED_PAGES.names)
+                if not next_page_follows(*row[4:6]):
                     break
-                page += 1
 
 
 def fetch(requests: DataFrame, transport: str, transport_arg: str | None = None, concurrency: int = 8,
           paged: bool = False, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """Call the report service for every request row; rows come back as landed pages.
 
-    ``requests`` needs ``extract_id``, ``feed``, ``subsidiary``, ``params`` and, for paged
-    feeds, ``chunk_size``. The effective subsidiary (default "2") is bound into
-    ``params`` before the call for feeds that send one. ``timeout_ms`` and ``signed`` are
-    handed to the transport if the rows have them. An exception in the transport is
+    ``requests`` needs ``extract_id``, ``feed``, ``subsidiary`` and ``params``, as
+    :func:`bind_settings` gives them. Its ``chunk_size`` and ``max_pages`` hold for paged requests;
+    ``timeout_ms`` and ``signed`` are handed to the transport. An exception in the transport is
     recorded as that page's ``transport_error``.
     """
     from feedforge.session import ship_package
 
     ship_package(requests.sparkSession)
     cols = ["extract_id", "feed", "subsidiary", "params"]
-    reqs = requests.select(*cols, *(c for c in ("chunk_size", "timeout_ms", "signed") if c in requests.columns))
-    if "chunk_size" not in reqs.columns:
-        reqs = reqs.withColumn("chunk_size", F.lit(None).cast("int"))
+    reqs = requests.select(*cols, *(c for c in ("chunk_size", "max_pages", "timeout_ms", "signed") if c in requests.columns))
     return reqs.repartition(concurrency, "extract_id").mapInPandas(
         lambda it: _rows(it, transport, transport_arg, paged, max_pages), LANDED_PAGES
     )
 
 
-def bind_subsidiary(requests: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Merge the effective subsidiary into ``params`` for feeds that send one upstream."""
-    sending = feeds.select("feed", "sends_subsidiary", "chunk_size", "signed")
-    # report_feeds has one row per feed and does not grow: a safe broadcast.
-    j = requests.join(F.broadcast(sending), "feed", "left")
-    sub = F.when(F.col("subsidiary").isNull() | (F.col("subsidiary") == ""), F.lit("2")).otherwise(F.col("subsidiary"))
-    params = F.when(
-        F.coalesce(F.col("sends_subsidiary"), F.lit(False)),
-        F.map_concat(F.map_filter("params", lambda k, v: k != "subsidiary"), F.create_map(F.lit("subsidiary"), sub)),
-    ).otherwise(F.col("params"))
-    return j.withColumn("params", params).drop("sends_subsidiary")
+def request_settings(requests: DataFrame, feeds: DataFrame) -> DataFrame:
+    """What each request sends and how, settled from the request and its feed's configuration.
+
+    ``extract_id, feed, script, deploy, subsidiary, chunk_size, max_pages, timeout_ms, signed``.
+    The request's own subsidiary and page size win over the defaults; feeds that send no
+    subsidiary, or have no pages, have none. A request of an unconfigured feed has no settings.
+    """
+    own = lambda value, default: F.coalesce(F.nullif(value, F.lit("")), default)
+    configured = feeds.select("feed", "script_id", "deploy_id", "paged", "chunk_size", "max_pages", "timeout_ms", "signed", "sends_subsidiary")
+    # One row per feed, whatever the data's size: a safe broadcast.
+    found = requests.select("extract_id", "feed", "subsidiary", "params").join(F.broadcast(configured), "feed", "left")
+    return found.select(
+        "extract_id",
+        "feed",
+        F.col("script_id").alias("script"),
+        F.col("deploy_id").alias("deploy"),
+        F.when(F.col("sends_subsidiary"), own(F.col("subsidiary"), F.lit(DEFAULT_SUBSIDIARY))).alias("subsidiary"),
+        F.when(F.col("paged"), own(F.try_element_at("params", F.lit("chunkSize")), F.col("chunk_size").cast("string"))).alias("chunk_size"),
+        F.when(F.col("paged"), F.col("max_pages")).alias("max_pages"),
+        "timeout_ms",
+        "signed",
+    )
+
+
+def bind_settings(requests: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Requests ready for :func:`fetch`: their settings, also as the ``params`` that are sent."""
+    sent = {"script": "script", "deploy": "deploy", "subsidiary": "subsidiary", "chunkSize": "chunk_size"}
+    named = F.map_from_arrays(F.array(*map(F.lit, sent)), F.array(*(F.col(c) for c in sent.values())))
+    settings = request_settings(requests, feeds).withColumn("settled", F.map_filter(named, lambda k, v: v.isNotNull()))
+    others = requests.select("extract_id", F.map_filter("params", lambda k, v: ~k.isin(*sent)).alias("others"))
+    return settings.join(others, "extract_id").withColumn("params", F.map_concat("settled", F.coalesce("others", F.create_map().cast("map<string,string>")))).drop("settled", "others")
 
 
 def land_responses(responses: DataFrame, root: str) -> None:
-    """Save answers as ``<root>/extract_id=<id>/page=<n>/part-*.txt``, one JSON object each.
+    """Save answers as Parquet below ``root``, failed calls as they were.
 
-    An object holds ``http_status``, ``body`` and ``transport_error``, so failed calls are
-    kept as they were. Without a status column, answers count as 200. This is the layout that
-    :func:`file_transport` serves and :func:`read_responses` scans.
+    Answers lie in ``SAVED_FOLDERS`` folders by a hash of their extract, sorted by extract and page, so
+    their number stays bounded and :func:`file_transport` finds one without reading the rest.
+    Without a status column, answers count as 200.
     """
     status = F.col("http_status") if "http_status" in responses.columns else F.lit(200)
-    error = F.col("transport_error") if "transport_error" in responses.columns else F.lit(None).cast("string")
-    answer = F.struct(status.alias("http_status"), F.col("body"), error.alias("transport_error"))
+    error = F.col("transport_error") if "transport_error" in responses.columns else F.lit(None)
     (
-        responses.select("extract_id", "page", F.to_json(answer).alias("answer"))
-        .repartition("extract_id", "page")
+        responses.select("extract_id", "page", status.cast("int").alias("http_status"), "body", error.cast("string").alias("transport_error"))
+        .withColumn("folder", F.crc32(F.col("extract_id").cast("binary")) % SAVED_FOLDERS)
+        .repartition("folder")
+        .sortWithinPartitions("folder", "extract_id", "page")
         .write.mode("overwrite")
-        .partitionBy("extract_id", "page")
-        .text(root)
+        .option("parquet.block.size", str(SAVED_GROUP_BYTES))
+        .partitionBy("folder")
+        .parquet(root)
     )
 
 
 def read_responses(spark, root: str) -> DataFrame:
     """Scan a folder of saved answers back into ``extract_id, page, http_status, body, transport_error``."""
-    answer = F.from_json("value", "http_status int, body string, transport_error string").alias("answer")
-    return spark.read.text(root).select(F.col("extract_id").cast("string"), F.col("page").cast("int"), answer).select(
-        "extract_id", "page", "answer.*"
-    )
+    return spark.read.parquet(root).drop("folder")
 
 
 def file_transport(request: dict, page: int, chunk_size: int | None, root: str | None):
@@ -153,10 +182,12 @@ def file_transport(request: dict, page: int, chunk_size: int | None, root: str |
     on a cluster all executors must reach it.
     """
     store, base = fs.FileSystem.from_uri(root)
-    folder = fs.FileSelector(f"{base}/extract_id={request['extract_id']}/page={page}", allow_not_found=True)
-    parts = sorted(f.path for f in store.get_file_info(folder) if f.base_name.startswith("part-"))
-    if not parts:
+    folder = f"{base}/folder={zlib.crc32(request['extract_id'].encode()) % SAVED_FOLDERS}"
+    if store.get_file_info(folder).type == fs.FileType.NotFound:
+        return 404, "", "Request failed with status code 404"
+    wanted = (ds.field("extract_id") == request["extract_id"]) & (ds.field("page") == page)
+    found = ds.dataset(folder, filesystem=store, format="parquet").to_table(["http_status", "body", "transport_error"], filter=wanted)
+    if not len(found):
         return 404, "", "Request failed with status code 404"
-    with store.open_input_stream(parts[0]) as file:
-        answer = json.loads(file.read())
-    return answer.get("http_status"), answer.get("body"), answer.get("transport_error")
+    answer = found.slice(0, 1).to_pylist()[0]
+    return answer["http_status"], answer["body"], answer["transport_error"]

@@ -38,10 +38,11 @@ def test_requests_of_unlisted_feeds_have_an_outcome(spark, tmp_path):
 def test_weighted_amounts_are_exact(spark, tmp_path):
     record = '{{"Oportunidad": "{}", "Etapa": "{}", "Importe proyectado": {}, "Probabilidad": {}}}'
     records = [("1", "x", "1000000", "33.33335"), ("2", "y", "2000000000000000", "50"), ("3", "z", "-0.001", "0.5"), ("4", "z", "0", "1")]
+    records += [("5", "million", "10", "1000000"), ("6", "large", "-3", "123456789012.3333333333")]
     body = '{"data": [' + ", ".join(record.format(*r) for r in records) + "]}"
     path = make_relay_dir(spark, tmp_path, [("a", "sales_opportunities", None, 0)], [("a", 1, 200, body)])
     found = {r.stage: r.weighted for r in reports.opportunities_by_stage(spark, path).collect()}
-    assert found == {"x": Decimal("333333.50000"), "y": Decimal("1000000000000000"), "z": Decimal("-0.00001")}
+    assert found == {"x": Decimal("333333.50000"), "y": Decimal("1000000000000000"), "z": Decimal("-0.00001"), "million": Decimal(100000), "large": Decimal("-3703703670.37000")}
 
 
 def failing_transport(request, page, chunk_size, arg):

@@ -1,7 +1,9 @@
+import datetime as dt
 import json
 
-from feedforge.sources.fetch import fetch, land_responses, read_responses
-from feedforge.sources.tables import LANDED_PAGES
+from feedforge.sources.fetch import bind_settings, fetch, land_responses, read_responses, request_settings
+from feedforge.sources.pages import read_paged
+from feedforge.sources.tables import EXTRACT_REQUESTS, LANDED_PAGES, REPORT_FEEDS
 
 TRANSPORT = "feedforge.sources.fetch:file_transport"
 
@@ -46,3 +48,46 @@ def test_failed_calls_are_replayed_as_they_were(spark, tmp_path):
     reqs = saved.selectExpr("extract_id", "'customers' feed", "'2' subsidiary", "map('a', 'b') params")
     got = fetch(reqs, TRANSPORT, root, concurrency=2).collect()
     assert sorted((r.extract_id, r.page, r.http_status, r.body, r.transport_error) for r in got) == rows
+
+
+def numbered_pages(request, page, chunk_size, arg):
+    """A made-up service whose reports have as many pages as their extract is called; some claim other numbers."""
+    n, claimed = map(int, request["extract_id"].split("/"))
+    if page > n:
+        return 500, "beyond the end", None
+    body = {"hasNextChunk": page < n, "totalChunks": claimed, "size": chunk_size, "sent": request["params"]}
+    return 200, json.dumps(body, sort_keys=True), None
+
+
+FEEDS = [("customers", "/c", "paged", "script7", "deploy1", True, 3900, 5, None, True, False),
+         ("purchase_orders", "/p", "wrap", "script8", "deploy2", False, None, None, 30000, True, True)]
+REQUESTS = [("3/3", "customers", "9", {"chunkSize": "25", "script": "old", "lang": "es"}), ("4/2", "customers", None, {"chunkSize": ""}),
+            ("2/9", "customers", None, {}), ("9/9", "customers", None, {}), ("1/1", "customers", None, {}),
+            ("7/7", "purchase_orders", "", {"chunkSize": "10"}), ("8/8", "unknown", "3", {"a": "b"})]
+
+
+def asked(spark):
+    requests = spark.createDataFrame([(*r, dt.datetime(2026, 1, 5), None) for r in REQUESTS], EXTRACT_REQUESTS)
+    return requests, spark.createDataFrame(FEEDS, REPORT_FEEDS)
+
+
+def test_settings_of_requests(spark):
+    found = {r.extract_id: tuple(r)[2:] for r in request_settings(*asked(spark)).collect()}
+    assert found["3/3"] == ("script7", "deploy1", None, "25", 5, None, True)
+    assert found["4/2"] == found["2/9"] == ("script7", "deploy1", None, "3900", 5, None, True)
+    assert found["7/7"] == ("script8", "deploy2", "2", None, None, 30000, True)
+    assert found["8/8"] == (None,) * 7
+    sent = {r.extract_id: r.params for r in bind_settings(*asked(spark)).collect()}
+    assert sent["3/3"] == {"script": "script7", "deploy": "deploy1", "chunkSize": "25", "lang": "es"}
+    assert sent["7/7"] == {"script": "script8", "deploy": "deploy2", "subsidiary": "2"} and sent["8/8"] == {"a": "b"}
+
+
+def test_data_source_reads_the_pages_that_fetch_walks(spark):
+    transport = f"{__name__}:numbered_pages"
+    requests = bind_settings(*asked(spark)).where("feed = 'customers'").cache()
+    page = lambda r: (r.extract_id, r.page, r.http_status, r.body)
+    walked = sorted(map(page, fetch(requests, transport, concurrency=2, paged=True).collect()))
+    assert [p[:2] for p in walked if p[0] in ("9/9", "4/2")] == [(e, n) for e, last in (("4/2", 4), ("9/9", 5)) for n in range(1, last + 1)]
+    assert {json.loads(p[3])["size"] for p in walked if p[0] == "3/3"} == {25}
+    read = [page(r) for request in requests.collect() for r in read_paged(spark, request.asDict(), transport).collect()]
+    assert sorted(read) == walked
