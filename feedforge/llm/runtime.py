@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.session import scratch_path, ship_package
+from feedforge.session import ship_package, stored
 
 BATCH_ROWS = 1000
+__all__ = ["documents", "prepare", "stored"]
 _ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -18,17 +19,6 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_ROWS, str(BATCH_ROWS))
 
 
-def stored(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
-    """Write a frame below the shared checkpoint folder and read it back.
-
-    Later steps then start from files that survive lost executors, and costly work before
-    them runs once.
-    """
-    path = scratch_path(spark, name)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only ``doc_id long, text string``, whatever else the table has."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
