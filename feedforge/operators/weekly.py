@@ -192,3 +192,16 @@ def wide_matrix(matrix: DataFrame, key: str = "extract_id") -> DataFrame:
     return rows.select(
         key, "category_order", LABEL_COLUMN, *[F.try_element_at("_cells", F.lit(w)).alias(w) for w in names]
     )
+
+
+def wide_lines(matrix: DataFrame) -> DataFrame:
+    """The matrix in wide lines: ``extract_id, category_order, categoriaCuenta, weeks, amounts``.
+
+    ``weeks`` holds the extract's own week columns in the order in which they first came, and
+    ``amounts`` the line's values in that order. Column names stay data, so there may be any
+    number of weeks and each extract has its own.
+    """
+    cell = F.when(F.col("week").isNotNull(), F.struct("first_pos", "week", "amount"))
+    lines = matrix.groupBy("extract_id", "category_order", LABEL_COLUMN).agg(F.array_sort(F.collect_list(cell)).alias("cells"))
+    values = lambda name: F.transform("cells", lambda c: c[name]).alias({"week": "weeks", "amount": "amounts"}[name])
+    return lines.select("extract_id", "category_order", LABEL_COLUMN, values("week"), values("amount"))

@@ -257,6 +257,11 @@ def cash_inflow_wide(spark: SparkSession, data_dir: str, extract_id: str) -> Dat
     return weekly.wide_matrix(fd.weekly_matrix(relay, ["cash_inflow"]))
 
 
+def cash_inflow_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide lines of every successful cash_inflow extract, each with its own weeks."""
+    return weekly.wide_lines(fd.weekly_matrix(fd.Relay(spark, data_dir), ["cash_inflow"]))
+
+
 # -- counts and exports ----------------------------------------------------------------
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:

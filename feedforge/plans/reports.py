@@ -117,6 +117,37 @@ def sales_lines_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_lines(fd.Relay(spark, data_dir))
 
 
+def reconcile_sides(candidates: DataFrame) -> DataFrame:
+    """Per month, the lines that the periodic and the cumulative sales feeds sent, and where they differ.
+
+    The winning record of either side, and of both, comes from one aggregation per line.
+    """
+    order = F.struct("requested_at", "extract_id", "page", "pos")
+    cumulative = F.col("feed").isin(*SALES_PAGED_FEEDS)
+    amount = F.struct("amount")  # so that a line without an amount differs from none
+    lines = candidates.groupBy("document", "line").agg(
+        F.max_by("sale_date", order).alias("sale_date"),
+        F.max_by(amount, F.when(~cumulative, order)).alias("periodic"),
+        F.max_by(amount, F.when(cumulative, order)).alias("cumulative"),
+    )
+    periodic, both = F.col("cumulative").isNull(), F.col("periodic").isNotNull() & F.col("cumulative").isNotNull()
+    only_cumulative = F.col("periodic").isNull()
+    total = lambda side, name: F.coalesce(F.sum(F.when(side, F.col(name)["amount"])), F.lit(0)).cast("decimal(22,3)")
+    return lines.groupBy(_month(F.col("sale_date")).alias("month")).agg(
+        F.count_if(both).alias("both_sides"),
+        F.count_if(both & ~F.col("periodic.amount").eqNullSafe(F.col("cumulative.amount"))).alias("differing"),
+        F.count_if(periodic).alias("periodic_only"),
+        F.count_if(only_cumulative).alias("cumulative_only"),
+        total(periodic, "periodic").alias("periodic_only_amount"),
+        total(only_cumulative, "cumulative").alias("cumulative_only_amount"),
+    )
+
+
+def sales_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that only the periodic or only the cumulative sales feeds sent, and differing amounts."""
+    return reconcile_sides(sales_line_candidates(fd.Relay(spark, data_dir)))
+
+
 def _month(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM")
 

@@ -116,3 +116,15 @@ def write_chunk_files(blocks: DataFrame, path: str) -> None:
         .partitionBy("feed", "extract_id", "page")
         .text(path)
     )
+
+
+def write_wide_tables(lines: DataFrame, path: str) -> None:
+    """One CSV file per extract (``extract_id=<id>``): a header with its weeks, then its categories."""
+    quoted = lambda text: F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    joined = lambda first, rest: F.array_join(F.concat(F.array(first), rest), ",")
+    header = joined(F.lit(f'"{LABEL_COLUMN}"'), F.transform("weeks", quoted))
+    row = joined(quoted(F.col(LABEL_COLUMN)), F.transform("amounts", lambda a: F.coalesce(a.cast("string"), F.lit(""))))
+    head = lines.where("category_order = 1").select("extract_id", F.lit(0).alias("place"), header.alias("value"))
+    rows = head.unionByName(lines.select("extract_id", F.col("category_order").alias("place"), row.alias("value")))
+    ordered = rows.repartition("extract_id").sortWithinPartitions("extract_id", "place").drop("place")
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("extract_id").text(path)
