@@ -16,7 +16,8 @@ suffixes have no partner. So the work is done in four steps, each dealt over the
 4. Each document gets its spans and is cut.
 
 Batches and buckets have a fixed size, so their number grows with the corpus. A passage that
-very many documents share adds a few bytes per batch to a bucket, not its text.
+very many documents share is sent by each batch for its first document only; the others of the
+batch lose it in any case.
 """
 
 from __future__ import annotations
@@ -119,6 +120,13 @@ def sort_suffixes(data: np.ndarray, total: np.ndarray, start: np.ndarray, group:
     return order
 
 
+def equal_strings(data: np.ndarray, one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether the strings of ``LEAST`` bytes at ``one`` are those at ``other``, byte by byte."""
+    span = np.arange(LEAST)
+    parts = np.array_split(np.arange(len(one)), len(one) // 100_000 + 1)
+    return all((data[one[p, None] + span] == data[other[p, None] + span]).all() for p in parts)
+
+
 def smallest_owner(data: np.ndarray, length: np.ndarray, anchor: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """For every string start of distinct stretches, the smallest owner of an equal string.
 
@@ -137,6 +145,18 @@ def smallest_owner(data: np.ndarray, length: np.ndarray, anchor: np.ndarray, own
         # A string whose hash no other has needs no place in the order.
         slot = (value & np.uint64((1 << 22) - 1)).astype(np.int64)
         partnered = np.flatnonzero(np.bincount(slot, minlength=1 << 22)[slot] > 1)
+        # Text like "ha ha ha" makes long stretches of few different strings; each is sorted once.
+        within = partnered[starts[stretch[partnered]] > LEAST - ANCHOR + 1]
+        within = within[np.lexsort((value[within], stretch[within]))]
+        again = np.append(False, (value[within[1:]] == value[within[:-1]]) & (stretch[within[1:]] == stretch[within[:-1]]))[: len(within)]
+        first_of = within[np.maximum.accumulate(np.where(again, 0, np.arange(len(within))))]
+        repeats, originals = within[again], first_of[again]
+        if not equal_strings(data, at[repeats], at[originals]):
+            seed += 1
+            continue
+        alone = np.ones(len(at), bool)
+        alone[repeats] = False
+        partnered = partnered[alone[partnered]]
         key = anchor[stretch[partnered]] ^ (value[partnered] >> np.uint64(48))
         partnered = partnered[np.argsort(key, kind="stable")]
         key = np.sort(key)
@@ -150,13 +170,11 @@ def smallest_owner(data: np.ndarray, length: np.ndarray, anchor: np.ndarray, own
         one, other = at[order[:-1]], at[order[1:]]
         same = common_extension(total, powers(len(total), inverse_base()), one, other) >= LEAST
         pairs = np.flatnonzero(same)
-        real = np.concatenate(
-            [(data[one[p, None] + np.arange(LEAST)] == data[other[p, None] + np.arange(LEAST)]).all(axis=1) for p in np.array_split(pairs, len(pairs) // 100_000 + 1)]
-        )
-        if real.all():
+        if equal_strings(data, one[pairs], other[pairs]):
             first = np.flatnonzero(np.append(True, ~same))
             least = np.minimum.reduceat(owner[stretch[order]], first)
             result[order] = np.repeat(least, np.diff(np.append(first, len(order))))
+            result[repeats] = result[originals]
             return result
         seed += 1  # unequal bytes with equal hashes: sort by other hashes
 
@@ -225,6 +243,11 @@ def _send_stretches(buckets: int):
         shared = np.unique((bucket << np.uint64(32)) | low)
         columns = [[] for _ in names]
         ids = texts["doc_id"].to_numpy()
+
+        def add(bucket: int, *values: bytes) -> None:
+            for column, value in zip(columns, (bucket, key[0].as_py(), *values), strict=True):
+                column.append(value)
+
         for first_row, _, data, offsets in slices(texts["text"]) if len(shared) else ():
             start, starts, row, anchor = anchored_runs(data, offsets)
             bucket = (anchor >> np.uint64(32)) % np.uint64(buckets)
@@ -233,30 +256,50 @@ def _send_stretches(buckets: int):
             start, length, row, anchor, bucket = start[mine], starts[mine] + LEAST - 1, row[mine], anchor[mine], bucket[mine]
             position, doc = start - offsets[row], ids[first_row + row]
             order, there, bounds = _by_bucket(bucket)
+            # A document loses a stretch that an earlier one of its batch has, whatever others have.
+            known_repeats = [np.zeros(0, np.int64)]
             for number, a, b in zip(there.tolist(), bounds[:-1], bounds[1:], strict=True):
                 own = order[a:b]
                 text, ends = gather(data, start[own], length[own]).tobytes(), np.cumsum(length[own]).tolist()
                 known: dict[bytes, int] = {}  # equal stretches are sent once
                 stretch = [known.setdefault(text[x:y], len(known)) for x, y in zip([0, *ends], ends)]
+                stretch = np.array(stretch)
                 once = own[np.unique(stretch, return_index=True)[1]]
-                numbers = ((length[once], "<i4"), (anchor[once] & _LOW, "<u4"), (stretch, "<i4"), (doc[own], "<i8"), (position[own], "<i8"))
-                values = (number, key[0].as_py(), b"".join(known), *(np.asarray(x).astype(kind).tobytes() for x, kind in numbers))
-                for column, value in zip(columns, values, strict=True):
-                    column.append(value)
+                smallest = np.full(len(once), np.iinfo(np.int64).max)
+                np.minimum.at(smallest, stretch, doc[own])
+                sent = doc[own] == smallest[stretch]
+                known_repeats.append(own[~sent])
+                own = own[sent]
+                numbers = ((length[once], "<i4"), (anchor[once] & _LOW, "<u4"), (stretch[sent], "<i4"), (doc[own], "<i8"), (position[own], "<i8"))
+                add(number, b"".join(known), *(np.asarray(x).astype(kind).tobytes() for x, kind in numbers))
+            own = np.concatenate(known_repeats)
+            if len(own):
+                add(-1 - key[0].as_py(), b"", length[own].astype("<i4").tobytes(), b"", b"", doc[own].astype("<i8").tobytes(), position[own].astype("<i8").tobytes())
         kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 6]
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     return run
 
 
+def _spans_per_batch(batch: np.ndarray, doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Table:
+    order, there, bounds = _by_bucket(batch)
+    pack = lambda x: pa.array([x[order[a:b]].astype("<i8").tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+    return pa.table([pa.array(there, pa.int64()), pack(doc), pack(start), pack(end)], ["batch", "doc", "start", "end"])
+
+
 def _find_repeats(key: tuple, sent: pa.Table) -> pa.Table:
-    """Spans ``doc, start, end`` that an earlier document has, per batch."""
+    """Spans ``doc, start, end`` that an earlier document has, per batch.
+
+    A bucket below 0 holds the spans that a batch already knows.
+    """
     length, counts = _numbers(sent["lengths"], "<i4")
     anchor, _ = _numbers(sent["anchors"], "<u4")
     stretch, uses = _numbers(sent["stretch"], "<i4")
     doc, _ = _numbers(sent["doc"], "<i8")
     position, _ = _numbers(sent["start"], "<i8")
     length = length.astype(np.int64)
+    if key[0].as_py() < 0:
+        return _spans_per_batch(np.repeat(sent["batch"].to_numpy(), counts), doc, position, position + length)
     stretch = stretch + np.repeat(np.cumsum(counts) - counts, uses)
     batch = np.repeat(sent["batch"].to_numpy(), uses)
 
@@ -288,10 +331,7 @@ def _find_repeats(key: tuple, sent: pa.Table) -> pa.Table:
     new = np.append(True, (use[1:] != use[:-1]) | (where[1:] != where[:-1] + 1)) if len(use) else np.zeros(0, bool)
     last = np.append(new[1:], True) if len(use) else new
     spans.append((batch[use[new]], doc[use[new]], where[new], where[last] + LEAST))
-    batch, doc, start, end = (np.concatenate(x) for x in zip(*spans, strict=True))
-    order, there, bounds = _by_bucket(batch)
-    pack = lambda x: pa.array([x[order[a:b]].astype("<i8").tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
-    return pa.table([pa.array(there, pa.int64()), pack(doc), pack(start), pack(end)], ["batch", "doc", "start", "end"])
+    return _spans_per_batch(*(np.concatenate(x) for x in zip(*spans, strict=True)))
 
 
 def merged_spans(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

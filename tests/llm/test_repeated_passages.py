@@ -32,6 +32,7 @@ def made_up_documents():
     texts = [None, "", "short", edge, edge, edge[:-1], "x" + edge, edge + "y", edge[1:] + "z", "a" * 300, "b" + "a" * 200, "ab" * 90, "ba" * 70]
     texts += [some(rng.randrange(200)) + passage[rng.randrange(200) : 200 + rng.randrange(200)] + some(rng.randrange(99)) for _ in range(150)]
     texts += [passage] * 20 + [passage[:100] + some(1) + passage[101:] for _ in range(20)]
+    texts += [some(rng.randrange(40)) + "Is on he. " * rng.randrange(8, 60) + some(rng.randrange(40)) for _ in range(40)]
     rng.shuffle(texts)
     return [(i * 2 - 40, t) for i, t in enumerate(texts)]
 
