@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedforge.llm.runtime import prepare
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title iframe object svg canvas audio video datalist".split())
+UNSEEN = frozenset("head script style template noscript title iframe object defs desc metadata canvas audio video datalist".split())
 RAW = frozenset("script style textarea title iframe noscript".split())  # no tags inside
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())  # blank line around
 LINES = frozenset(
@@ -50,37 +50,76 @@ _ATTRIBUTE = re.compile(r"([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)|'([^']*+)|
 _MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
 _BLANK = re.compile(r"[ \t\n\r\f]+")
 _BREAK, _GAP, _FIXED = "\x01", "\x02", "\x03"  # new line, blank line, space that stays
+_ITEM, _FENCE = "\x04", "\x05"  # after a list mark, where its text joins on; and where it doesn't
 _MARKS = re.compile("[\x00-\x08\x0b\x0e-\x1f]")
 
 
-def _hides(attrs: str) -> bool:
-    """Whether these attributes keep an element from being shown."""
-    if not _MAY_HIDE.search(attrs):
-        return False
+def _attributes(attrs: str) -> dict[str, str]:
     found: dict[str, str] = {}
     for name, *values in _ATTRIBUTE.findall(attrs):
         found.setdefault(name.lower(), "".join(values))  # the first of a name counts
+    return found
+
+
+def _shown(attrs: str) -> tuple[bool, str]:
+    """Whether these attributes let an element be displayed, and the visibility they set, if any."""
+    if not _MAY_HIDE.search(attrs):
+        return True, ""
+    found = _attributes(attrs)
     style = {"display": "none"} if "hidden" in found else {}
     declarations = unescape(found.get("style", "")).lower().split(";")
     for declaration in sorted(declarations, key=lambda x: "!" in x):  # the last counts, important ones before others
         name, _, value = declaration.partition(":")
         if value := value.split("!")[0].strip():
             style[name.strip()] = value
-    return style.get("display") == "none" or style.get("visibility") == "hidden"
+    return style.get("display") != "none", style.get("visibility", "")
+
+
+def _spans(attrs: str) -> tuple[int, int]:
+    """Columns and rows that a cell covers."""
+    if "span" not in attrs.lower():
+        return 1, 1
+    found = _attributes(attrs)
+    number = lambda name: int(value) if (value := found.get(name, "").strip()).isascii() and value.isdigit() and len(value) < 6 else 1
+    return min(max(number("colspan"), 1), 1000), max(number("rowspan"), 1)
 
 
 def _laid_out(parts: list[str]) -> str:
     """Parts with their marks turned into line ends, without blank edges."""
     text = _BLANK.sub(" ", "".join(parts))
+    text = re.sub(f"{_ITEM}[ {_BREAK}{_GAP}]*", "", text).replace(_FENCE, "")
     text = re.sub(f" ?([{_BREAK}{_GAP}][ {_BREAK}{_GAP}]*)", lambda m: "\n\n" if _GAP in m[1] else "\n", text)
     return text.strip(" \n")
 
 
-def _table(rows: list[list[str]]) -> str:
-    """Cells padded to columns, each row on a line."""
-    rows = [[cell.replace("\n\n", "\n").replace("\n", " / ") for cell in row] for row in rows if row]
-    widths = [max(len(row[i]) for row in rows if len(row) > i) for i in range(max(map(len, rows), default=0))]
-    lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in rows]
+def _table(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Cells ``(text, columns, rows)`` padded to the columns where they stand, each row on a line."""
+    placed, covered = [], {}  # covered: columns taken by cells from above, and for how many rows yet
+    for row in filter(None, rows):
+        line, at, next_covered = [], 0, {c: n - 1 for c, n in covered.items() if n > 1}
+        for cell, columns, deep in row:
+            while at in covered:
+                at += 1
+            line.append((at, columns, cell.replace("\n\n", "\n").replace("\n", " / ")))
+            if deep > 1:
+                next_covered.update(dict.fromkeys(range(at, at + columns), deep - 1))
+            at += columns
+        placed.append(line)
+        covered = next_covered
+    widths: dict[int, int] = {}
+    for at, columns, cell in sorted((x for line in placed for x in line), key=lambda x: x[1]):
+        inside = sum(widths.get(c, 0) for c in range(at, at + columns)) + 2 * (columns - 1)
+        widths[at + columns - 1] = widths.get(at + columns - 1, 0) + max(0, len(cell) - inside)
+    begins, total = [], 0
+    for c in range(max(widths, default=-1) + 1):
+        begins.append(total)
+        total += widths.get(c, 0) + 2
+    lines = []
+    for line in placed:
+        text = ""
+        for at, _, cell in line:
+            text = text.ljust(begins[at]) + cell
+        lines.append(text.rstrip())
     return _BREAK.join(line.replace(" ", _FIXED) for line in lines)
 
 
@@ -91,12 +130,14 @@ class _Page:
         self.open: list[str] = []
         self.count: dict[str, int] = {}
         self.boxes: list[list[str]] = [[]]
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[list[list[tuple[str, int, int]]]] = []
+        self.spans: list[tuple[int, int]] = []  # of open cells
+        self.invisible: list[bool] = []  # for each open element
         self.lists: list[int | None] = []  # next number, or None for marks
         self.unseen = 0  # depth at which hidden content began, from 1
 
     def write(self, text: str) -> None:
-        if not self.unseen:
+        if not self.unseen and not (self.invisible and self.invisible[-1]):
             self.boxes[-1].append(text)
 
     def space(self, name: str) -> None:
@@ -110,7 +151,7 @@ class _Page:
         if self.open and self.open[-1] == "head":
             self.close(len(self.open) - 1)
 
-    def start(self, name: str, hidden: bool) -> None:
+    def start(self, name: str, attrs: str = "") -> None:
         if name not in IN_HEAD:
             self.end_head()
         while (at := self.omitted_end(name)) is not None:
@@ -119,15 +160,19 @@ class _Page:
             self.write(_BREAK)
             return
         if name in ("ul", "ol", "menu"):
+            self.write(_FENCE)
             self.space(name)
             self.lists.append(1 if name == "ol" else None)
         else:
             self.space(name)
         if name in VOID:
             return
+        displayed, visibility = _shown(attrs) if attrs else (True, "")
+        above = bool(self.invisible) and self.invisible[-1]
         self.open.append(name)
+        self.invisible.append(visibility in ("hidden", "collapse") or (above and visibility != "visible"))
         self.count[name] = self.count.get(name, 0) + 1
-        if not self.unseen and (hidden or name in UNSEEN):
+        if not self.unseen and (not displayed or name in UNSEEN):
             self.unseen = len(self.open)
         if name == "table":
             self.tables.append([])
@@ -135,9 +180,10 @@ class _Page:
             self.tables[-1].append([])
         elif name in ("td", "th"):
             self.boxes.append([])
+            self.spans.append(_spans(attrs))
         elif name == "li":
             number = self.lists[-1] if self.lists else None
-            self.write(_FIXED * (2 * max(len(self.lists) - 1, 0)) + (f"{number}. " if number else "- "))
+            self.write(_FIXED * (2 * max(len(self.lists) - 1, 0)) + (f"{number}. " if number else "- ") + _ITEM)
             if number:
                 self.lists[-1] = number + 1
 
@@ -166,13 +212,16 @@ class _Page:
         """Close all elements from the one at this depth on."""
         while len(self.open) > at:
             name = self.open.pop()
+            if name == "li":
+                self.write(_FENCE)
+            self.invisible.pop()
             self.count[name] -= 1
             if name in ("td", "th"):
-                cell = _laid_out(self.boxes.pop())
+                cell, spans = _laid_out(self.boxes.pop()), self.spans.pop()
                 if not self.unseen:
                     if self.tables:
                         self.tables[-1] = self.tables[-1] or [[]]
-                        self.tables[-1][-1].append(cell)
+                        self.tables[-1][-1].append((cell, *spans))
                     else:
                         self.write(cell.replace("\n", _BREAK) + " ")
             elif name == "table":
@@ -204,8 +253,7 @@ def render(html: str | None) -> str:
             if tag["end"]:
                 page.end(name)
                 continue
-            attrs = tag["attrs"]
-            page.start(name, bool(attrs) and _hides(attrs))
+            page.start(name, tag["attrs"] or "")
             if name in RAW:
                 close = re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE).search(html, at)
                 if not page.unseen:

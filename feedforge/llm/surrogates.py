@@ -35,11 +35,21 @@ FIRST_NAMES = {
     "f": "Alice Anna Carla Clara Elena Emma Eva Helen Ines Julia Laura Lucia Maria Marie Nina Nora Paula Rosa Sara Sofia".split(),
     "m": "Adam Anton Bruno Carlos Daniel David Emil Felix Hugo Jan John Jonas Karl Lucas Marco Martin Oscar Paul Peter Thomas".split(),
 }
+# Capitalised words that follow a title or a first name without being one.
+NO_NAMES = frozenset(
+    "January February March April May June July August September October November December "
+    "Jan Feb Mar Apr Jun Jul Aug Sep Sept Oct Nov Dec Monday Tuesday Wednesday Thursday Friday Saturday Sunday "
+    "Mon Tue Wed Thu Fri Sat Sun Account Administrator Analyst Architect Assistant Associate Business Consultant Data Designer "
+    "Developer Director Engineer Executive Finance Financial Hardware Lead Manager Marketing Officer Operations Product Program "
+    "Programmer Project Quality Research Researcher Sales Scientist Security Service Software Specialist Support System Systems "
+    "Technical Technician Technology America Asia Africa Australia Canada China England Europe France Germany India Italy Japan "
+    "Mexico Spain Universe World University College School Street Avenue Road Hotel Park Hospital Church The And".split()
+)
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 
 _NAME = r"[^\W\d_a-zßàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿа-яёα-ωά-ώ][^\W\d_]+(?:[-'’][^\W\d_]+)?"
 _PATTERNS = {
-    "key": r"(?i:\b(?:api[_-]?key|access[_-]?key|auth[_-]?token|token|secret|password|passwd|pwd)\b[\"']?\s*[:=]\s*[\"']?)(?P<key_value>[^\s\"',;<>|]{8,})"
+    "key": r"(?i:\b(?:api[_-]?key|access[_-]?key|auth[_-]?token|token|secret|password|passwd|pwd)\b[\"']?\s*[:=]\s*[\"']?)(?P<key_value>(?=[^\s\"',;<>|]{4,}?\d|[^\s\"',;<>|]{8})[^\s\"',;<>|]{5,})"
     r"|\b(?P<key_form>AKIA[0-9A-Z]{16}|gh[pousr]_\w{36}|sk-[\w-]{20,})",
     "mail": r"(?P<mail_value>[\w.+%-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63})+)",
     "network": r"(?<![\w.])(?P<network_value>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\w|\.\d)",
@@ -64,8 +74,8 @@ _PERSON = re.compile(
 # Words and initials that may be a known name, with the places where a shorter one may end.
 _MENTION = re.compile(rf"\b({_INITIAL}\w*)([-'’]\w+)?" + r"(\.? \w+|\.\w+)?([-'’]\w+)?" * 7)
 _WORD = re.compile(r"\w+")
-_VOWELS = ("aeiou", "аеиоу", "αεηιο")
-_CONSONANTS = ("bcdfghjklmnpqrstvwxyz", "бвгджзклмнпрст", "βγδζθκλμνξπρστ")
+_VOWELS = ("aeiou", "аеиоу", "αεηιο", "àáâãäåąèéêëęìíîïòóôõöøőùúûüű")
+_CONSONANTS = ("bcdfghjklmnpqrstvwxyz", "бвгджзклмнпрст", "βγδζθκλμνξπρστ", "çćčďđğłñńňřśšşťźžż")
 
 
 _ENTITIES = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
@@ -212,6 +222,13 @@ def _entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _person_name(words: str) -> str:
+    """The words up to the first that is no name."""
+    found = words.split(" ")
+    end = next((i for i, word in enumerate(found) if word in NO_NAMES), len(found))
+    return " ".join(found[:end])
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, int]:
     """The text with surrogates, and how many entities it had."""
     given: dict[tuple[str, str], str] = {}
@@ -230,22 +247,27 @@ def replace_entities(text: str, key: bytes) -> tuple[str, int]:
 
     entities = _entities(text) if _WORTH_A_LOOK.search(text) else []
     if entities:
-        there = {text[start:end] for _, start, end in entities}
+        # One mailbox is one entity, however its address is written.
+        plain = lambda kind, entity: entity.lower() if kind == "mail" else entity
+        there = {plain(kind, text[start:end]) for kind, start, end in entities}
         parts, done = [], 0
         for kind, start, end in entities:
-            parts += text[done:start], draw(kind, text[start:end], lambda x, k=kind: surrogate(k, x, key), there.__contains__)
+            parts += text[done:start], draw(kind, plain(kind, text[start:end]), lambda x, k=kind: surrogate(k, x, key), there.__contains__)
             done = end
         text = "".join([*parts, text[done:]])
     count = len(entities)
     persons: dict[str, str] = {}
     for match in _PERSON.finditer(text):
-        name, gender = match["name"] or match["untitled"], _GENDER.get(match["title"], "")
-        persons[name] = gender or persons.get(name, "")
+        name, gender = _person_name(match["name"] or match["untitled"]), _GENDER.get(match["title"], "")
+        if name and (match["title"] or " " in name):
+            persons[name] = gender or persons.get(name, "")
     if persons:
         words = set(_WORD.findall(text))
         names: dict[str, str] = {}
         for name, gender in persons.items():
             new = draw("person", name, lambda x, g=gender: person_surrogate(x, g, key), lambda x: words.issuperset(_WORD.findall(x)))
+            if new == name:  # a script without surrogates
+                continue
             names[name] = new
             old_words, new_words = (re.split(r"[ .]+", x) for x in (name, new))
             for old, other in list(zip(old_words, new_words, strict=True))[min(1, len(old_words) - 1) :]:

@@ -27,6 +27,12 @@ from feedforge.llm.page_text import render, render_pages
         ("</td></p>1 < 2 <b", "1 < 2"),
         ("<textarea><b>kept</b></textarea>", "<b>kept</b>"),
         ("<td>loose</td> cell", "loose cell"),
+        ("<ul><li><p>one</p><p>two</p></li><li></li><li><div>three</div></ul>", "- one\n\ntwo\n\n-\n- three"),
+        ("<ol><li><ul><li>in</ul></ol>", "1.\n  - in"),
+        ("<table><tr><td colspan=2>wide<td>c<tr><td>a<td rowspan='2'>b<td>c<tr><td>a2<td>c2</table>", "wide   c\na   b  c\na2     c2"),
+        ("<table><tr><td colspan=2>a long heading<tr><td>1<td>2</table>", "a long heading\n1  2"),
+        ("<svg><title>no</title><defs>no</defs><text>label</text></svg>", "label"),
+        ("a<div style='visibility:hidden'>b<b style='visibility: visible'>c</b>d</div>e", "a\nc\ne"),
     ],
 )
 def test_layout(html, text):

@@ -108,3 +108,21 @@ def test_a_table(spark):
     assert [(r.doc_id, r.n_replaced) for r in found] == [(1, 1), (2, 0), (3, 0), (3, 1)]
     assert found[1].text is None and found[0].text.split(" ")[-1] == found[3].text
     assert not replace_personal_data(spark, docs.limit(0)).collect()
+
+
+@pytest.mark.parametrize("text", ["Jan Feb Mar Apr", "Sr Software Engineer wanted. Engineer!", "Miss America won in America", "Martin Sales, Paul Street", "token: none"])
+def test_ordinary_words_stay(text):
+    assert replace_entities(text, KEY) == (text, 0)
+
+
+def test_one_mailbox_has_one_surrogate():
+    # Made-up addresses.
+    new, count = replace_entities("Ann.Lee@x.example.com, ann.lee@x.example.com; Maria Lopez Manager", KEY)
+    first, second = re.fullmatch(r"(\S+), (\S+); [A-Z][a-z]+ [A-Z][a-z]{4} Manager", new).groups()
+    assert first == second and "lee" not in first and count == 3
+
+
+def test_marked_letters_and_short_secrets_are_replaced():
+    # A made-up name and secret.
+    new, count = replace_entities("Mr. Łąś Żółć has token: hunter2", KEY)
+    assert count == 2 and not {"Łąś", "Żółć", "hunter2"} & set(new.split()) and re.fullmatch(r"Mr\. \w{3} \w{4} has token: [a-z]{6}\d", new)
