@@ -205,7 +205,7 @@ def _build(key: tuple, turns: pa.Table) -> pa.Table:
     columns = [
         np.full(n, key[0].as_py()), np.arange(n), rows["until"], rows["up"], keys[source, 0].view(np.int64), keys[source, 1].view(np.int64),
         depth, length[source], rows["n"], rows["first"],
-    ]
+    ]
     names = [field.split()[0] for field in _LOCAL.split(", ")]
     return pa.table([*(pa.array(c, pa.int64()) for c in columns), pa.array(rows["ended"], pa.list_(pa.int64()))], names)
 
@@ -265,7 +265,7 @@ def prefix_trie(spark: SparkSession, turns: DataFrame, conversations: DataFrame
     nodes = nodes.select(
         "batch", "at", "until", "up", "depth", "chars", "n", "n_ended", "ended",
         F.col("owner.conv_id").alias("conv_id"), (F.col("owner.batch") == F.col("batch")).alias("counted"),
-    )
+    )
     schema = "conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, ended array<long>"
     parts = stored(spark, nodes.groupBy("batch").applyInArrow(_sum_up, schema), "parts")
     kept = [F.max(c).alias(c) for c in ("parent_conv_id", "n_convs")]

@@ -23,7 +23,7 @@ def plain_trie(conversations):
         rows.append((
             min(convs), len(prefix), min(members[prefix[:-1]]) if prefix else None, len(convs), len(children(prefix)),
             sum(not children(p) for p in below), saved, hashlib.sha256(ends.encode()).hexdigest(),
-        ))
+        ))
     return sorted(rows)
 
 

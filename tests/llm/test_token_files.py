@@ -19,7 +19,7 @@ def tokenizer():
 ODD = [
     None, "", " ", "\n\n", "word", " a  b\t\tc \n\n d ", "x\x1c y\x85\xa0 z　​ !\x1c!", "it's we'll 'tis  's", "日本語 テキスト", "<|endoftext|> end",
     " " * 3000 + "x" + "\n" * 2000, "q" * 5000, "🎉🎉 ᠎ é́",
-]
+]
 
 
 def test_units_encode_like_whole_texts(tokenizer):
