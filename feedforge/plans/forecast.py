@@ -90,7 +90,7 @@ def predict(series: DataFrame) -> DataFrame:
         "_days": days(_weeks(F.col("history"), "week")),
         "_amounts": _weeks(F.col("history"), "amount"),
         "_targets": days(F.col("targets")),
-    }).drop("history", "targets")
+    }).drop("history", "targets")
     kept = [c for c in series.columns if not c.startswith("_")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +162,7 @@ def withheld_forecasts(receipts: DataFrame, weeks: int = WITHHELD_WEEKS) -> Data
         .groupBy(*key, "week").agg(F.max("amount").alias("amount"))
         .groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("week", "amount"))).alias("all_weeks"))
         .where(F.size("all_weeks") > weeks)
-    )
+    )
     history = F.slice("all_weeks", F.lit(1), F.size("all_weeks") - weeks)
     series = series.select(*key, history.alias("history"), F.slice("all_weeks", -weeks, weeks).alias("withheld"))
     n = F.size("history")

@@ -79,7 +79,7 @@ def test_reconciliation_of_sales_feeds(spark):
     sent = [
         ("a", 1, p, 1, "1.5"), ("a", 1, c, 2, "1.5"), ("a", 1, p, 0, "9"), ("b", None, p, 1, None), ("b", None, c, 1, None), ("c", 1, p, 1, None), ("c", 1, c, 1, "0"),
         ("d", 1, p, 1, "2"), ("d", 2, p, 1, None), ("e", 1, c, 1, "3"), ("e", 1, c, 2, "4"),
-    ]
+    ]
     rows = [(d, n, dt.date(2026, 1, 5), f, dt.datetime(2026, 1, 1 + t), "x", 1, i, Decimal(a) if a else None) for i, (d, n, f, t, a) in enumerate(sent)]
     schema = "document string, line int, sale_date date, feed string, requested_at timestamp, extract_id string, page int, pos int, amount decimal(20,3)"
     found = reports.reconcile_sides(spark.createDataFrame(rows, schema)).collect()

@@ -63,7 +63,7 @@ FEEDS = [("customers", "/c", "paged", "script7", "deploy1", True, 3900, 5, None,
          ("purchase_orders", "/p", "wrap", "script8", "deploy2", False, None, None, 30000, True, True)]
 REQUESTS = [("3/3", "customers", "9", {"chunkSize": "25", "script": "old", "lang": "es"}), ("4/2", "customers", None, {"chunkSize": ""}),
             ("2/9", "customers", None, {}), ("9/9", "customers", None, {}), ("1/1", "customers", None, {}),
-            ("7/7", "purchase_orders", "", {"chunkSize": "10"}), ("8/8", "unknown", "3", {"a": "b"})]
+            ("7/7", "purchase_orders", "", {"chunkSize": "10"}), ("8/8", "unknown", "3", {"a": "b"})]
 
 
 def asked(spark):

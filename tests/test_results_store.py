@@ -15,7 +15,7 @@ EXTRACTS = [
     ("plain", "sales_regions", None, 0), ("strict", "sales_orders", None, 1), ("wrap", "purchase_orders", "", 2),
     ("ledger", "general_ledger", None, 3), ("people", "partners", None, 4), ("weeks", "cash_inflow", "1", 5),
     ("paged", "customers", None, 60 * 24 * 3), ("late", "sales_regions", None, 7), ("silent", "sales_regions", None, 8),
-]
+]
 PAGES = [
     ("plain", 1, 200, '{"data": [{"a": 1}, {"a": 1}, null]}'),
     ("strict", 1, 200, '{"success": true}'),
@@ -34,7 +34,7 @@ RECORDS = {
     ("wrap", "purchase_orders", 1, 0, "[1,2]"), ("ledger", "general_ledger", 1, 0, '{"x":5}'), ("people", "partners", 1, 0, '{"ID":"7"}'),
     ("weeks", "cash_inflow", 1, 0, '{"2026-01-05":{"totalInflow":2}}'),
     ("paged", "customers", 1, 0, "10"), ("paged", "customers", 1, 1, "11"), ("paged", "customers", 2, 0, "12"),
-}
+}
 MENDED = ("late", "sales_regions", 1, 0, '{"b":2}')
 
 
@@ -55,7 +55,7 @@ def test_store_holds_each_extract_once(spark, data, tmp_path, monkeypatch):
     assert {c for c in counts if c[0] == "errors"} == {("errors", "sales_regions", 2, 2)}
     assert {c[1:] for c in counts if c[0] == "results"} == {
         ("sales_regions", 3, 1), ("purchase_orders", 1, 1), ("general_ledger", 1, 1), ("partners", 1, 1), ("cash_inflow", 3, 1), ("customers", 2, 1),
-    }
+    }
     orders = store.read_results(spark, path, "purchase_orders").select("extract_id", "subsidiary", "record")
     assert rows_of(orders) == {("wrap", "2", "[1,2]")}
 
@@ -114,6 +114,6 @@ def test_integers_are_exact_up_to_the_bigint_limit(spark):
     cases = {
         "9223372036854775807": 2**63 - 1, "-9223372036854775808": -(2**63), "9223372036854775808": None, "12345678901234567.5": None,
         "9007199254740993": 9007199254740993, "1e3": 1000, "5.0": 5, "0.5": None, '"5"': None, "1e300": None, "null": None,
-    }
+    }
     frame = spark.createDataFrame([(t,) for t in cases], "t string").withColumn("v", F.parse_json("t"))
     assert {r.t: r.n for r in frame.select("t", json_int(F.col("v")).alias("n")).collect()} == cases
