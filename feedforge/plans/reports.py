@@ -133,7 +133,7 @@ def reconcile_sides(candidates: DataFrame) -> DataFrame:
     periodic, both = F.col("cumulative").isNull(), F.col("periodic").isNotNull() & F.col("cumulative").isNotNull()
     only_cumulative = F.col("periodic").isNull()
     total = lambda side, name: F.coalesce(F.sum(F.when(side, F.col(name)["amount"])), F.lit(0)).cast("decimal(22,3)")
-    return lines.groupBy(_month(F.col("sale_date")).alias("month")).agg(
+    return lines.groupBy(month_of(F.col("sale_date")).alias("month")).agg(
         F.count_if(both).alias("both_sides"),
         F.count_if(both & ~F.col("periodic.amount").eqNullSafe(F.col("cumulative.amount"))).alias("differing"),
         F.count_if(periodic).alias("periodic_only"),
@@ -148,13 +148,13 @@ def sales_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_sides(sales_line_candidates(fd.Relay(spark, data_dir)))
 
 
-def _month(c: Column) -> Column:
+def month_of(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM")
 
 
 def sales_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by region and month: lines, exact amount and distinct customers."""
-    lines = sales_lines(fd.Relay(spark, data_dir)).withColumn("month", _month(F.col("sale_date")))
+    lines = sales_lines(fd.Relay(spark, data_dir)).withColumn("month", month_of(F.col("sale_date")))
     return lines.groupBy("region", "month").agg(
         F.count("*").alias("lines"),
         F.sum("amount").cast("decimal(20,3)").alias("amount"),
@@ -165,7 +165,7 @@ def sales_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_region_item_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by region, item and month: lines, quantity and amount."""
     lines = sales_lines(fd.Relay(spark, data_dir)).where(F.col("item").isNotNull())
-    lines = lines.withColumn("month", _month(F.col("sale_date")))
+    lines = lines.withColumn("month", month_of(F.col("sale_date")))
     return lines.groupBy("region", "item", "month").agg(
         F.count("*").alias("lines"),
         F.sum("quantity").cast("bigint").alias("quantity"),
@@ -178,7 +178,7 @@ def sales_region_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = sales_lines(fd.Relay(spark, data_dir)).where(
         F.col("region").isNotNull() & F.col("sale_date").isNotNull() & F.col("amount").isNotNull()
     )
-    monthly = lines.groupBy("region", _month(F.col("sale_date")).alias("month")).agg(
+    monthly = lines.groupBy("region", month_of(F.col("sale_date")).alias("month")).agg(
         F.sum("amount").cast("decimal(20,3)").alias("amount")
     )
     w = Window.partitionBy("region").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
@@ -191,7 +191,7 @@ def sales_region_item_running_total(spark: SparkSession, data_dir: str) -> DataF
         F.col("region").isNotNull() & F.col("item").isNotNull() & F.col("sale_date").isNotNull()
         & F.col("amount").isNotNull()
     )
-    monthly = lines.groupBy("region", "item", _month(F.col("sale_date")).alias("month")).agg(
+    monthly = lines.groupBy("region", "item", month_of(F.col("sale_date")).alias("month")).agg(
         F.sum("amount").cast("decimal(20,3)").alias("amount"),
         F.sum(F.coalesce(F.col("quantity"), F.lit(0))).cast("bigint").alias("quantity"),
     )
@@ -387,11 +387,17 @@ def opportunities(relay: fd.Relay) -> DataFrame:
         F.when(F.schema_of_variant(prob).rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"),
                F.try_variant_get(prob, "$", "decimal(38,18)")).alias("probability"),
         date_field(v, "Cierre previsto").alias("close_date"),
+        digits_field(v, "Cliente").alias("customer_id"),
     )
     return keep_latest(recs, ["opportunity"], "pos")
 
 
-def _weighted(df: DataFrame) -> Column:
+def open_opportunities(relay: fd.Relay) -> DataFrame:
+    """De-duplicated opportunities that are neither won nor lost."""
+    return opportunities(relay).where(F.col("stage").isNull() | ~F.col("stage").isin(*CLOSED_OPPORTUNITY_STAGES))
+
+
+def weighted_amount() -> Column:
     """Sum of projected x probability / 100, exact, then half away from zero to 5 places.
 
     A product can need more than a decimal's 38 digits, so the probability's whole part, its
@@ -417,18 +423,17 @@ def opportunities_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return o.groupBy("stage", "region").agg(
         F.count("*").alias("opportunities"),
         F.sum("projected").cast("decimal(22,3)").alias("projected"),
-        _weighted(o).alias("weighted"),
+        weighted_amount().alias("weighted"),
     )
 
 
 def opportunities_by_close_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open opportunities by forecast close month: projected and weighted amounts."""
-    o = opportunities(fd.Relay(spark, data_dir))
-    open_ = o.where(F.col("stage").isNull() | ~F.col("stage").isin(*CLOSED_OPPORTUNITY_STAGES))
-    return open_.groupBy(_month(F.col("close_date")).alias("close_month")).agg(
+    open_ = open_opportunities(fd.Relay(spark, data_dir))
+    return open_.groupBy(month_of(F.col("close_date")).alias("close_month")).agg(
         F.count("*").alias("opportunities"),
         F.sum("projected").cast("decimal(22,3)").alias("projected"),
-        _weighted(open_).alias("weighted"),
+        weighted_amount().alias("weighted"),
     )
 
 
@@ -448,6 +453,11 @@ def sales_orders(relay: fd.Relay) -> DataFrame:
     return keep_latest(recs, ["document"], "pos")
 
 
+def open_sales_orders(relay: fd.Relay) -> DataFrame:
+    """De-duplicated sales orders that are not closed, cancelled or invoiced."""
+    return sales_orders(relay).where(F.col("status").isNull() | ~F.col("status").isin(*CLOSED_ORDER_STATES))
+
+
 def sales_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales orders by status and currency: count and total amount."""
     o = sales_orders(fd.Relay(spark, data_dir))
@@ -458,8 +468,7 @@ def sales_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_orders_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open sales order exposure per customer and currency."""
-    o = sales_orders(fd.Relay(spark, data_dir))
-    open_ = o.where(F.col("status").isNull() | ~F.col("status").isin(*CLOSED_ORDER_STATES))
+    open_ = open_sales_orders(fd.Relay(spark, data_dir))
     return open_.groupBy("customer_id", "currency").agg(
         F.count("*").alias("orders"),
         F.sum("amount").cast("decimal(22,3)").alias("amount"),
@@ -502,7 +511,7 @@ def purchase_orders_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame
 def purchase_orders_by_subsidiary_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase orders per subsidiary, order month and currency."""
     o = purchase_orders(fd.Relay(spark, data_dir))
-    return o.groupBy("subsidiary", _month(F.col("order_date")).alias("month"), "currency").agg(
+    return o.groupBy("subsidiary", month_of(F.col("order_date")).alias("month"), "currency").agg(
         F.count("*").alias("orders"),
         F.sum("amount").cast("decimal(22,3)").alias("amount"),
         F.countDistinct("supplier").alias("suppliers"),

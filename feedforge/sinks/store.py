@@ -15,7 +15,7 @@ from feedforge.operators.weekly import LABEL_COLUMN
 from feedforge.plans import feeds as fd
 from feedforge.plans.jobs import partner_rows
 from feedforge.session import scratch_path
-from feedforge.sinks.tables import current_version
+from feedforge.sinks.tables import current_version, list_version
 from feedforge.sources import landed
 from feedforge.sources.tables import read_landed, read_requests
 
@@ -79,7 +79,7 @@ def load_feeds(spark: SparkSession, data_dir: str, path: str) -> int:
     for table, rows in results_by_shape(relay).items():
         write(rows, table)
     landed.quarantine(relay.requests, pages).distinct().write.mode("overwrite").parquet(f"{new}/quarantine")
-    spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("append").text(f"{path}/_versions")
+    list_version(spark, path, version)
     return version
 
 

@@ -28,6 +28,11 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(f"{path}/v={v}")
 
 
+def list_version(spark: SparkSession, path: str, version: int) -> None:
+    """Make a version that is written in full the current one."""
+    spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("append").text(f"{path}/_versions")
+
+
 def merge_latest(spark: SparkSession, path: str, updates: DataFrame, key: list[str], order: list[Column]) -> int:
     """Upsert ``updates`` keeping the greatest ``order`` per ``key``; returns the new version."""
     v = current_version(spark, path)
@@ -46,7 +51,7 @@ def replace_version(spark: SparkSession, path: str, df: DataFrame, partition_by:
     new = (current_version(spark, path) or 0) + 1
     rows = df.hint("rebalance", *partition_by) if partition_by else df
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/v={new}")
-    spark.createDataFrame([(str(new),)], "value string").coalesce(1).write.mode("append").text(f"{path}/_versions")
+    list_version(spark, path, new)
     return new
 
 

@@ -90,7 +90,8 @@ def _rows(batches: Iterator[pd.DataFrame], transport: str, arg: str | None, page
     for batch in batches:
         for request in batch.astype(object).where(batch.notna(), None).to_dict("records"):
             size = page_size(request.get("chunk_size")) if paged else None
-            for page in range(1, int(request.get("max_pages") or max_pages) + 1 if paged else 2):
+            first, goes_on = int(request.get("page") or 1), request.get("continues", paged)
+            for page in range(first, int(request.get("max_pages") or max_pages) + 1 if goes_on else first + 1):
                 row = fetch_page(request, transport, page, size, arg)
                 yield pd.DataFrame([row], columns=LANDED_PAGES.names)
                 if not next_page_follows(*row[4:6]):
@@ -103,14 +104,15 @@ def fetch(requests: DataFrame, transport: str, transport_arg: str | None = None,
 
     ``requests`` needs ``extract_id``, ``feed``, ``subsidiary`` and ``params``, as
     :func:`bind_settings` gives them. Its ``chunk_size`` and ``max_pages`` hold for paged requests;
-    ``timeout_ms`` and ``signed`` are handed to the transport. An exception in the transport is
+    ``timeout_ms`` and ``signed`` are handed to the transport. With ``page`` and ``continues``, a row asks
+    for that page, and for those after it only if it continues. An exception in the transport is
     recorded as that page's ``transport_error``.
     """
     from feedforge.session import ship_package
 
     ship_package(requests.sparkSession)
     cols = ["extract_id", "feed", "subsidiary", "params"]
-    reqs = requests.select(*cols, *(c for c in ("chunk_size", "max_pages", "timeout_ms", "signed") if c in requests.columns))
+    reqs = requests.select(*cols, *(c for c in ("chunk_size", "max_pages", "timeout_ms", "signed", "page", "continues") if c in requests.columns))
     return reqs.repartition(concurrency, "extract_id").mapInPandas(
         lambda it: _rows(it, transport, transport_arg, paged, max_pages), LANDED_PAGES
     )
