@@ -1,107 +1,40 @@
-"""Streaming loads over landed pages, resumable from a checkpoint.
-
-Landed pages are read as a file stream. Each micro-batch is merged into a *landed
-store* (distinct landed rows, partitioned by a bucket of the key it is grouped by) and
-only the buckets the batch touched are recomputed and overwritten in the output table
-(dynamic partition overwrite). Re-running a batch after a failure changes nothing: rows
-already in the store are skipped by an anti-join on a row key, and the overwrite of a
-bucket is a pure function of the store. Late rows, re-landed copies and retries revise
-the outcome of their bucket, so the table always equals a batch run over the rows read.
-
-Progress lives in the stream's checkpoint, and the store and output tables in the
-shared folder the caller names (on a cluster, below ``spark.checkpoint.dir``).
+"""Outcomes, hourly failures and daily sales kept current while landed pages arrive.
+
+All three only add to their tables (see :mod:`feedforge.streaming.batches`), so a micro-batch
+works on what it brings: outcomes are made anew for the extracts it touches, and hourly counts and
+daily sales are sums of what each batch changed. Pages may come late, repeatedly or in any order,
+and the job may stop and go on at any point: the tables end equal to a batch run over the same
+pages. Source folders and work folders are named by the caller; on a cluster, work folders belong
+below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.functions.json import strict_json
 from feedforge.operators.envelope import success_failed
 from feedforge.plans import feeds as fd
+from feedforge.plans.reports import SALES_PAGED_FEEDS, SALES_PLAIN_FEEDS, sales_line_candidates
 from feedforge.session import prepare
-from feedforge.sources.tables import LANDED_PAGES, read_requests, table_path
+from feedforge.sources.tables import read_requests, table_path
+from feedforge.streaming.batches import LANDED_COLUMNS, TOUCHED, add_batch, current_rows, load_extracts, read_batches, run_stream
 
-# Buckets of extract ids: the unit one micro-batch recomputes.
-DEFAULT_BUCKETS = 64
-LANDED_COLUMNS = [f.name for f in LANDED_PAGES.fields]
+# -- outcomes --------------------------------------------------------------------------
 
 
-def bucket_of(extract_id: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(extract_id), F.lit(buckets)).cast("int")
-
-
-def row_key() -> Column:
-    """A digest of every landed column: equal rows, equal keys.
-
-    JSON shows a timestamp in milliseconds only, so the arrival goes in as microseconds.
-    """
-    exact = {"fetched_at": F.unix_micros("fetched_at").alias("fetched_at")}
-    return F.sha2(F.to_json(F.struct(*[exact.get(c, F.col(c)) for c in LANDED_COLUMNS])), 256)
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_into_store(spark: SparkSession, batch: DataFrame, store: str, part: str, part_expr: Column) -> list:
-    """Append the batch's new distinct rows to the store; return the touched partitions.
-
-    The touched-partition list is bounded by the number of partitions (buckets or days),
-    not by the data.
-    """
-    new = batch.select(*LANDED_COLUMNS).dropDuplicates().withColumn(part, part_expr).withColumn("row_key", row_key())
-    existing = _read_or_none(spark, store)
-    fresh = new if existing is None else new.join(existing.select(part, "row_key"), [part, "row_key"], "left_anti")
-    fresh.write.mode("append").partitionBy(part).parquet(store)
-    return [r[0] for r in new.select(part).distinct().collect()]
-
-
-def _overwrite(df: DataFrame, path: str, part: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
-
-
-def _stream(spark: SparkSession, source: str):
-    return spark.readStream.schema(LANDED_PAGES).parquet(source)
-
-
-def run_outcomes_stream(spark: SparkSession, requests: DataFrame, source: str, work: str,
-                        buckets: int = DEFAULT_BUCKETS) -> None:
+def run_outcomes_stream(spark: SparkSession, requests: DataFrame, source: str, work: str, files_per_batch: int | None = None) -> None:
     """Process all landed pages available under ``source`` and stop (restartable)."""
-    prepare(spark)
-    store, out = f"{work}/landed_store", f"{work}/outcomes"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_into_store(spark, batch, store, "bucket", bucket_of(F.col("extract_id"), buckets))
-        if not touched:
-            return
-        landed = spark.read.parquet(store).where(F.col("bucket").isin(touched)).select(*LANDED_COLUMNS)
-        reqs = requests.where(bucket_of(F.col("extract_id"), buckets).isin(touched))
-        relay = fd.Relay(spark, requests=reqs, landed=landed)
-        result = fd.outcomes(relay).withColumn("bucket", bucket_of(F.col("extract_id"), buckets))
-        _overwrite(result, out, "bucket")
-
-    query = (
-        _stream(spark, source).writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    outcomes = lambda relay: fd.outcomes(relay).select("extract_id", "status")
+    load = lambda pages, batch_id: load_extracts(spark, requests, work, pages, batch_id, outcomes, "outcomes")
+    run_stream(spark, source, work, load, files_per_batch)
 
 
 def current_outcomes(spark: SparkSession, requests: DataFrame, work: str) -> DataFrame:
     """Outcome of every request; extracts that never landed a page are missing_page."""
-    out = _read_or_none(spark, f"{work}/outcomes")
-    req = requests.select("extract_id", "feed")
-    if out is None:
-        return req.withColumn("status", F.lit("missing_page"))
-    return req.join(out.select("extract_id", "status"), "extract_id", "left").select(
+    found = current_rows(spark, work, "outcomes", "extract_id string, status string")
+    return requests.select("extract_id", "feed").join(found, "extract_id", "left").select(
         "extract_id", "feed", F.coalesce("status", F.lit("missing_page")).alias("status")
     )
 
@@ -115,6 +48,20 @@ def incremental_extract_load(spark: SparkSession, data_dir: str, work: str, sour
     return current_outcomes(spark, requests, work)
 
 
+# -- hourly failures -------------------------------------------------------------------
+
+_FETCHES = "row_key string, feed string, fetch_hour timestamp, failed boolean, fetch_day date"
+
+
+def row_key() -> Column:
+    """A digest of every landed column: equal rows, equal keys.
+
+    JSON shows a timestamp in milliseconds only, so the arrival goes in as microseconds.
+    """
+    exact = {"fetched_at": F.unix_micros("fetched_at").alias("fetched_at")}
+    return F.sha2(F.to_json(F.struct(*[exact.get(c, F.col(c)) for c in LANDED_COLUMNS])), 256)
+
+
 def failed_fetch(http_status: Column, body: Column) -> Column:
     """A landed fetch failed: no or non-2xx status, a body that is not one strict JSON
     value, or an object whose success is the boolean false."""
@@ -128,29 +75,30 @@ def failed_fetch(http_status: Column, body: Column) -> Column:
     )
 
 
-def run_hourly_errors_stream(spark: SparkSession, source: str, work: str) -> None:
-    """Hourly fetch and failure counts per feed, exact under repeats and late rows."""
-    prepare(spark)
-    store, out = f"{work}/landed_store", f"{work}/hourly"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_into_store(spark, batch, store, "fetch_day", F.to_date("fetched_at"))
-        if not touched:
-            return
-        rows = spark.read.parquet(store).where(F.col("fetch_day").isin(touched))
-        counts = rows.groupBy("feed", F.date_trunc("hour", "fetched_at").alias("fetch_hour"), "fetch_day").agg(
-            F.count("*").alias("fetches"),
-            F.sum(F.when(failed_fetch(F.col("http_status"), F.col("body")), 1).otherwise(0)).cast("bigint").alias("failed"),
-        )
-        _overwrite(counts, out, "fetch_day")
-
-    query = (
-        _stream(spark, source).writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def run_hourly_errors_stream(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> None:
+    """Hourly fetch and failure counts per feed, exact under repeats and late rows.
+
+    A fetch is judged once, when it lands. Of each, only a digest is kept, to know copies by.
+    """
+
+    def load(pages: DataFrame, batch_id: int) -> None:
+        fetches = pages.select(
+            row_key().alias("row_key"), "feed", F.date_trunc("hour", "fetched_at").alias("fetch_hour"),
+            F.coalesce(failed_fetch(F.col("http_status"), F.col("body")), F.lit(False)).alias("failed"), F.to_date("fetched_at").alias("fetch_day"),
+        ).dropDuplicates(["row_key"])
+        earlier = read_batches(spark, f"{work}/fetches", _FETCHES).where(F.col("batch") < batch_id).select("fetch_day", "row_key")
+        add_batch(fetches.join(earlier, ["fetch_day", "row_key"], "left_anti"), f"{work}/fetches", batch_id, "fetch_day")
+        new = read_batches(spark, f"{work}/fetches", _FETCHES).where(F.col("batch") == batch_id)
+        counts = new.groupBy("feed", "fetch_hour").agg(F.count("*").alias("fetches"), F.count_if("failed").alias("failed"))
+        add_batch(counts, f"{work}/hourly", batch_id)
+
+    run_stream(spark, source, work, load, files_per_batch)
+
+
+def current_hourly_errors(spark: SparkSession, work: str) -> DataFrame:
+    """``feed, fetch_hour, fetches, failed`` of all pages taken in so far."""
+    counts = read_batches(spark, f"{work}/hourly", "feed string, fetch_hour timestamp, fetches long, failed long")
+    return counts.groupBy("feed", "fetch_hour").agg(F.sum("fetches").alias("fetches"), F.sum("failed").alias("failed"))
 
 
 def streaming_error_counts_hourly(spark: SparkSession, data_dir: str, work: str,
@@ -158,54 +106,59 @@ def streaming_error_counts_hourly(spark: SparkSession, data_dir: str, work: str,
     """Stream landed pages from the ``source`` folder (default: ``landed_pages`` of
     ``data_dir``) into hourly counts kept in ``work``."""
     run_hourly_errors_stream(spark, source or table_path(data_dir, "landed_pages"), work)
-    return spark.read.parquet(f"{work}/hourly").select("feed", "fetch_hour", "fetches", "failed")
+    return current_hourly_errors(spark, work)
+
+
+# -- daily sales -----------------------------------------------------------------------
 
+_LINES = ("document string, line int, region string, sale_date date, amount decimal(20,3), "
+          "extract_id string, requested_at timestamp, page int, pos int")
+_MOVEMENTS = "region string, sale_date date, lines long, priced long, amount decimal(30,3)"
 
-def run_sales_by_day_stream(spark: SparkSession, requests: DataFrame, source: str, work: str,
-                            buckets: int = DEFAULT_BUCKETS) -> None:
-    """Daily sales by region, revised as sales pages land or re-land.
 
-    A newer extract can replace a line anywhere and a late page can fail an extract, so
-    each micro-batch recomputes the daily totals from the landed store of the four
-    sales feeds (only those feeds' pages are kept) and replaces the output table.
+def _sales_movements(spark: SparkSession, work: str, batch_id: int) -> DataFrame:
+    """How a batch changed the daily sales: lines and amounts added to and taken from each day.
+
+    Only lines that a touched extract has, or had before, can change. Each one's winning record
+    before and after the batch comes from one aggregation over its records in all extracts.
     """
-    from feedforge.plans.reports import SALES_PAGED_FEEDS, SALES_PLAIN_FEEDS, sales_lines
-
-    prepare(spark)
-    store, out = f"{work}/landed_store", f"{work}/sales_by_day"
-    sales_feeds = SALES_PLAIN_FEEDS + SALES_PAGED_FEEDS
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(F.col("feed").isin(*sales_feeds))
-        merge_into_store(spark, batch, store, "bucket", bucket_of(F.col("extract_id"), buckets))
-        landed = _read_or_none(spark, store)
-        if landed is None:
-            return
-        relay = fd.Relay(spark, requests=requests, landed=landed.select(*LANDED_COLUMNS))
-        daily = sales_lines(relay).groupBy("region", "sale_date").agg(
-            F.count("*").alias("lines"), F.sum("amount").cast("decimal(22,3)").alias("amount")
-        )
-        daily.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/_current")
-
-    query = (
-        _stream(spark, source).writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    touched = read_batches(spark, f"{work}/touched", TOUCHED).where(F.col("batch") <= batch_id)
+    before = F.max(F.when(F.col("batch") < batch_id, F.col("batch")))
+    valid = touched.groupBy("extract_id").agg(F.max("batch").alias("now"), before.alias("before"))
+    rows = read_batches(spark, f"{work}/lines", _LINES).where(F.col("batch") <= batch_id).join(valid, "extract_id")
+    rows = rows.withColumn("was", F.col("batch").eqNullSafe(F.col("before"))).withColumn("is", F.col("batch") == F.col("now"))
+    changed = rows.where("was <> is").select(F.col("document").alias("d"), F.col("line").alias("l")).distinct()
+    rows = rows.join(changed, (F.col("document") == F.col("d")) & F.col("line").eqNullSafe(F.col("l")), "left_semi")
+    order, record = F.struct("requested_at", "extract_id", "page", "pos"), F.struct("region", "sale_date", "amount")
+    winners = rows.groupBy("document", "line").agg(
+        F.max_by(record, F.when(F.col("was"), order)).alias("old"), F.max_by(record, F.when(F.col("is"), order)).alias("new")
+    ).where(~F.col("old").eqNullSafe(F.col("new")))
+    sides = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("r")), F.struct(F.lit(1).alias("sign"), F.col("new").alias("r")))
+    moves = winners.select(F.inline(sides)).where(F.col("r").isNotNull()).select("sign", "r.*")
+    priced = F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)
+    return moves.groupBy("region", "sale_date").agg(
+        F.sum("sign").alias("lines"), F.sum(priced).alias("priced"), F.sum(F.col("amount") * F.col("sign")).cast("decimal(30,3)").alias("amount")
     )
-    query.awaitTermination()
+
+
+def run_sales_by_day_stream(spark: SparkSession, requests: DataFrame, source: str, work: str, files_per_batch: int | None = None) -> None:
+    """Daily sales by region, revised as sales pages land or re-land."""
+    candidates = lambda relay: sales_line_candidates(relay).select(*[c.split()[0] for c in _LINES.split(", ")])
+
+    def load(pages: DataFrame, batch_id: int) -> None:
+        pages = pages.where(F.col("feed").isin(*SALES_PLAIN_FEEDS, *SALES_PAGED_FEEDS))
+        load_extracts(spark, requests, work, pages, batch_id, candidates, "lines")
+        add_batch(_sales_movements(spark, work, batch_id), f"{work}/movements", batch_id)
+
+    run_stream(spark, source, work, load, files_per_batch)
 
 
 def current_sales_by_day(spark: SparkSession, work: str) -> DataFrame:
-    """The daily sales table of the last completed micro-batch."""
-    out = f"{work}/sales_by_day"
-    current = _read_or_none(spark, f"{out}/_current")
-    if current is None:
-        schema = "region string, sale_date date, lines bigint, amount decimal(22,3)"
-        return spark.createDataFrame([], schema)
-    batch_id = current.first()[0]
-    return spark.read.parquet(f"{out}/batch={batch_id}")
+    """``region, sale_date, lines, amount`` as of the last finished batch."""
+    days = read_batches(spark, f"{work}/movements", _MOVEMENTS).groupBy("region", "sale_date").agg(
+        F.sum("lines").alias("lines"), F.sum("priced").alias("priced"), F.sum("amount").cast("decimal(22,3)").alias("amount")
+    )
+    return days.where("lines > 0").select("region", "sale_date", "lines", F.when(F.col("priced") > 0, F.col("amount")).alias("amount"))
 
 
 def streaming_sales_by_region_day(spark: SparkSession, data_dir: str, work: str,

@@ -1,17 +1,4 @@
-"""Records of every feed kept current while landed pages arrive.
-
-Everything is only ever added. A micro-batch ``n`` writes, in this order,
-
-- ``landed/batch=n``: its pages, by the day their extract was requested;
-- ``results/batch=n``: all records, by feed, of the extracts it touched, made anew from all their
-  pages so far;
-- ``touched/batch=n``: those extracts. This makes the batch count.
-
-The current records of an extract are those of the last batch that touched it. So a page that
-comes late, a retry or a corrected copy replaces its extract's records or, if the extract fails
-now, takes them away, while the files of all other extracts stay as they are. A batch that
-Spark repeats after a stop overwrites its own folders.
-"""
+"""Records of every feed kept current while landed pages arrive (see :mod:`feedforge.streaming.batches`)."""
 
 from __future__ import annotations
 
@@ -20,58 +7,24 @@ from pyspark.sql import functions as F
 
 from feedforge.plans import feeds as fd
 from feedforge.session import prepare
-from feedforge.sources.tables import LANDED_PAGES, read_requests, table_path
-
-_RESULTS = "extract_id string, page int, pos int, record string, feed string, batch long"
-_LANDED_COLUMNS = [f.name for f in LANDED_PAGES.fields]
+from feedforge.sources.tables import read_requests, table_path
+from feedforge.streaming.batches import current_rows, load_extracts, run_stream
 
-
-def _load_batch(spark: SparkSession, requests: DataFrame, work: str, pages: DataFrame, batch_id: int) -> None:
-    requests = requests.withColumn("request_day", F.to_date("requested_at"))
-    known = pages.select(*_LANDED_COLUMNS).join(requests.select("extract_id", "request_day"), "extract_id")
-    known.write.mode("overwrite").partitionBy("request_day").parquet(f"{work}/landed/batch={batch_id}")
-
-    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in LANDED_PAGES)}, request_day date, batch long"
-    landed = spark.read.schema(schema).parquet(f"{work}/landed").where(F.col("batch") <= batch_id)
-    touched = landed.where(F.col("batch") == batch_id).select("extract_id", "request_day").distinct()
-    days = [r[0] for r in touched.select("request_day").distinct().collect()]  # one per calendar day at most
-    of_days = F.col("request_day").isin(days) | F.col("request_day").isNull()
-    ids = touched.select("extract_id")
-    relay = fd.Relay(
-        spark,
-        requests=requests.where(of_days).drop("request_day").join(ids, "extract_id", "left_semi"),
-        landed=landed.where(of_days).select(*_LANDED_COLUMNS).join(ids, "extract_id", "left_semi"),
-    )
-    fd.all_records(relay).write.mode("overwrite").partitionBy("feed").parquet(f"{work}/results/batch={batch_id}")
-    ids.write.mode("overwrite").parquet(f"{work}/touched/batch={batch_id}")
+_RESULTS = "extract_id string, page int, pos int, record string, feed string"
 
 
 def run_results_stream(spark: SparkSession, requests: DataFrame, source: str, work: str, files_per_batch: int | None = None) -> None:
-    """Take in all pages that have landed below ``source`` since the last run, and stop.
-
-    Progress is kept in ``work``, which belongs to this stream. Pages of extracts that
-    ``requests`` doesn't have are passed over.
-    """
-    prepare(spark)
-    options = {} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
-    stream = spark.readStream.schema(LANDED_PAGES).options(**options).parquet(source)
-    query = (
-        stream.writeStream.foreachBatch(lambda pages, batch_id: _load_batch(spark, requests, work, pages, batch_id))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Take in all pages that have landed below ``source`` since the last run, and stop."""
+    load = lambda pages, batch_id: load_extracts(spark, requests, work, pages, batch_id, fd.all_records, "results", "feed")
+    run_stream(spark, source, work, load, files_per_batch)
 
 
 def current_results(spark: SparkSession, work: str, feed: str | None = None) -> DataFrame:
     """``extract_id, feed, page, pos, record`` of all feeds, or of one, as of the last finished batch."""
-    last = spark.read.schema("extract_id string, batch long").parquet(f"{work}/touched")
-    last = last.groupBy("extract_id").agg(F.max("batch").alias("batch"))
-    rows = spark.read.schema(_RESULTS).parquet(f"{work}/results")
+    rows = current_rows(spark, work, "results", _RESULTS)
     if feed is not None:
         rows = rows.where(F.col("feed") == feed)
-    return rows.join(last, ["extract_id", "batch"]).select("extract_id", "feed", "page", "pos", "record")
+    return rows.select("extract_id", "feed", "page", "pos", "record")
 
 
 def streaming_feed_results(spark: SparkSession, data_dir: str, work: str, source: str | None = None) -> DataFrame:

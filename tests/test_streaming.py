@@ -25,7 +25,7 @@ def test_incremental_load_restarts_to_the_batch_answer(spark, data_root, tmp_pat
     # Newest rows arrive first, older copies later; the job is stopped between arrivals.
     for k, part in enumerate(staged):
         spark.read.parquet(part).write.mode("append").parquet(str(src))
-        incremental.run_outcomes_stream(spark, requests, str(src), work, buckets=8)
+        incremental.run_outcomes_stream(spark, requests, str(src), work)
     got = sorted(tuple(r) for r in incremental.current_outcomes(spark, requests, work).collect())
     want = sorted(tuple(r) for r in jobs.all_feeds_load(spark, data).collect())
     assert got == want
@@ -41,13 +41,15 @@ def test_hourly_error_counts_equal_batch_counts(spark, data_root, tmp_path):
         incremental.run_hourly_errors_stream(spark, str(src), work)
         incremental.run_hourly_errors_stream(spark, str(src), work)
     got = {(r.feed, r.fetch_hour): (r.fetches, r.failed)
-           for r in spark.read.parquet(f"{work}/hourly").collect()}
+           for r in incremental.current_hourly_errors(spark, work).collect()}
     rows = read_landed(spark, data).dropDuplicates().collect()
     from collections import Counter
 
     fetches = Counter((r.feed, r.fetched_at.replace(minute=0, second=0, microsecond=0)) for r in rows)
     assert {k: v[0] for k, v in got.items()} == dict(fetches)
-    assert sum(v[1] for v in got.values()) > 0
+    fails = incremental.failed_fetch(F.col("http_status"), F.col("body"))
+    want = read_landed(spark, data).dropDuplicates().where(fails).groupBy("feed", F.date_trunc("hour", "fetched_at").alias("hour")).count()
+    assert {k: v[1] for k, v in got.items() if v[1]} == {(r.feed, r.hour): r["count"] for r in want.collect()}
 
 
 def test_sales_by_day_stream_equals_batch(spark, data_root, tmp_path):
@@ -55,12 +57,12 @@ def test_sales_by_day_stream_equals_batch(spark, data_root, tmp_path):
 
     data = f"{data_root}/sf0.01"
     src = tmp_path / "landing"
-    staged = _split_source(spark, data, str(tmp_path / "staged"), 2)
+    staged = _split_source(spark, data, str(tmp_path / "staged"), 3)
     work = scratch_path(spark, "sales-day-test")
     requests = read_requests(spark, data)
     for part in staged:
         spark.read.parquet(part).write.mode("append").parquet(str(src))
-        incremental.run_sales_by_day_stream(spark, requests, str(src), work, buckets=8)
+        incremental.run_sales_by_day_stream(spark, requests, str(src), work)
     def key(t):
         return tuple((x is None, str(x)) for x in t)
 
