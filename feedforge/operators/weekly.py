@@ -147,10 +147,10 @@ def cell_rows(answers: DataFrame) -> DataFrame:
     return cells.withColumn("amount", round_money(F.col("value"))).drop("value")
 
 
-def week_matrix(answers: DataFrame) -> DataFrame:
+def week_matrix(answers: DataFrame, *keep: str) -> DataFrame:
     """Long category x week matrix of sound answers; the later period of a repeated week wins.
 
-    Adds ``first_pos``, where the week came first. An answer without periods gives its three
+    Columns named in ``keep`` stay with their answer's cells. Adds ``first_pos``, where the week came first. An answer without periods gives its three
     labels with NULL week, amount and position.
     """
     no_week = [
@@ -164,11 +164,11 @@ def week_matrix(answers: DataFrame) -> DataFrame:
         for order, _, label in CATEGORIES
     ]
     filled = F.when(F.size("cells") > 0, F.col("cells")).otherwise(F.array(*no_week))
-    collapsed = answers.select("extract_id", F.inline(filled)).groupBy(
-        "extract_id", "category_order", LABEL_COLUMN, "week"
+    collapsed = answers.select("extract_id", *keep, F.inline(filled)).groupBy(
+        "extract_id", *keep, "category_order", LABEL_COLUMN, "week"
     ).agg(F.max_by("value", "pos").alias("value"), F.min("pos").alias("first_pos"))
     return collapsed.select(
-        "extract_id", "category_order", LABEL_COLUMN, "week", round_money(F.col("value")).alias("amount"), "first_pos"
+        "extract_id", *keep, "category_order", LABEL_COLUMN, "week", round_money(F.col("value")).alias("amount"), "first_pos"
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.functions.json import json_type, member, text_or_json, truthy
+from feedforge.functions.json import as_array, json_type, member, text_or_json, truthy
 from feedforge.operators import weekly
 from feedforge.operators.envelope import UNWRAP_MODES, success_failed, unwrap_text, upstream_message
 from feedforge.operators.weekly import LABEL_COLUMN
@@ -216,10 +216,8 @@ def partner_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per successful partners extract: the recounted number of records (0 when empty)."""
-    relay = fd.Relay(spark, data_dir)
-    ok = fd.outcomes(relay, ["partners"]).where(F.col("status") == "ok").select("extract_id")
-    n = partner_rows(relay).groupBy("extract_id").agg(F.count("*").alias("count"))
-    return ok.join(n, "extract_id", "left").select("extract_id", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+    ok = fd.ok_answers(fd.Relay(spark, data_dir), ["partners"])
+    return ok.select("extract_id", F.when(F.col("data_type") == "array", F.size(as_array(F.col("data")))).otherwise(0).cast("bigint").alias("count"))
 
 
 # -- weekly ----------------------------------------------------------------------------

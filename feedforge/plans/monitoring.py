@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedforge.functions.json import as_array, as_object, canonical_json, json_type, member, truthy, with_json
+from feedforge.functions.json import as_array, as_object, canonical_json, json_int, json_type, member, truthy, with_json
 from feedforge.functions.money import round_money
 from feedforge.operators.envelope import unwrap
-from feedforge.operators.weekly import CATEGORIES, LABEL_COLUMN, wide_matrix
+from feedforge.operators.weekly import CATEGORIES, LABEL_COLUMN, week_matrix, wide_matrix
 from feedforge.plans import feeds as fd
 from feedforge.plans.jobs import partner_rows
 from feedforge.session import prepare
@@ -113,12 +113,12 @@ def write_compacted(df: DataFrame, path: str) -> None:
 
 def paged_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful paged extracts whose reported totals disagree with what was assembled."""
-    relay = fd.Relay(spark, data_dir)
-    m = fd.manifest(relay, fd.PAGED_FEEDS)
-    counted = fd.blocks(relay, fd.PAGED_FEEDS).groupBy("extract_id").agg(
-        F.sum(F.coalesce("n_elements", F.lit(0))).cast("bigint").alias("counted")
+    pages = fd.chain_pages(fd.Relay(spark, data_dir), fd.PAGED_FEEDS)
+    claimed = lambda name: F.max(F.when((F.col("page") == F.col("stop_page")) & (F.col("doc_type") == "object"), json_int(member(F.col("doc"), name)))).alias(name)
+    elements = F.when(F.col("data_type") == "array", F.size(as_array(F.col("data")))).otherwise(0)
+    j = pages.groupBy("extract_id", "feed").agg(
+        claimed("totalRecords"), claimed("totalChunks"), F.sum(elements).alias("counted"), F.max("stop_page").cast("bigint").alias("filesGenerated")
     )
-    j = m.join(counted, "extract_id")
     bad = (
         F.col("totalRecords").isNull() | (F.col("totalRecords") != F.col("counted"))
         | F.col("totalChunks").isNull() | (F.col("totalChunks") != F.col("filesGenerated"))
@@ -193,17 +193,14 @@ def duplicate_records_in_extracts(spark: SparkSession, data_dir: str) -> DataFra
 # -- weekly reports --------------------------------------------------------------------
 
 def latest_matrix_per_subsidiary(relay: fd.Relay) -> DataFrame:
-    """Matrix rows of the latest successful cash_inflow extract of each subsidiary."""
-    m = fd.weekly_matrix(relay, ["cash_inflow"])
-    req = relay.requests_for(["cash_inflow"]).select(
-        "extract_id", "requested_at", fd.effective_subsidiary(F.col("subsidiary")).alias("subsidiary")
-    )
-    ok_extracts = m.select("extract_id").distinct().join(req, "extract_id")
-    w = Window.partitionBy("subsidiary").orderBy(F.col("requested_at").desc(), F.col("extract_id").desc())
-    latest = ok_extracts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(
-        "extract_id", "subsidiary"
-    )
-    return m.join(latest, "extract_id")
+    """Matrix rows of the latest successful cash_inflow extract of each subsidiary.
+
+    The latest answer is chosen while answers still are single rows, so each is parsed once.
+    """
+    answers = fd.weekly_answers(relay, ["cash_inflow"]).where(F.col("status") == "ok")
+    latest = F.max_by(F.struct("extract_id", "cells"), F.struct("requested_at", "extract_id"))
+    chosen = answers.groupBy(fd.effective_subsidiary(F.col("subsidiary")).alias("subsidiary")).agg(latest.alias("latest"))
+    return week_matrix(chosen.select("subsidiary", "latest.*"), "subsidiary")
 
 
 def weekly_matrix_all_subsidiaries(spark: SparkSession, data_dir: str) -> DataFrame:
