@@ -34,5 +34,6 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         moved = edges.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b").where("new_a <> new_b")
         edges = stored(spark, moved.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct(), "edges")
     nodes = stored(spark, nodes, "roots")
-    smallest = nodes.groupBy("root").agg(F.min("node").alias("component"))
+    # Stored, so that Spark can split the join at a component with very many nodes.
+    smallest = stored(spark, nodes.groupBy("root").agg(F.min("node").alias("component")), "smallest")
     return nodes.join(smallest, "root").select("node", "component")

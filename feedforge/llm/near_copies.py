@@ -209,7 +209,8 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
     sketches = whole.join(alike.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi").where("n_shingles > 0")
 
     postings = sketches.select("doc_id", "n_shingles", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
-    shared = postings.groupBy("value").agg(F.count("*").alias("n_lists"), F.min("doc_id").alias("leader")).where("n_lists > 1")
+    # Stored for the same reason: very many documents may share a value.
+    shared = stored(spark, postings.groupBy("value").agg(F.count("*").alias("n_lists"), F.min("doc_id").alias("leader")).where("n_lists > 1"), "shared_values")
     lists = stored(spark, postings.join(shared, "value"), "lists")
     in_long = lists.where(F.col("n_lists") > SHORT_LIST)
     common = stored(spark, in_long.groupBy("doc_id").agg(F.count("*").alias("n_common"), F.max("size").alias("size")), "common")
