@@ -4,6 +4,7 @@ import json
 from pyspark.sql import functions as F
 
 from feedforge.sinks.tables import merge_latest, read_current, write_by_month
+from feedforge.sources.tables import read_landed
 from tests.conftest import make_relay_dir
 
 T = dt.datetime(2026, 1, 5)
@@ -122,3 +123,11 @@ def test_backfill_replaces_only_its_days(spark, data_root, tmp_path):
     status = {r.extract_id: r.status for r in jobs.all_feeds_load(spark, data).collect()}
     want = [sorted(e for e, s in status.items() if s == "ok"), sorted(e for e, s in status.items() if s != "ok")]
     assert before == stored() == want
+
+
+def test_pages_are_read_in_batches_that_fit_into_memory(spark, tmp_path):
+    data = make_relay_dir(spark, tmp_path, [("a", "customers", None, 0)], [("a", 1, 200, "{}")])
+    session = spark.newSession()
+    read_landed(session, data)
+    largest_body = 4 << 20
+    assert int(session.conf.get("spark.sql.parquet.columnarReaderBatchSize")) * largest_body <= 256 << 20
