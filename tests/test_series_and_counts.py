@@ -4,7 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from feedforge.functions.json import canonical_json
-from feedforge.plans import jobs, monitoring
+from feedforge.plans import jobs, monitoring, reports
 from tests.conftest import make_relay_dir
 
 
@@ -77,6 +77,17 @@ def test_equal_json_values_have_equal_texts(spark):
     assert df.select("c").distinct().count() == len(groups)
 
 
+# Made up for the tests: a note longer than Java's stack has calls for, and a number sent in two ways.
+LONG_NOTE = "a note with \\"quotes\\" and 1.0E3 " * 3000
+
+
+def test_customers_with_long_notes_are_compared(spark, tmp_path):
+    sent = [f'{{"ID interno": "{i}", "Saldo": {balance}, "Notas": "{LONG_NOTE}"}}' for i, balance in ((1, "1e3"), (1, "1000"), (2, "1e3"), (2, "7"), (3, "1e3"))]
+    data = make_relay_dir(spark, tmp_path, [("a", "customers", None, 0)], [("a", 1, 200, f'{{"data": [{",".join(sent)}]}}')])
+    found = reports.customer_id_conflicts(spark, data).collect()
+    assert {(r.internal_id, r.copies, r.variants) for r in found} == {(1, 2, 1), (2, 2, 2)}
+
+
 def test_each_body_is_parsed_once_per_scan(spark, tmp_path):
     data = make_relay_dir(spark, tmp_path, [("a", "customers", None, 0)], [("a", 1, 200, "{}")])
     for query, scans in ((jobs.cash_inflow_matrix, 1), (jobs.page_chain, 1), (jobs.all_feeds_load, 3), (jobs.record_counts, 3)):
