@@ -78,7 +78,7 @@ def test_equal_json_values_have_equal_texts(spark):
 
 
 # Made up for the tests: a note longer than Java's stack has calls for, and a number sent in two ways.
-LONG_NOTE = "a note with \\"quotes\\" and 1.0E3 " * 3000
+LONG_NOTE = r'a note with \"quotes\" and 1.0E3 ' * 3000
 
 
 def test_customers_with_long_notes_are_compared(spark, tmp_path):
@@ -88,6 +88,12 @@ def test_customers_with_long_notes_are_compared(spark, tmp_path):
     assert {(r.internal_id, r.copies, r.variants) for r in found} == {(1, 2, 1), (2, 2, 2)}
 
 
+def test_orders_with_long_notes_are_counted_once_if_equal(spark, tmp_path):
+    sent = [f'{{"Documento": "SO-1", "Importe": {amount}, "Notas": "{LONG_NOTE}"}}' for amount in ("1e3", "1000", "7")]
+    data = make_relay_dir(spark, tmp_path, [("a", "sales_orders", None, 0)], [("a", 1, 200, f'{{"data": [{",".join(sent)}]}}')])
+    assert [(r.records, r.distinct_records, r.duplicates) for r in monitoring.duplicate_records_in_extracts(spark, data).collect()] == [(3, 2, 1)]
+
+
 def test_each_body_is_parsed_once_per_scan(spark, tmp_path):
     data = make_relay_dir(spark, tmp_path, [("a", "customers", None, 0)], [("a", 1, 200, "{}")])
     for query, scans in ((jobs.cash_inflow_matrix, 1), (jobs.page_chain, 1), (jobs.all_feeds_load, 3), (jobs.record_counts, 3)):
