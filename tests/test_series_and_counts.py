@@ -94,6 +94,12 @@ def test_orders_with_long_notes_are_counted_once_if_equal(spark, tmp_path):
     assert [(r.records, r.distinct_records, r.duplicates) for r in monitoring.duplicate_records_in_extracts(spark, data).collect()] == [(3, 2, 1)]
 
 
+def test_unwrapped_payloads_are_written_as_text_once(spark, tmp_path):
+    data = make_relay_dir(spark, tmp_path, [("a", "customers", None, 0)], [("a", 1, 200, "{}")])
+    plan = jobs.envelope_unwrap_modes(spark, data)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"to_json|StructsToJson", plan)) == 2
+
+
 def test_each_body_is_parsed_once_per_scan(spark, tmp_path):
     data = make_relay_dir(spark, tmp_path, [("a", "customers", None, 0)], [("a", 1, 200, "{}")])
     for query, scans in ((jobs.cash_inflow_matrix, 1), (jobs.page_chain, 1), (jobs.all_feeds_load, 3), (jobs.record_counts, 3)):
