@@ -35,6 +35,7 @@ from feedforge.sources.tables import DEFAULT_CHUNK_SIZE, DEFAULT_MAX_PAGES, LAND
 DEFAULT_SUBSIDIARY = "2"
 SAVED_FOLDERS = 256
 SAVED_GROUP_BYTES = 4_000_000  # a Parquet row group: what one look-up reads
+SAVED_GROUP_ROWS = 8  # its size in bytes is only looked at after 100 rows
 
 Transport = Callable[[dict, int, "int | None", "str | None"], "tuple[int | None, str | None, str | None]"]
 
@@ -94,7 +95,7 @@ def _rows(batches: Iterator[pd.DataFrame], transport: str, arg: str | None, page
             for page in range(first, int(request.get("max_pages") or max_pages) + 1 if goes_on else first + 1):
                 row = fetch_page(request, transport, page, size, arg)
                 yield pd.DataFrame([row], columns=LANDED_PAGES.names)
-                if not next_page_follows(*row[4:6]):
+                if not goes_on or not next_page_follows(*row[4:6]):
                     break
 
 
@@ -167,6 +168,7 @@ def land_responses(responses: DataFrame, root: str) -> None:
         .sortWithinPartitions("folder", "extract_id", "page")
         .write.mode("overwrite")
         .option("parquet.block.size", str(SAVED_GROUP_BYTES))
+        .option("parquet.block.row.count.limit", str(SAVED_GROUP_ROWS))
         .partitionBy("folder")
         .parquet(root)
     )

@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+import pyarrow.parquet as pq
+
 from feedforge.sources.fetch import bind_settings, fetch, land_responses, read_responses, request_settings
 from feedforge.sources.pages import read_paged
 from feedforge.sources.tables import EXTRACT_REQUESTS, LANDED_PAGES, REPORT_FEEDS
@@ -91,3 +93,11 @@ def test_data_source_reads_the_pages_that_fetch_walks(spark):
     assert {json.loads(p[3])["size"] for p in walked if p[0] == "3/3"} == {25}
     read = [page(r) for request in requests.collect() for r in read_paged(spark, request.asDict(), transport).collect()]
     assert sorted(read) == walked
+
+
+def test_one_look_up_reads_few_saved_answers(spark, tmp_path):
+    answers = spark.createDataFrame([("one extract", page, "{}") for page in range(1, 101)], "extract_id string, page int, body string")
+    land_responses(answers, str(tmp_path / "saved"))
+    (saved,) = (tmp_path / "saved").rglob("*.parquet")
+    groups = pq.ParquetFile(saved).metadata
+    assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= 8
