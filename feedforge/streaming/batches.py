@@ -48,7 +48,8 @@ def load_extracts(spark: SparkSession, requests: DataFrame, work: str, pages: Da
     """
     requests = requests.withColumn("request_day", F.to_date("requested_at"))
     known = pages.select(*LANDED_COLUMNS).join(requests.select("extract_id", "request_day"), "extract_id")
-    add_batch(known, f"{work}/landed", batch_id, "request_day")
+    # Dealt by day first: else every task would write a small file for every day it has pages of.
+    add_batch(known.hint("rebalance", "request_day"), f"{work}/landed", batch_id, "request_day")
 
     schema = StructType.fromDDL(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in LANDED_PAGES)}, request_day date")
     landed = read_batches(spark, f"{work}/landed", schema).where(F.col("batch") <= batch_id)
