@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from feedforge.session import prepare, scratch_path
 from feedforge.sources.tables import read_landed, read_requests
-from feedforge.streaming import incremental
+from feedforge.streaming import incremental, results
 from tests.conftest import make_relay_dir
 
 
@@ -38,3 +38,11 @@ def test_outcomes_stream_keeps_the_pages_of_a_day_together(spark, tmp_path):
     incremental.run_outcomes_stream(spark, requests, source, work)
     assert _files_of_a_day(work) == 1
     assert {r.status for r in incremental.current_outcomes(spark, requests, work).collect()} == {"ok"}
+
+
+def test_results_stream_keeps_the_pages_of_a_day_together(spark, tmp_path):
+    requests, source = _arrivals(spark, tmp_path, "sales_orders", '{"data": [{"a": 1}, {"a": 2}]}')
+    work = scratch_path(spark, "results-files")
+    results.run_results_stream(spark, requests, source, work)
+    assert _files_of_a_day(work) == 1
+    assert results.current_results(spark, work).count() == 24
