@@ -46,3 +46,12 @@ def test_results_stream_keeps_the_pages_of_a_day_together(spark, tmp_path):
     results.run_results_stream(spark, requests, source, work)
     assert _files_of_a_day(work) == 1
     assert results.current_results(spark, work).count() == 24
+
+
+def test_sales_stream_keeps_the_pages_of_a_day_together(spark, tmp_path):
+    line = '{"Documento": "D1", "Línea": 1, "Fecha": "2026-01-02", "Región": "norte", "Importe": 5}'
+    requests, source = _arrivals(spark, tmp_path, "sales_regions", f'{{"data": [{line}]}}')
+    work = scratch_path(spark, "sales-files")
+    incremental.run_sales_by_day_stream(spark, requests, source, work)
+    assert _files_of_a_day(work) == 1
+    assert [(r.region, r.lines, float(r.amount)) for r in incremental.current_sales_by_day(spark, work).collect()] == [("Norte", 1, 5.0)]
