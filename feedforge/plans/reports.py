@@ -317,7 +317,7 @@ def customer_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers sent more than once within one extract, and how many variants."""
     cand = customer_candidates(fd.Relay(spark, data_dir))
     agg = cand.groupBy("extract_id", "internal_id").agg(
-        F.count("*").alias("copies"), F.countDistinct("record").alias("variants")
+        F.count("*").alias("copies"), F.countDistinct(F.sha2("record", 256)).alias("variants")
     )
     return agg.where(F.col("copies") >= 2)
 

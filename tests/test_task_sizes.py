@@ -4,6 +4,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from feedforge.plans import monitoring
 from feedforge.session import prepare, scratch_path
 from feedforge.sources.tables import read_landed, read_requests
 from feedforge.streaming import incremental, results
@@ -55,3 +56,12 @@ def test_sales_stream_keeps_the_pages_of_a_day_together(spark, tmp_path):
     incremental.run_sales_by_day_stream(spark, requests, source, work)
     assert _files_of_a_day(work) == 1
     assert [(r.region, r.lines, float(r.amount)) for r in incremental.current_sales_by_day(spark, work).collect()] == [("Norte", 1, 5.0)]
+
+
+def test_duplicates_are_counted_without_grouping_texts(spark, tmp_path):
+    long = "x" * 100_000
+    body = f'{{"data": [{{"a": "{long}", "b": 1000}}, {{"b": 1e3, "a": "{long}"}}, {{"a": "{long}", "b": 2}}]}}'
+    data = make_relay_dir(spark, tmp_path, [("e1", "sales_orders", None, 0)], [("e1", 1, 200, body)])
+    found = monitoring.duplicate_records_in_extracts(spark, data)
+    assert [tuple(r) for r in found.collect()] == [("e1", "sales_orders", 3, 2, 1)]
+    assert "sha2(" in found._jdf.queryExecution().optimizedPlan().toString()
