@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedforge.functions.json import canonical_json, json_int, json_string, member, text_or_json, with_json
+from feedforge.functions.json import as_array, as_members, canonical_json, json_int, json_string, member, text_or_json, with_json
 from feedforge.functions.money import decimal_3, half_up, js_trim
 from feedforge.plans import feeds as fd
 
 SALES_PLAIN_FEEDS = ["sales_regions", "sales_regions_items"]
+SALES_LINE_MEMBERS = ["Documento", "Línea", "Fecha", "Región", "Cliente", "Artículo", "Cantidad", "Importe"]
 SALES_PAGED_FEEDS = ["sales_regions_cumulative", "sales_regions_items_cumulative"]
 # Sales order states that no longer count as open.
 CLOSED_ORDER_STATES = ["Cerrado", "Cancelado", "Facturado"]
@@ -27,33 +28,30 @@ CLOSED_OPPORTUNITY_STAGES = ["Cerrada ganada", "Cerrada perdida"]
 def normalize_label(s: Column) -> Column:
     """Trimmed, first letter upper case and the rest lower case; NULL when blank."""
     t = js_trim(s)
-    return F.when(t.isNull() | (t == ""), F.lit(None).cast("string")).otherwise(
+    # Most labels come as they should be, and changing case is slow.
+    return F.when(s.rlike(r"^[A-Z][a-z]*\z"), s).when(t.isNull() | (t == ""), F.lit(None).cast("string")).otherwise(
         F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
     )
 
 
-def field(v: Column, name: str) -> Column:
-    return member(v, name)
-
-
 def string_field(v: Column, name: str) -> Column:
-    return json_string(member(v, name))
+    """A record's text; ``v`` is the struct of its members, here and below."""
+    return json_string(v[name])
 
 
 def date_field(v: Column, name: str) -> Column:
     """A ``yyyy-MM-dd`` text as DATE, else NULL."""
     s = string_field(v, name)
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(s, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0), "yyyy-MM-dd")
 
 
 def digits_field(v: Column, name: str) -> Column:
     """A value whose text is all digits, as BIGINT; else NULL."""
-    t = text_or_json(member(v, name))
-    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
+    return F.regexp_extract(text_or_json(v[name]), r"^[0-9]+\z", 0).try_cast("bigint")
 
 
 def int_field(v: Column, name: str) -> Column:
-    return json_int(member(v, name)).try_cast("int")
+    return json_int(v[name]).try_cast("int")
 
 
 def region_field(v: Column, name: str = "Región") -> Column:
@@ -75,16 +73,16 @@ def keep_latest(df: DataFrame, key: list[str], *tie: str) -> DataFrame:
 
 def sales_line_candidates(relay: fd.Relay) -> DataFrame:
     """Every typed sales record of the four regional sales feeds, before de-duplication."""
-    parts = [fd.payload_values(relay, SALES_PLAIN_FEEDS).select(
+    parts = [fd.payload_values(relay, SALES_PLAIN_FEEDS, SALES_LINE_MEMBERS).select(
         "extract_id", "feed", "requested_at", F.lit(1).alias("page"), "pos", "value")]
-    parts.append(fd.paged_values(relay, SALES_PAGED_FEEDS).select(
+    parts.append(fd.paged_values(relay, SALES_PAGED_FEEDS, SALES_LINE_MEMBERS).select(
         "extract_id", "feed", "requested_at", "page", "pos", "value"))
     recs = parts[0]
     for p in parts[1:]:
         recs = recs.unionByName(p)
     v = F.col("value")
     recs = recs.withColumn("document", string_field(v, "Documento")).where(F.col("document").isNotNull())
-    recs = with_json(recs, "_imp", member(v, "Importe"))
+    recs = with_json(recs, "_imp", v["Importe"])
     return recs.select(
         "document",
         int_field(v, "Línea").alias("line"),
@@ -278,12 +276,13 @@ def region_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_candidates(relay: fd.Relay) -> DataFrame:
     """Customer records of successful customers extracts with a numeric internal id."""
-    v = F.col("value")
-    recs = fd.paged_values(relay, ["customers"])
+    v = F.col("members")
+    recs = fd.paged_values(relay, ["customers"]).withColumn("members", as_members(F.col("value"), [
+        "ID interno", "ID", "Nombre", "Región", "Saldo", "Límite de crédito", "Fecha de creación"]))
     iid = string_field(v, "ID interno")
     recs = recs.withColumn("_iid", iid).where(F.col("_iid").rlike(r"^[0-9]+\z"))
-    recs = with_json(recs, "_bal", member(v, "Saldo"))
-    recs = with_json(recs, "_lim", member(v, "Límite de crédito"))
+    recs = with_json(recs, "_bal", v["Saldo"])
+    recs = with_json(recs, "_lim", v["Límite de crédito"])
     return recs.select(
         F.col("_iid").try_cast("bigint").alias("internal_id"),
         string_field(v, "ID").alias("code"),
@@ -296,7 +295,7 @@ def customer_candidates(relay: fd.Relay) -> DataFrame:
         "requested_at",
         "page",
         "pos",
-        canonical_json(v).alias("record"),
+        canonical_json(F.col("value")).alias("record"),
     ).where(F.col("internal_id").isNotNull())
 
 
@@ -369,17 +368,18 @@ def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- opportunities and orders ----------------------------------------------------------
 
 def _amount(v: Column, name: str, df: DataFrame, alias: str) -> DataFrame:
-    df = with_json(df, "_a", member(v, name))
+    df = with_json(df, "_a", v[name])
     return df.withColumn(alias, decimal_3(F.col("_a"), F.col("_a_type"))).drop("_a", "_a_type")
 
 
 def opportunities(relay: fd.Relay) -> DataFrame:
     """De-duplicated sales opportunities, newest extract winning."""
     v = F.col("value")
-    recs = fd.payload_values(relay, "sales_opportunities")
+    recs = fd.payload_values(relay, "sales_opportunities", [
+        "Oportunidad", "Importe proyectado", "Probabilidad", "Etapa", "Región", "Cierre previsto", "Cliente"])
     recs = recs.withColumn("opportunity", string_field(v, "Oportunidad")).where(F.col("opportunity").isNotNull())
     recs = _amount(v, "Importe proyectado", recs, "projected")
-    prob = member(v, "Probabilidad")
+    prob = v["Probabilidad"]
     recs = recs.select(
         "opportunity", "extract_id", "requested_at", "pos", "projected",
         string_field(v, "Etapa").alias("stage"),
@@ -440,7 +440,7 @@ def opportunities_by_close_month(spark: SparkSession, data_dir: str) -> DataFram
 def sales_orders(relay: fd.Relay) -> DataFrame:
     """De-duplicated sales orders, newest extract winning."""
     v = F.col("value")
-    recs = fd.payload_values(relay, "sales_orders")
+    recs = fd.payload_values(relay, "sales_orders", ["Documento", "Importe", "Estado", "Moneda", "Cliente", "Fecha"])
     recs = recs.withColumn("document", string_field(v, "Documento")).where(F.col("document").isNotNull())
     recs = _amount(v, "Importe", recs, "amount")
     recs = recs.select(
@@ -480,8 +480,9 @@ def purchase_orders(relay: fd.Relay) -> DataFrame:
     """De-duplicated purchase orders with the subsidiary each was fetched for."""
     wrapped = fd.payload_values(relay, "purchase_orders")
     wrapped = with_json(wrapped, "_rec", F.col("value"))
-    elems = F.when(F.col("_rec_type") == "array", F.try_variant_get(F.col("_rec"), "$", "array<variant>")).when(
-        F.col("_rec_type") == "object", F.array(F.col("_rec"))
+    members = ["Documento", "Importe", "Proveedor", "Estado", "Moneda", "Fecha"]
+    elems = F.when(F.col("_rec_type") == "array", as_array(F.col("_rec"), members)).when(
+        F.col("_rec_type") == "object", F.array(as_members(F.col("_rec"), members))
     )
     recs = wrapped.select(
         "extract_id", "requested_at", fd.effective_subsidiary(F.col("subsidiary")).alias("subsidiary"),
@@ -526,9 +527,10 @@ def ledger_lines(relay: fd.Relay) -> DataFrame:
     ok = fd.ok_answers(relay, ["general_ledger"])
     data = F.when(F.col("doc2_type") == "object", member(F.col("doc2"), "data"))
     ok = with_json(ok, "_data", data)
+    members = ["Número", "Débito", "Crédito", "Línea", "Fecha", "Cuenta", "Memo"]
     lines = ok.select(
         "extract_id", "requested_at",
-        F.posexplode(F.when(F.col("_data_type") == "array", F.try_variant_get(F.col("_data"), "$", "array<variant>")))
+        F.posexplode(F.when(F.col("_data_type") == "array", as_array(F.col("_data"), members)))
         .alias("pos", "value"),
     )
     v = F.col("value")
@@ -537,8 +539,8 @@ def ledger_lines(relay: fd.Relay) -> DataFrame:
     lines = _amount(v, "Crédito", lines, "credit")
     lines = lines.select(
         "entry", int_field(v, "Línea").alias("line"), date_field(v, "Fecha").alias("entry_date"),
-        text_or_json(member(v, "Cuenta")).alias("account"), "debit", "credit",
-        text_or_json(member(v, "Memo")).alias("memo"), "extract_id", "requested_at", "pos",
+        text_or_json(v["Cuenta"]).alias("account"), "debit", "credit",
+        text_or_json(v["Memo"]).alias("memo"), "extract_id", "requested_at", "pos",
     )
     return keep_latest(lines, ["entry", "line"], "pos").drop("requested_at", "pos")
 

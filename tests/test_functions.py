@@ -3,7 +3,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from feedforge.functions.json import json_type, strict_json, truthy
+from feedforge.functions.json import as_array, as_members, json_type, strict_json, text_or_json, truthy
 from feedforge.functions.money import decimal_3, round_money
 
 
@@ -35,6 +35,18 @@ def test_types_and_truthiness(spark):
     assert [r.b for r in rows] == [False, False, True, True, True, False, False, False, False, True, True]
 
 
+def test_members_are_taken_out_in_one_pass(spark):
+    records = ['{"Línea": 1, "b": null, "c": [1]}', '{"b": "x"}', "[]", '"text"', "null"]
+    doc = F.parse_json(F.lit("[" + ",".join(records) + "]"))
+    taken = as_array(doc, ["Línea", "b"])
+    rows = spark.range(1).select(F.posexplode(taken).alias("pos", "v")).select(
+        "pos", json_type(F.col("v")["Línea"]).alias("line"), json_type(F.col("v")["b"]).alias("b"), text_or_json(F.col("v")["b"]).alias("text"))
+    assert [tuple(r) for r in rows.collect()] == [
+        (0, "number", "null", None), (1, None, "string", "x"), (2, None, None, None), (3, None, None, None), (4, None, None, None)]
+    one = spark.range(1).select(as_members(F.parse_json(F.lit(records[0])), ["c"]).alias("v")).select(json_type(F.col("v")["c"]))
+    assert one.first()[0] == "array"
+
+
 def test_round_money_exact_binary_halves_away_from_zero(spark):
     vals = [1.005, 2.675, 0.125, -0.125, -0.001, 10.126, 99.0, 0.0, 1e15 + 0.5]
     got = _one(spark, [(v,) for v in vals], round_money(F.col("s")), "s double")
