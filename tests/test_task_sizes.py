@@ -20,6 +20,15 @@ def test_large_bodies_are_read_and_shuffled_in_small_tasks(spark, tmp_path):
     assert bodies.repartition("id").rdd.getNumPartitions() > 3
 
 
+def test_tasks_stay_small_however_few_shuffle_partitions_are_set(spark, tmp_path):
+    # 130 made-up bodies of half a MB each, which don't compress: 65 MB, for a session with 4 partitions.
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(8000)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256)), "")
+    spark.range(0, 130, 1, 13).select("id", text.alias("body")).write.parquet(str(tmp_path / "bodies"))
+    bodies = prepare(spark).read.schema("id long, body string").parquet(str(tmp_path / "bodies"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    assert bodies.repartition("id").rdd.getNumPartitions() > 4
+
+
 def _arrivals(spark, tmp_path, feed, body):
     """Twelve extracts of one day, whose pages arrive in twelve files."""
     extracts = [(f"e{i}", feed, None, i) for i in range(12)]
