@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedforge.operators.weekly import LABEL_COLUMN
 from feedforge.plans import feeds as fd
 from feedforge.plans.jobs import partner_rows
-from feedforge.session import scratch_path
+from feedforge.session import BODY_FILES, scratch_path
 from feedforge.sinks.tables import current_version, list_version
 from feedforge.sources import landed
 from feedforge.sources.tables import read_landed, read_requests
@@ -70,7 +70,7 @@ def load_feeds(spark: SparkSession, data_dir: str, path: str) -> int:
     new = f"{path}/v={version}"
 
     def write(rows: DataFrame, table: str) -> None:
-        rows.write.mode("overwrite").partitionBy("feed").parquet(f"{new}/{table}")
+        rows.write.options(**BODY_FILES).mode("overwrite").partitionBy("feed").parquet(f"{new}/{table}")
 
     responses = landed.ingest(read_requests(spark, data_dir), pages)
     write(responses, "responses")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from feedforge.plans import feeds as fd
-from feedforge.session import prepare
+from feedforge.session import BODY_FILES, prepare
 from feedforge.sources.tables import LANDED_PAGES
 
 LANDED_COLUMNS = [f.name for f in LANDED_PAGES.fields]
@@ -37,7 +37,7 @@ def read_batches(spark: SparkSession, path: str, schema: str | StructType) -> Da
 
 
 def add_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch={batch_id}")
+    rows.write.options(**BODY_FILES).mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch={batch_id}")
 
 
 def load_extracts(spark: SparkSession, requests: DataFrame, work: str, pages: DataFrame, batch_id: int,

@@ -2,12 +2,14 @@
 
 import glob
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from feedforge.plans import monitoring
 from feedforge.session import prepare, scratch_path
 from feedforge.sources.tables import read_landed, read_requests
 from feedforge.streaming import incremental, results
+from feedforge.streaming.batches import add_batch
 from tests.conftest import make_relay_dir
 
 
@@ -74,3 +76,17 @@ def test_duplicates_are_counted_without_grouping_texts(spark, tmp_path):
     found = monitoring.duplicate_records_in_extracts(spark, data)
     assert [tuple(r) for r in found.collect()] == [("e1", "sales_orders", 3, 2, 1)]
     assert "sha2(" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_long_bodies_after_short_ones_are_stored_in_small_row_groups(spark, tmp_path):
+    # 200 short and 300 long made-up bodies of one day; the long ones hold 150 MB and don't compress.
+    extracts = [("e1", "customers", None, 0)]
+    data = make_relay_dir(spark, tmp_path, extracts, [("e1", 1, 200, "{}")])
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(8000)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256)), "")
+    page = read_landed(spark, data).drop("page", "body")
+    pages = spark.range(0, 500, 1, 1).crossJoin(F.broadcast(page)).withColumn("page", F.col("id").cast("int"))
+    pages = pages.withColumn("body", F.when(F.col("id") < 200, "{}").otherwise(text))
+    add_batch(pages.select("page", "body"), str(tmp_path / "stored"), 0)
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(str(tmp_path / "stored/batch=0/*.parquet"))]
+    assert sum(f.num_rows for f in files) == 500
+    assert max(f.row_group(i).total_byte_size for f in files for i in range(f.num_row_groups)) < 50 << 20
