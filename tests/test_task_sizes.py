@@ -5,7 +5,7 @@ import glob
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from feedforge.plans import monitoring
+from feedforge.plans import feeds, monitoring
 from feedforge.session import prepare, scratch_path
 from feedforge.sources.tables import read_landed, read_requests
 from feedforge.streaming import incremental, results
@@ -90,3 +90,11 @@ def test_long_bodies_after_short_ones_are_stored_in_small_row_groups(spark, tmp_
     files = [pq.ParquetFile(f).metadata for f in glob.glob(str(tmp_path / "stored/batch=0/*.parquet"))]
     assert sum(f.num_rows for f in files) == 500
     assert max(f.row_group(i).total_byte_size for f in files for i in range(f.num_row_groups)) < 50 << 20
+
+
+def test_bodies_are_sorted_once(spark, tmp_path):
+    data = make_relay_dir(spark, tmp_path, [("e1", "sales_orders", None, 0)], [("e1", 1, 200, '{"data": [{"a": 1}]}')])
+    answers = feeds.Relay(spark, data).page_one(["sales_orders"])
+    assert [r.extract_id for r in answers.collect()] == ["e1"]
+    plan = answers._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
